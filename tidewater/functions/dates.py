@@ -22,7 +22,7 @@ def file_name_date(name: Column) -> Column:
     tail = file_name_tail(name)
     return F.when(
         tail.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
-        F.try_to_date(tail, F.lit("yyyy-M-d")),
+        F.try_to_date(tail, "yyyy-M-d"),
     )
 
 
@@ -34,7 +34,7 @@ def export_key_day(key: Column, datasets: list[str]) -> tuple[Column, Column]:
     alternatives = "|".join(_regex_quote(d) for d in datasets)
     pattern = rf"^({alternatives})-export-([0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}})"
     dataset = F.regexp_extract(key, pattern, 1)
-    day = F.try_to_date(F.regexp_extract(key, pattern, 2), F.lit("dd-MM-yyyy"))
+    day = F.try_to_date(F.regexp_extract(key, pattern, 2), "dd-MM-yyyy")
     ok = (dataset != "") & day.isNotNull()
     return F.when(ok, dataset), F.when(ok, day)
 

@@ -14,6 +14,9 @@ _SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.python.filterPushdown.enabled": "true",
+    # Bound the Arrow batches that carry archive and file bodies to Python workers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
 }
 
 
@@ -30,7 +33,7 @@ def work_root(spark: SparkSession) -> str:
     Jobs cut lineage and stage results by writing tables below this folder, so it must
     be a location every executor can reach (HDFS, object store, or a shared mount).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
