@@ -76,9 +76,13 @@ class WaveRun:
         )
         return wid
 
+    def staged_paths(self) -> list[str]:
+        """Folders of the committed waves."""
+        return [f"{self.run_dir}/waves/{wid}" for wid in self._done_ids()]
+
     def staged(self, columns: list[str]) -> DataFrame:
         """Rows of every committed wave (an empty, typed frame when there is none)."""
-        paths = [f"{self.run_dir}/waves/{wid}" for wid in self._done_ids()]
+        paths = self.staged_paths()
         if paths:
             return self.spark.read.parquet(*paths)
         schema = ", ".join(f"`{c}` {'int' if c == 'Country' else 'string'}" for c in columns)
