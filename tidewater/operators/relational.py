@@ -58,20 +58,25 @@ def distinct_rows(df: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
     return df.drop(*drop).distinct()
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the first in ``order``. Null keys are equal, so all rows with a
     null key collapse into one.
 
-    ``order`` must be a total order (ordinals assigned at the source); Spark plans this
-    as a partitioned window with a group limit, never a global sort.
+    ``order`` names columns that form a total order (ordinals assigned at the source).
+    Planned as a grouped ``min`` over (order, row) structs: partial aggregation keeps one
+    row per key and partition before the shuffle, so a key holding a large share of the
+    rows never lands whole in one task.
     """
     if not keys:
         raise ValueError("keep_first needs at least one key column")
-    missing = [k for k in keys if k not in df.columns]
+    missing = [k for k in list(keys) + list(order) if k not in df.columns]
     if missing:
-        raise ValueError(f"key columns {missing} are not in the frame")
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+        raise ValueError(f"columns {missing} are not in the frame")
+    payload = [c for c in df.columns if c not in keys]
+    best = F.min(F.struct(*[F.col(f"`{o}`").alias(f"_o{i}") for i, o in enumerate(order)],
+                          F.struct(*[F.col(f"`{c}`") for c in payload]).alias("_row")))
+    kept = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(best.alias("_first"))
+    return kept.select(*[F.col(f"`{k}`") for k in keys], "_first._row.*").select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def first_n_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -101,3 +106,15 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[s
     for k in keys:
         cond = cond & left[k].eqNullSafe(right[k])
     return cond
+
+
+# Largest row count of a lookup table that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a lookup table, broadcasting the lookup only after checking that
+    it holds at most ``max_rows`` rows; a larger one is joined by a shuffle instead."""
+    n = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)

@@ -330,10 +330,11 @@ def archive_snapshot_publish(
     next snapshot of ``table_root``.
 
     The history read is the published snapshot of ``table_root`` when there is one, else
-    the folder's ``member_history`` table. The new snapshot is written in full first and
+    the folder's ``member_history`` table. Without ``table_root`` the run publishes to a
+    fresh table below the work root, so it starts from the folder's history. The new snapshot is written in full first and
     only then published; a failure before the switch leaves the old history current.
     """
-    table_root = table_root or _snapshot_root(spark, MEMBERS) + "/published"
+    table_root = table_root or new_run_dir(spark, "archive_snapshot_publish")
     cur = snapshots.current_version(spark, table_root)
     history_path = cur[1] if cur else f"{data_dir.rstrip('/')}/member_history.parquet"
     merged = merge_exports(spark, data_dir, MEMBERS, history_path, start, end)
