@@ -412,3 +412,63 @@ def block_split_resume(
     else:
         result = spark.createDataFrame([], "tag string, file_name string, line_no int, fields map<string,string>")
     return spark.read.parquet(run.publish(result))
+
+
+# ---------------------------------------------------------------------------------------
+# Dated tender CSV files
+# ---------------------------------------------------------------------------------------
+
+# Most header names a tender file may have.
+_MAX_CSV_COLUMNS = 1_000
+
+
+def _tender_headers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    files = selected_files(spark, data_dir, prefix=TENDER_PREFIX)
+    return files, drops.csv_headers(files)
+
+
+def union_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct column set among the readable dated tender files, with how many files
+    have it and the first of them; a strict union by name needs exactly one row."""
+    _, headers = _tender_headers(spark, data_dir)
+    sets = headers.select("file_name", F.array_sort("header").alias("columns"))
+    return sets.groupBy("columns").agg(
+        F.count(F.lit(1)).alias("n_files"), F.min("file_name").alias("first_file")
+    )
+
+
+def inferred_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated tender CSV files as one table: columns matched by header name, each given
+    its inferred type, and ``file_name`` for provenance. Columns follow the header order
+    most files use.
+
+    Fails, before reading any record, when the files do not all share one column set.
+    """
+    from tidewater.operators.types import cast_inferred
+
+    files, headers = _tender_headers(spark, data_dir)
+    headers = headers.cache()
+    sets = headers.select(F.array_sort("header").alias("columns")).distinct().limit(2).collect()
+    if len(sets) > 1:
+        raise ValueError("tender files have different column sets; see union_strict_check")
+    # Columns come in the order most files write them (ties: the first file's order).
+    orders = headers.groupBy("header").agg(F.count(F.lit(1)).alias("n"), F.min("file_name").alias("f"))
+    first = orders.orderBy(F.desc("n"), "f").select("header").first()
+    names = list(first["header"]) if first else []
+    if len(names) > _MAX_CSV_COLUMNS or len(set(names)) != len(names):
+        raise ValueError("tender header has repeated or too many names")
+    recs = drops.csv_fields(drops.csv_records(files, headers), max(len(names), 1))
+    table = recs.select("file_name", *[F.col("fields").getItem(n).alias(n) for n in names])
+    return cast_inferred(table, names)
+
+
+def tender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tendered amount and checks per store and tender type from the tender files."""
+    rows = inferred_csv_scan(spark, data_dir)
+    return rows.groupBy("store", "tender").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("amount").cast("double").alias("amount_total"),
+        F.sum("checks").cast("bigint").alias("checks_total"),
+        F.min("business_date").alias("first_day"),
+        F.max("business_date").alias("last_day"),
+    )

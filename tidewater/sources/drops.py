@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import file_name_date, record_tag
@@ -102,3 +102,36 @@ def tagged_lines(files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         .select("file_name", *extra, line_no.alias("line_no"), line.alias("line"))
         .withColumn("datablock", record_tag(F.col("line")))
     )
+
+
+def csv_headers(files: DataFrame) -> DataFrame:
+    """One row per readable file: ``file_name``, its header line's number and ``header``,
+    the first non-blank line split on commas (names kept exactly as written)."""
+    lines = tagged_lines(files).select("file_name", "line_no", "line")
+    first = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("_head"), F.min("line_no").alias("header_line"))
+    return first.select("file_name", "header_line", F.split(F.col("_head"), ",", -1).alias("header"))
+
+
+def csv_records(files: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Comma CSV drop files as records: ``file_name``, ``header``, ``line_no`` and the
+    raw ``line`` of every non-blank line after the header."""
+    if headers is None:
+        headers = csv_headers(files)
+    lines = tagged_lines(files).select("file_name", "line_no", "line")
+    return (
+        lines.join(headers, "file_name")
+        .where(F.col("line_no") > F.col("header_line"))
+        .select("file_name", "header", "line_no", "line")
+    )
+
+
+def csv_fields(records: DataFrame, width: int) -> DataFrame:
+    """Adds ``fields``: header name -> text of each record (empty text is null), for
+    headers of at most ``width`` names, parsed with the CSV quoting rules of
+    ``from_csv`` so quoted fields may hold commas."""
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
+    parsed = F.from_csv(F.col("line"), schema)
+    values = F.array(*[parsed.getField(f"c{i}") for i in range(width)])
+    values = F.slice(values, 1, F.size("header"))
+    values = F.transform(values, lambda v: F.when(v != "", v))
+    return records.withColumn("fields", F.map_from_arrays(F.col("header"), values))

@@ -180,9 +180,7 @@ def records(log: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     flattened.
 
     Ordinals: ``page_no`` and ``record_no`` from 1; ``rank`` is the record's 1-based
-    position in its slice and ``seq`` its 1-based position in the whole fetch ordered
-    by (request_day, country position, endpoint, chain position, record position).
-    Both come from per-page counts, so records are never sorted as a whole.
+    position in its slice, from per-page counts, so records are never sorted as a whole.
     """
     pages = chain_pages(log)
     status = slice_status(log, pages)
