@@ -52,12 +52,16 @@ class TransactionTable:
         self.base_path = base_path
         self.root = root.rstrip("/")
 
-    def _parts(self) -> tuple[int, list[str]]:
+    def _state(self) -> tuple[int, dict]:
         cur = snapshots.current_version(self.spark, self.root)
         if cur is None:
-            return 0, []
+            return 0, {"parts": [], "batches": []}
         return cur[0], json.loads(cur[1])
 
+    def _parts(self) -> tuple[int, list[str]]:
+        version, state = self._state()
+        return version, state["parts"]
+
     def read(self) -> DataFrame:
         _, parts = self._parts()
         base = _typed(self.spark.read.parquet(self.base_path))
@@ -65,25 +69,29 @@ class TransactionTable:
             base = base.unionByName(_typed(self.spark.read.parquet(p)))
         return base
 
-    def insert_ignore(self, batch: DataFrame, order: Sequence[str]) -> DataFrame:
+    def insert_ignore(self, batch: DataFrame, order: Sequence[str], batch_id: int | None = None) -> DataFrame:
         """Insert the batch rows that clash with no target row and no earlier kept row on
         any unique key, matched by column name; returns the inserted rows.
 
         A batch row with a null in a not-null column rejects the whole load. The rows
         are written first and committed by one version file, so the load is all or
-        nothing and never updates existing rows.
+        nothing and never updates existing rows. A load tagged with ``batch_id`` that
+        already committed inserts nothing again and returns the rows it inserted then.
         """
+        version, state = self._state()
+        if batch_id is not None and batch_id in state["batches"]:
+            return _typed(self.spark.read.parquet(state["parts"][state["batches"].index(batch_id)]))
         for c in NOT_NULL:
             if batch.where(F.col(c).isNull()).limit(1).count():
                 raise LoadRejected(f"batch has a null {c}; nothing inserted")
-        version, parts = self._parts()
         target = self.read()
         keep = kept_rows(batch, target, UNIQUE_KEYS, order)
         rows = keep.withColumn("LoadedAt", F.localtimestamp())
         rows = rows.withColumn("TransDate", _instant(F.col("TransDate")))
         part = f"{self.root}/parts/{uuid.uuid4().hex}"
         _typed(rows).write.mode("errorifexists").parquet(part)
-        if not snapshots.write_text(self.spark, f"{self.root}/_versions/{version + 1:09d}", json.dumps(parts + [part])):
+        new_state = {"parts": state["parts"] + [part], "batches": state["batches"] + [batch_id]}
+        if not snapshots.write_text(self.spark, f"{self.root}/_versions/{version + 1:09d}", json.dumps(new_state)):
             raise RuntimeError("another load committed first; nothing inserted")
         return _typed(self.spark.read.parquet(part))
 
