@@ -74,16 +74,16 @@ def _components(rows: DataFrame, keys: Sequence[str], max_rounds: int = 64) -> D
     connect when they share a non-null value of any key."""
     labelled = rows.select(_ROW_ID, *keys, F.col(_ROW_ID).alias(_LABEL)).checkpoint()
     for _ in range(max_rounds):
-        new = labelled
+        new = labelled.withColumn("_old", F.col(_LABEL))
         for k in keys:
             best = new.where(F.col(k).isNotNull()).groupBy(k).agg(F.min(_LABEL).alias("_m"))
             new = new.join(best, k, "left").select(
-                _ROW_ID, *keys, F.least(F.col(_LABEL), F.coalesce("_m", F.col(_LABEL))).alias(_LABEL)
+                _ROW_ID, *keys, "_old", F.least(F.col(_LABEL), F.coalesce("_m", F.col(_LABEL))).alias(_LABEL)
             )
-        new = new.checkpoint()
-        changed = new.alias("n").join(labelled.alias("o"), _ROW_ID).where(F.col(f"n.{_LABEL}") != F.col(f"o.{_LABEL}"))
-        labelled = new
-        if changed.limit(1).count() == 0:
+        # Labels only ever decrease, so a round that lowers none has settled.
+        new = new.withColumn("_moved", F.col(_LABEL) < F.col("_old")).drop("_old").checkpoint()
+        labelled = new.drop("_moved")
+        if new.where("_moved").limit(1).count() == 0:
             return labelled
     raise RuntimeError("key components did not settle; raise max_rounds")
 
@@ -93,14 +93,16 @@ def kept_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str], order: S
     walking the batch in ``order`` (columns forming a total order)."""
     keys, order = list(keys), list(order)
     cols = batch.columns
-    fresh = without_target_clashes(batch, target, keys)
+    # Materialise the surviving rows once, with stable row ids, so the steps below never
+    # recompute the batch's own lineage.
+    fresh = without_target_clashes(batch, target, keys).withColumn(_ROW_ID, F.monotonically_increasing_id()).checkpoint()
 
     all_null = F.lit(True)
     for k in keys:
         all_null = all_null & F.col(k).isNull()
     never_clash = fresh.where(all_null)
     keyed = fresh.where(~all_null)
-    firsts = keep_first(keyed, keys, order)
+    firsts = keep_first(keyed, keys, order + [_ROW_ID])
 
     counted = firsts
     for k in keys:
@@ -109,11 +111,12 @@ def kept_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str], order: S
     alone = F.lit(True)
     for k in keys:
         alone = alone & (F.col(k).isNull() | (F.col(f"_n_{k}") == 1))
-    counted = counted.withColumn("_alone", alone).drop(*[f"_n_{k}" for k in keys])
-    counted = counted.withColumn(_ROW_ID, F.monotonically_increasing_id()).checkpoint()
+    counted = counted.withColumn("_alone", alone).drop(*[f"_n_{k}" for k in keys]).cache()
 
     direct = counted.where("_alone").select(*cols)
     competing = counted.where(~F.col("_alone")).drop("_alone")
+    if competing.limit(1).count() == 0:
+        return never_clash.select(*cols).unionByName(direct)
     labels = _components(competing, keys)
     walk_in = competing.select(_ROW_ID, *keys, *[o for o in order if o not in keys]).join(
         labels.select(_ROW_ID, _LABEL), _ROW_ID

@@ -108,13 +108,9 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[s
     return cond
 
 
-# Largest row count of a lookup table that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with a lookup table, broadcasting the lookup only after checking that
-    it holds at most ``max_rows`` rows; a larger one is joined by a shuffle instead."""
-    n = small.limit(max_rows + 1).count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` with a lookup table. The planner broadcasts the lookup only when its
+    size estimate is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+    execution re-checks the real size at run time; a larger lookup is shuffled instead.
+    No broadcast is forced, so a lookup that grows is never shipped whole to every task."""
+    return big.join(small, on, how)

@@ -123,7 +123,7 @@ def exports_as_rows(
     if listed is None:
         listed = _listing(spark, data_dir, [dataset], start, end, with_body=True)
     if columns is None:
-        columns = _header_order(archive_members(listed))
+        columns = _header_order(archive_members(listed, count_records=False))
     recs = archive_records(listed)
     cols = [
         F.col("country").alias("Country")
@@ -379,7 +379,7 @@ def archive_resume(
     todo = [u for u in units if u not in run.done_units()]
     exports = read_table(spark, data_dir, "member_exports")
     columns = run.columns() or _header_order(
-        archive_members(list_exports(exports, buckets, [MEMBERS], start, end, True))
+        archive_members(list_exports(exports, buckets, [MEMBERS], start, end, True), count_records=False)
     )
     run.save_columns(columns)
     waves = 0

@@ -142,7 +142,7 @@ def _unique_names(header: list[str]) -> list[str]:
     return out
 
 
-def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _member_rows(batches: Iterator[pa.RecordBatch], count_records: bool = True) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(
         [
             ("bucket", pa.string()),
@@ -182,7 +182,7 @@ def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                             header = next(recs, None)
                             if header is None:
                                 status = "empty_member"
-                            else:
+                            elif count_records:
                                 n_records = sum(1 for _ in recs)
                     n_records = n_records or 0
                 buf.append(
@@ -245,7 +245,7 @@ def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 _SCAN_COLUMNS = ("bucket", "object_key", "body", "dataset", "export_day", "country")
 
 
-def archive_members(listed: DataFrame) -> DataFrame:
+def archive_members(listed: DataFrame, count_records: bool = True) -> DataFrame:
     """One row per member of every listed object, plus one ``not_zip`` row (member null)
     per object that does not open as a ZIP archive.
 
@@ -254,9 +254,16 @@ def archive_members(listed: DataFrame) -> DataFrame:
     ``header`` is the first CSV record of a readable CSV member and ``n_records`` the
     number of data records after it (0 for an unreadable CSV member). The object's
     ``dataset``, ``export_day`` and ``country`` travel with its rows, so the scan is one
-    narrow stage.
+    narrow stage. ``count_records=False`` parses only each member's header (``n_records``
+    is then 0), which is all that header discovery needs.
     """
-    return listed.select(*_SCAN_COLUMNS).mapInArrow(_member_rows, MEMBER_SCHEMA)
+    if count_records:
+        return listed.select(*_SCAN_COLUMNS).mapInArrow(_member_rows, MEMBER_SCHEMA)
+    return listed.select(*_SCAN_COLUMNS).mapInArrow(_headers_only, MEMBER_SCHEMA)
+
+
+def _headers_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _member_rows(batches, count_records=False)
 
 
 def archive_records(listed: DataFrame) -> DataFrame:

@@ -174,7 +174,12 @@ def slice_status(log: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def records(log: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+def records(
+    log: DataFrame,
+    extra_fields: Sequence[str] = (),
+    pages: DataFrame | None = None,
+    status: DataFrame | None = None,
+) -> DataFrame:
     """One row per record of every status-200 chain page, with slice, position, page and
     record numbers, ``slice_ok`` and every record field; nested ``InventDim`` fields are
     flattened.
@@ -182,8 +187,10 @@ def records(log: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     Ordinals: ``page_no`` and ``record_no`` from 1; ``rank`` is the record's 1-based
     position in its slice, from per-page counts, so records are never sorted as a whole.
     """
-    pages = chain_pages(log)
-    status = slice_status(log, pages)
+    if pages is None:
+        pages = chain_pages(log)
+    if status is None:
+        status = slice_status(log, pages)
     schema = StructType([StructField("value", ArrayType(record_schema(extra_fields)))])
     chain = pages.where(F.col("page_no").isNotNull() & (F.col("status") == 200))
     bodies = log.where(F.col("kind") == "page").select("response_id", "body")

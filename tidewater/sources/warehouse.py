@@ -81,6 +81,7 @@ class TransactionTable:
         version, state = self._state()
         if batch_id is not None and batch_id in state["batches"]:
             return _typed(self.spark.read.parquet(state["parts"][state["batches"].index(batch_id)]))
+        batch = batch.checkpoint()
         for c in NOT_NULL:
             if batch.where(F.col(c).isNull()).limit(1).count():
                 raise LoadRejected(f"batch has a null {c}; nothing inserted")

@@ -48,7 +48,7 @@ class FeedStream:
         log_raw = held.unionByName(responses.select(*held.columns)).join(configured, "country", "left_semi").cache()
         log = fd.feed_log(log_raw, self.accounts)
         pages = fd.chain_pages(log).cache()
-        status = fd.slice_status(log, pages)
+        status = fd.slice_status(log, pages).cache()
         last = pages.where("is_last").select(
             *fd.SLICE, F.col("status").alias("last_status"), F.col("next_url").alias("last_next"),
             F.col("response_id").alias("last_id"),
@@ -62,7 +62,7 @@ class FeedStream:
         self.failed.commit(batch_id, ended.where(~F.col("slice_ok")).select(*fd.SLICE, "stage", "status", "pages_before"))
 
         ok = ended.where(F.col("finished") & F.col("slice_ok")).select(*fd.SLICE, "released_at")
-        recs = fd.records(log).join(ok, fd.SLICE)
+        recs = fd.records(log, pages=pages, status=status).join(ok, fd.SLICE)
         rows = fd.fetch_rows(recs).join(ok.withColumnRenamed("country", "Country"), ["endpoint", "Country", "request_day"])
         firsts = keep_first(rows.select(*ROW, *ORDER), ["InventTransId"], ORDER)
         stored = self.rows.read()
@@ -76,6 +76,7 @@ class FeedStream:
         finished = ended.where("finished").select(*fd.SLICE)
         self.pending.write_after(batch_id, log_raw.join(finished, fd.SLICE, "left_anti"))
         ended.unpersist()
+        status.unpersist()
         pages.unpersist()
         log_raw.unpersist()
         return self.spark.read.parquet(part)
