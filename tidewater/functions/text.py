@@ -31,7 +31,7 @@ NA_TOKENS = (
 )
 
 # A plain decimal number after trimming: optional sign, digits, optional fraction.
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def record_tag(line: Column) -> Column:

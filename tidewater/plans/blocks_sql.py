@@ -78,3 +78,76 @@ FROM lines
 WHERE left(line, 3) IN ('SUM', 'OTS', 'CHR', 'CMI', 'CTD', 'CDC', 'MID', 'KDS')
 GROUP BY 1
 """
+
+# The per-tag split: each tag's first line (in file name, line order) names the columns;
+# repeated header lines and the first line are not data.
+SPLIT_ROWS_CTE = DATED_FILES_CTE + r""",
+routed AS (
+  SELECT file_name, line_no, line, left(line, 3) AS tag, string_split(line, '|') AS f
+  FROM lines WHERE left(line, 3) IN ('SUM', 'OTS', 'CHR', 'CMI', 'CTD', 'CDC', 'MID', 'KDS')
+),
+heads AS (
+  SELECT tag, arg_min(f, (file_name, line_no)) AS header, min((file_name, line_no)) AS first_at,
+         max(len(f)) AS w
+  FROM routed GROUP BY tag
+),
+tag_names AS (
+  SELECT tag, first_at, greatest(w, len(header)) AS width,
+         list_transform(range(0, greatest(w, len(header))),
+           lambda i: CASE WHEN i >= len(header) OR trim(header[i + 1]) = '' OR list_contains(header[1:i], header[i + 1])
+                     THEN '_c' || i ELSE header[i + 1] END) AS names
+  FROM heads
+),
+split AS (
+  SELECT r.tag, r.file_name, r.line_no, r.f, n.names, n.width,
+         (r.file_name, r.line_no) = n.first_at AS is_first,
+         coalesce(f[list_position(n.names, 'index')] = 'index', false)
+           OR (r.tag = 'KDS' AND coalesce(f[list_position(n.names, 'guestcheckid')] = 'guestcheckid', false)) AS repeated
+  FROM routed r JOIN tag_names n USING (tag)
+),
+rows AS (
+  SELECT tag, file_name, line_no,
+         map_from_entries(list_transform(range(0, width), lambda i: {'k': names[i + 1], 'v': f[i + 1]})) AS fields
+  FROM split WHERE NOT is_first AND NOT repeated
+)
+"""
+
+SPLIT_ROWS_SQL = SPLIT_ROWS_CTE + """
+SELECT tag, file_name, line_no, fields FROM rows
+"""
+
+ROUTED_LINES_SQL = SPLIT_ROWS_CTE + """
+SELECT tag, file_name, line_no, line FROM routed
+"""
+
+LINE_ROLES_SQL = SPLIT_ROWS_CTE + """
+SELECT l.file_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE d.line_no IS NOT NULL) AS n_data,
+       count(*) FILTER (WHERE d.line_no IS NULL AND left(l.line, 3) IN ('SUM', 'OTS', 'CHR', 'CMI', 'CTD', 'CDC', 'MID', 'KDS')) AS n_headers,
+       count(*) FILTER (WHERE left(l.line, 3) NOT IN ('SUM', 'OTS', 'CHR', 'CMI', 'CTD', 'CDC', 'MID', 'KDS')) AS n_unknown
+FROM lines l LEFT JOIN rows d ON d.file_name = l.file_name AND d.line_no = l.line_no
+GROUP BY l.file_name
+"""
+
+_NUMBER = r"CASE WHEN regexp_matches(trim(X), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(X) AS DOUBLE) END"
+
+CHECK_TOTALS_SQL = SPLIT_ROWS_CTE + f"""
+SELECT fields['store'] AS store, fields['business_date'] AS business_date, count(*) AS n_rows,
+       count(DISTINCT fields['guestcheckid']) AS n_checks,
+       sum({_NUMBER.replace('X', "fields['net']")}) AS net_total,
+       sum({_NUMBER.replace('X', "fields['tax']")}) AS tax_total,
+       sum({_NUMBER.replace('X', "fields['covers']")}) AS covers_total
+FROM rows WHERE tag = 'SUM' GROUP BY 1, 2
+"""
+
+KITCHEN_TIMES_SQL = SPLIT_ROWS_CTE + f""",
+kds AS (
+  SELECT CASE WHEN strpos(file_name, 'pos_') > 0
+              THEN split_part(substr(file_name, strpos(file_name, 'pos_') + 4), '_', 1) END AS store,
+         fields['station'] AS station, {_NUMBER.replace('X', "fields['bump_secs']")} AS secs
+  FROM rows WHERE tag = 'KDS'
+)
+SELECT store, station, count(*) AS n_records, count(secs) AS n_timed,
+       avg(secs) AS avg_bump_secs, max(secs) AS max_bump_secs
+FROM kds GROUP BY 1, 2
+"""
