@@ -67,6 +67,21 @@ def test_merge_matches_direct_rules(spark, data_root, name):
     assert set(got_rows) == merge_directly(folder)
 
 
+def test_counts_over_the_merge(spark, sf0001):
+    from collections import Counter
+
+    rows = merge_directly(sf0001)
+    tiers = Counter((r[COLUMNS.index("Country")], r[COLUMNS.index("tier")]) for r in rows)
+    got = {(r["Country"], r["tier"]): r["n_rows"] for r in archives.members_by_tier(spark, sf0001).collect()}
+    assert got == dict(tiers)
+    versions = Counter((r[COLUMNS.index("Country")], r[COLUMNS.index("member_id")]) for r in rows)
+    got = {(r["Country"], r["member_id"]): r["versions"] for r in archives.merged_member_versions(spark, sf0001).collect()}
+    assert got == dict(versions)
+    exact = Counter(c for c, m in {(r[COLUMNS.index("Country")], r[0]) for r in rows} if m is not None)
+    for r in archives.distinct_member_estimate(spark, sf0001).collect():
+        assert abs(r["est_members"] - exact[r["Country"]]) <= 0.02 * exact[r["Country"]] + 1
+
+
 def test_publish_then_rerun_is_idempotent(spark, sf0001, tmp_path):
     root = str(tmp_path / "members")
     first = archives.archive_snapshot_publish(spark, sf0001, table_root=root)
