@@ -88,3 +88,83 @@ def test_publish_then_rerun_is_idempotent(spark, sf0001, tmp_path):
     second = archives.archive_snapshot_publish(spark, sf0001, table_root=root)
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     assert first.exceptAll(archives.archive_ingest(spark, sf0001)).count() == 0
+
+
+def _listed_objects(folder):
+    """Objects of configured buckets whose key starts with a dataset's export prefix."""
+    buckets = {r["bucket"]: r["country"] for r in _table(folder, "bucket_map")}
+    start = dt.date(2024, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range(60)]
+    for obj in _table(folder, "member_exports"):
+        if obj["bucket"] not in buckets:
+            continue
+        for ds in ("members-data", "member-vouchers"):
+            for d in days:
+                if obj["object_key"].startswith(f"{ds}-export-{d:%d-%m-%Y}"):
+                    yield obj, ds, d
+
+
+def _open(body):
+    try:
+        return zipfile.ZipFile(io.BytesIO(body))
+    except zipfile.BadZipFile:
+        return None
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_members_and_rejects(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    members, rejects = set(), set()
+    for obj, _, _ in _listed_objects(folder):
+        z = _open(obj["body"])
+        if z is None:
+            rejects.add((obj["bucket"], obj["object_key"], None, "not_zip"))
+            continue
+        for info in z.infolist():
+            if info.is_dir():
+                continue
+            members.add((obj["bucket"], obj["object_key"], info.filename, info.file_size, info.filename.endswith(".csv")))
+            if info.filename.endswith(".csv") and info.file_size == 0:
+                rejects.add((obj["bucket"], obj["object_key"], info.filename, "empty_member"))
+    got = {tuple(r) for r in archives.zip_member_listing(spark, folder).collect()}
+    assert got == members
+    assert {tuple(r) for r in archives.archive_rejects(spark, folder).collect()} == rejects
+
+
+def test_header_drift_and_counts(spark, sf0001):
+    from collections import defaultdict
+
+    drift = defaultdict(lambda: {"days": [], "members": set(), "pos": set()})
+    counts = defaultdict(lambda: [0, 0, 0])
+    for obj, ds, day in _listed_objects(sf0001):
+        counts[(obj["bucket"], ds, day)][0] += 1
+        z = _open(obj["body"])
+        if z is None:
+            continue
+        for info in z.infolist():
+            if info.is_dir() or not info.filename.endswith(".csv"):
+                continue
+            counts[(obj["bucket"], ds, day)][1] += 1
+            try:
+                text = z.read(info).decode("utf-8").removeprefix("\ufeff")
+            except UnicodeDecodeError:
+                continue
+            records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+            if not records:
+                continue
+            counts[(obj["bucket"], ds, day)][2] += len(records) - 1
+            for pos, col in enumerate(records[0]):
+                d = drift[(ds, col)]
+                d["days"].append(day)
+                d["members"].add((obj["bucket"], obj["object_key"], info.filename))
+                d["pos"].add(pos)
+    got = {(r["dataset"], r["column_name"]): r for r in archives.member_schema_drift(spark, sf0001).collect()}
+    assert set(got) == set(drift)
+    for k, d in drift.items():
+        assert (got[k]["first_day"], got[k]["last_day"]) == (min(d["days"]), max(d["days"]))
+        assert (got[k]["n_members"], got[k]["n_positions"]) == (len(d["members"]), len(d["pos"]))
+    audit = {(r["bucket"], r["dataset"], r["export_day"]): [r["n_objects"], r["n_members"], r["n_records"]]
+             for r in archives.ingest_counts(spark, sf0001).collect()}
+    assert len(audit) == 4 * 2 * 60
+    for k, v in audit.items():
+        assert v == counts.get(k, [0, 0, 0])
