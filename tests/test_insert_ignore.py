@@ -109,3 +109,45 @@ def test_replayed_batch_inserts_nothing_twice(spark, sf001, tmp_path):
     assert len(first) == 1 and len(again) == 1
     assert table.read().count() == before + 1
     assert str(first[0]["TransDate"]) == "2024-01-01 10:00:00.250000"
+
+
+def test_range_load_conflicts_and_audit(spark, sf001, tmp_path):
+    """The range load keeps what the ordered walk keeps; every skipped row gets the first
+    reason that holds; the audit row adds up."""
+    ordered = sorted(
+        feed._first_per_id(feed.fetch(spark, sf001)).collect(),
+        key=lambda r: tuple(r[c] for c in feed.ORDER),
+    )
+    target = read_table(spark, sf001, "loaded_transactions").select("Voucher", "InventTransId", "LoadedAt").collect()
+    keys = ["Voucher", "InventTransId"]
+    batch = [{"seq": i, "Voucher": r["Voucher"], "InventTransId": r["InventTransId"]} for i, r in enumerate(ordered)]
+    kept = set(walk(batch, [t.asDict() for t in target], keys))
+    inserted = warehouse.feed_to_warehouse(spark, sf001, table_root=str(tmp_path / "wh1"))
+    assert sorted(r["Voucher"] for r in inserted.collect()) == sorted(ordered[i]["Voucher"] for i in kept)
+
+    t_v = {t["Voucher"]: t["LoadedAt"] for t in target}
+    t_i = {t["InventTransId"]: t["LoadedAt"] for t in target if t["InventTransId"] is not None}
+    expected = {}
+    kept_v = set()
+    for i, r in enumerate(ordered):
+        if i in kept:
+            kept_v.add(r["Voucher"])
+            continue
+        if r["Voucher"] in t_v:
+            why, at = "voucher_in_target", t_v[r["Voucher"]]
+        elif r["InventTransId"] is not None and r["InventTransId"] in t_i:
+            why, at = "id_in_target", t_i[r["InventTransId"]]
+        elif r["Voucher"] in kept_v:
+            why, at = "voucher_in_batch", None
+        else:
+            why, at = "id_in_batch", None
+        expected[(r["InventTransId"], r["Voucher"])] = (why, at)
+    got = {(r["InventTransId"], r["Voucher"]): (r["reason"], r["target_loaded_at"])
+           for r in warehouse.warehouse_conflicts(spark, sf001).collect()}
+    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in expected.items()}
+    assert all((v[1] is None) == (expected[k][1] is None) for k, v in got.items())
+
+    audit = warehouse.load_audit(spark, sf001, table_root=str(tmp_path / "wh2")).first()
+    assert audit["n_batch"] == len(ordered) and audit["n_inserted"] == len(kept)
+    assert audit["n_skipped"] == len(ordered) - len(kept)
+    assert audit["n_target_after"] == audit["n_target_before"] + audit["n_inserted"] == len(target) + len(kept)

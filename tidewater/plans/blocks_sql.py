@@ -151,3 +151,39 @@ SELECT store, station, count(*) AS n_records, count(secs) AS n_timed,
        avg(secs) AS avg_bump_secs, max(secs) AS max_bump_secs
 FROM kds GROUP BY 1, 2
 """
+
+# Dated tender CSV files: readable files, their header (first non-blank line) and records
+# matched to it by column name.
+TENDER_CTE = DATED_FILES_CTE.replace("file_name LIKE '%pos%'", "file_name LIKE '%tender%'") + r""",
+heads AS (
+  SELECT file_name, arg_min(line, line_no) AS head, min(line_no) AS head_no FROM lines GROUP BY file_name
+),
+records AS (
+  SELECT l.file_name, string_split(h.head, ',') AS names, string_split(l.line, ',') AS vals
+  FROM lines l JOIN heads h USING (file_name) WHERE l.line_no > h.head_no
+),
+tender_rows AS (
+  SELECT file_name,
+         nullif(vals[list_position(names, 'store')], '') AS store,
+         CAST(nullif(vals[list_position(names, 'business_date')], '') AS DATE) AS business_date,
+         nullif(vals[list_position(names, 'tender')], '') AS tender,
+         CAST(nullif(vals[list_position(names, 'amount')], '') AS DOUBLE) AS amount,
+         CAST(nullif(vals[list_position(names, 'checks')], '') AS INTEGER) AS checks
+  FROM records
+)
+"""
+
+COLUMN_SETS_SQL = TENDER_CTE + """
+SELECT list_sort(string_split(head, ',')) AS columns, count(*) AS n_files, min(file_name) AS first_file
+FROM heads GROUP BY 1
+"""
+
+TENDER_ROWS_SQL = TENDER_CTE + """
+SELECT file_name, store, business_date, tender, amount, checks FROM tender_rows
+"""
+
+TENDER_TOTALS_SQL = TENDER_CTE + """
+SELECT store, tender, count(*) AS n_rows, sum(amount) AS amount_total, sum(checks) AS checks_total,
+       min(business_date) AS first_day, max(business_date) AS last_day
+FROM tender_rows GROUP BY 1, 2
+"""
