@@ -168,3 +168,34 @@ def test_header_drift_and_counts(spark, sf0001):
     assert len(audit) == 4 * 2 * 60
     for k, v in audit.items():
         assert v == counts.get(k, [0, 0, 0])
+
+
+def test_raw_records_and_null_tokens(spark, sf0001):
+    from tidewater.functions import NA_TOKENS as tokens
+
+    expected = {}
+    for obj, _, _ in _listed_objects(sf0001):
+        z = _open(obj["body"])
+        if z is None:
+            continue
+        for info in z.infolist():
+            if info.is_dir() or not info.filename.endswith(".csv"):
+                continue
+            try:
+                text = z.read(info).decode("utf-8").removeprefix("\ufeff")
+            except UnicodeDecodeError:
+                continue
+            records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+            if not records:
+                continue
+            header = records[0]
+            for no, rec in enumerate(records[1:], start=1):
+                rec = rec + [None] * (len(header) - len(rec))
+                expected[(obj["bucket"], obj["object_key"], info.filename, no)] = dict(zip(header, rec))
+    raw = {(r["bucket"], r["object_key"], r["member"], r["record_no"]): dict(r["fields"])
+           for r in archives.zip_csv_scan(spark, sf0001).collect()}
+    assert raw == expected
+    cleaned = {(r["bucket"], r["object_key"], r["member"], r["record_no"]): dict(r["fields"])
+               for r in archives.na_to_null_scan(spark, sf0001).collect()}
+    na = set(tokens)
+    assert cleaned == {k: {n: (None if v is None or v in na else v) for n, v in f.items()} for k, f in expected.items()}

@@ -187,3 +187,20 @@ SELECT store, tender, count(*) AS n_rows, sum(amount) AS amount_total, sum(check
        min(business_date) AS first_day, max(business_date) AS last_day
 FROM tender_rows GROUP BY 1, 2
 """
+
+POSITIONAL_ROWS_SQL = SPLIT_ROWS_CTE + """,
+widths AS (SELECT tag, len(arg_min(f, (file_name, line_no))) AS n FROM routed GROUP BY tag)
+SELECT r.tag, r.file_name, r.line_no, list_transform(range(0, w.n), lambda i: r.f[i + 1]) AS cols
+FROM routed r JOIN widths w USING (tag)
+"""
+
+HEADER_DRIFT_SQL = SPLIT_ROWS_CTE + """,
+firsts AS (SELECT tag, arg_min(f, (file_name, line_no)) AS fh FROM routed GROUP BY tag),
+drifted AS (
+  SELECT r.tag, r.file_name, r.line_no, r.f, x.fh
+  FROM routed r JOIN firsts x USING (tag)
+  WHERE r.f[2] = x.fh[2] AND r.f <> x.fh
+)
+SELECT tag, file_name, arg_min(f, line_no) AS header, any_value(fh) AS first_header
+FROM drifted GROUP BY tag, file_name
+"""
