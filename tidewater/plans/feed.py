@@ -61,13 +61,25 @@ def fetch(
     """Fetch rows of every slice of the range that did not fail, repeats kept, with the
     slice and ordinal columns after the row columns."""
     log = feed_log(spark, data_dir, start, end, countries)
-    return fd.fetch_rows(fd.records(log, fields or ()), fields)
+    pages, status = chain_tables(log)
+    return fd.fetch_rows(fd.records(log, fields or (), pages=pages, status=status), fields)
+
+
+def chain_tables(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The per-page chain table and per-slice status, each written once below the
+    checkpoint folder: one row per page or slice, so small next to the records, and
+    every later step reads them instead of re-walking the chains."""
+    pages = fd.chain_pages(log).checkpoint()
+    status = fd.slice_status(log, pages).checkpoint()
+    return pages, status
 
 
 def paged_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every page chain with its slice, position, all record fields and
     whether its slice failed."""
-    recs = fd.records(feed_log(spark, data_dir))
+    log = feed_log(spark, data_dir)
+    pages, status = chain_tables(log)
+    recs = fd.records(log, pages=pages, status=status)
     return recs.select(
         *fd.SLICE, "page_no", "record_no", "etag", "dataAreaId", "InventTransId", "Voucher", "ItemId",
         "Qty", "CostAmount", "TransDate", "InventLocationId", "InventSiteId", "InventBatchId", "slice_ok",
@@ -77,8 +89,7 @@ def paged_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_slice_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slices dropped whole: the failing step ('token' or 'page'), its status, and the
     good chain pages fetched before it."""
-    log = feed_log(spark, data_dir)
-    status = fd.slice_status(log, fd.chain_pages(log))
+    _, status = chain_tables(feed_log(spark, data_dir))
     return status.where(~F.col("slice_ok")).select(*fd.SLICE, "stage", "status", "pages_before")
 
 
@@ -233,7 +244,8 @@ def feed_range_resume(
         log = feed_log(spark, data_dir, days[0], days[-1]).where(
             F.struct("request_day", "country").isin([F.struct(F.lit(d), F.lit(c)) for d, c in wave])
         )
-        rows = fd.fetch_rows(fd.records(log)).select(*ROW, *ORDER)
+        pages, status = chain_tables(log)
+        rows = fd.fetch_rows(fd.records(log, pages=pages, status=status)).select(*ROW, *ORDER)
         run.commit_wave(rows, wave)
         waves += 1
     paths = run.staged_paths()

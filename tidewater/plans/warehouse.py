@@ -105,7 +105,7 @@ def load_audit(spark: SparkSession, data_dir: str, table_root: str | None = None
     """One audit row for a range fetch and load: slices, failures, records, batch size,
     rows inserted and skipped, and the target's size before and after."""
     log = feed.feed_log(spark, data_dir, feed.START, feed.END)
-    status = fd.slice_status(log, fd.chain_pages(log)).groupBy().agg(
+    status = feed.chain_tables(log)[1].groupBy().agg(
         F.count(F.lit(1)).alias("n_slices"), F.count_if(~F.col("slice_ok")).alias("n_failed")
     ).first()
     n_records = feed.fetch(spark, data_dir).count()
