@@ -23,13 +23,14 @@ def _table(folder, name):
     return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
 
 
-def merge_directly(folder, start=dt.date(2024, 1, 1), end=dt.date(2024, 2, 29)):
+def merge_directly(folder, start=dt.date(2024, 1, 1), end=dt.date(2024, 2, 29), dataset="members-data",
+                   columns=COLUMNS, history=True):
     buckets = {r["bucket"]: r["country"] for r in _table(folder, "bucket_map")}
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    prefixes = tuple(f"members-data-export-{d:%d-%m-%Y}" for d in days)
+    prefixes = tuple(f"{dataset}-export-{d:%d-%m-%Y}" for d in days)
     rows = set()
-    for h in _table(folder, "member_history"):
-        rows.add(tuple(h.get(c) for c in COLUMNS))
+    for h in _table(folder, "member_history") if history else []:
+        rows.add(tuple(h.get(c) for c in columns))
     na = set(NA_TOKENS)
     for obj in _table(folder, "member_exports"):
         if obj["bucket"] not in buckets or not obj["object_key"].startswith(prefixes):
@@ -54,7 +55,7 @@ def merge_directly(folder, start=dt.date(2024, 1, 1), end=dt.date(2024, 2, 29)):
                 rec = rec + [None] * (len(header) - len(rec))
                 values = {h: (None if v is None or v in na else v) for h, v in zip(header, rec)}
                 values["Country"] = buckets[obj["bucket"]]
-                rows.add(tuple(values.get(c) for c in COLUMNS))
+                rows.add(tuple(values.get(c) for c in columns))
     return rows
 
 
@@ -199,3 +200,31 @@ def test_raw_records_and_null_tokens(spark, sf0001):
                for r in archives.na_to_null_scan(spark, sf0001).collect()}
     na = set(tokens)
     assert cleaned == {k: {n: (None if v is None or v in na else v) for n, v in f.items()} for k, f in expected.items()}
+
+
+VOUCHER_COLUMNS = ["voucher_code", "member_id", "campaign", "issued_at", "value", "redeemed_at", "status", "Country"]
+
+
+def test_vouchers_and_campaigns(spark, sf0001):
+    from collections import defaultdict
+
+    expected = merge_directly(sf0001, dataset="member-vouchers", columns=VOUCHER_COLUMNS, history=False)
+    got = {tuple(r) for r in archives.voucher_ingest(spark, sf0001).select(*VOUCHER_COLUMNS).collect()}
+    assert got == expected
+
+    per_voucher = defaultdict(lambda: [False, None])
+    for code, _, campaign, _, value, _, status, country in expected:
+        v = per_voucher[(country, campaign, code)]
+        v[0] = v[0] or (status is not None and status.strip().lower() == "redeemed")
+        try:
+            num = float(value.strip()) if value is not None and value.strip().replace(".", "", 1).lstrip("+-").isdigit() else None
+        except ValueError:
+            num = None
+        if num is not None:
+            v[1] = num if v[1] is None else max(v[1], num)
+    summary = defaultdict(lambda: [0, 0])
+    for (country, campaign, _), (redeemed, _) in per_voucher.items():
+        summary[(country, campaign)][0] += 1
+        summary[(country, campaign)][1] += int(redeemed)
+    rows = archives.voucher_redemption_by_campaign(spark, sf0001).collect()
+    assert {(r["Country"], r["campaign"]): [r["n_vouchers"], r["n_redeemed"]] for r in rows} == dict(summary)

@@ -400,3 +400,26 @@ def archive_resume(
 
 def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+
+
+def voucher_redemption_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vouchers issued and redeemed per country and campaign from the merged vouchers.
+
+    A voucher (country, code) appears once per changed export row; it counts once, as
+    redeemed when any of its versions has status 'redeemed' (case and outer spaces
+    ignored), with its largest plain-number value. Grouping first by voucher keeps every
+    group to one voucher's versions.
+    """
+    from tidewater.functions import plain_number
+
+    rows = voucher_ingest(spark, data_dir)
+    per_voucher = rows.groupBy("Country", "campaign", "voucher_code").agg(
+        F.bool_or(F.lower(F.trim("status")) == "redeemed").alias("redeemed"),
+        F.max(plain_number(F.col("value"))).alias("value"),
+    )
+    return per_voucher.groupBy("Country", "campaign").agg(
+        F.count(F.lit(1)).alias("n_vouchers"),
+        F.count_if(F.coalesce("redeemed", F.lit(False))).alias("n_redeemed"),
+        F.sum("value").alias("issued_value"),
+        F.sum(F.when(F.col("redeemed"), F.col("value"))).alias("redeemed_value"),
+    )

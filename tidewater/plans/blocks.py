@@ -472,3 +472,25 @@ def tender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("business_date").alias("first_day"),
         F.max("business_date").alias("last_day"),
     )
+
+
+def menu_item_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity and amount sold per store and menu item from the CMI rows of the split
+    drop files; qty and price count only when they are plain numbers."""
+    cmi = block_split(spark, data_dir).where(F.col("tag") == "CMI")
+    qty = plain_number(F.col("fields")["qty"])
+    price = plain_number(F.col("fields")["price"])
+    return (
+        cmi.select(
+            _store_of(F.col("file_name")).alias("store"),
+            F.col("fields")["menu_item"].alias("menu_item"),
+            qty.alias("qty"),
+            (qty * price).alias("amount"),
+        )
+        .groupBy("store", "menu_item")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.sum("qty").alias("qty_total"),
+            F.sum("amount").alias("amount_total"),
+        )
+    )

@@ -204,3 +204,16 @@ drifted AS (
 SELECT tag, file_name, arg_min(f, line_no) AS header, any_value(fh) AS first_header
 FROM drifted GROUP BY tag, file_name
 """
+
+MENU_SALES_SQL = SPLIT_ROWS_CTE + f""",
+cmi AS (
+  SELECT CASE WHEN strpos(file_name, 'pos_') > 0
+              THEN split_part(substr(file_name, strpos(file_name, 'pos_') + 4), '_', 1) END AS store,
+         fields['menu_item'] AS menu_item,
+         {_NUMBER.replace('X', "fields['qty']")} AS qty,
+         {_NUMBER.replace('X', "fields['price']")} AS price
+  FROM rows WHERE tag = 'CMI'
+)
+SELECT store, menu_item, count(*) AS n_lines, sum(qty) AS qty_total, sum(qty * price) AS amount_total
+FROM cmi GROUP BY 1, 2
+"""
