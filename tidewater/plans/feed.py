@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import iso_instant
-from tidewater.operators.relational import distinct_rows, first_n_per_group, keep_first
+from tidewater.operators.relational import distinct_rows, keep_first
 from tidewater.session import new_run_dir
 from tidewater.sources import feed as fd
 from tidewater.sources.tables import read_table

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tidewater.operators.insert_ignore import kept_rows, new_rows_single_key
 from tidewater.plans import feed
 from tidewater.session import new_run_dir
-from tidewater.sources import feed as fd
 from tidewater.sources.tables import read_table
 from tidewater.sources.warehouse import TransactionTable, run_query
 
