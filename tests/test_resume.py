@@ -33,7 +33,7 @@ def test_archive_resume(spark, sf0001, tmp_path):
 def test_block_split_resume(spark, sf0001, tmp_path):
     run = str(tmp_path / "blocks")
     with pytest.raises(RunStopped):
-        blocks.block_split_resume(spark, sf0001, run_dir=run, files_per_wave=2, stop_after_waves=1)
-    done = blocks.block_split_resume(spark, sf0001, run_dir=run, files_per_wave=2)
+        blocks.block_split_resume(spark, sf0001, run_dir=run, days_per_wave=2, stop_after_waves=1)
+    done = blocks.block_split_resume(spark, sf0001, run_dir=run, days_per_wave=2)
     as_text = ["tag", "file_name", "line_no", "to_json(map_entries(fields)) AS f"]
     assert _same(done.selectExpr(*as_text), blocks.block_split(spark, sf0001).selectExpr(*as_text))

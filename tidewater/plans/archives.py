@@ -308,8 +308,8 @@ def work_grid(spark: SparkSession, data_dir: str, start: dt.date = START, end: d
         F.lit(None).cast("int").alias("position"),
     )
     accounts = read_table(spark, data_dir, "feed_accounts").select("country", "position")
-    days = spark.range(1).select(F.explode(date_series(start, end)).alias("day"))
-    feed = days.crossJoin(F.broadcast(accounts)).select(
+    # Each configured country generates its own days: a generator, not a join.
+    feed = accounts.select("country", "position", F.explode(date_series(start, end)).alias("day")).select(
         F.lit("feed").alias("source"),
         F.col("country").alias("unit_key"),
         F.lit(None).cast("string").alias("dataset"),

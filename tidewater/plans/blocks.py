@@ -371,7 +371,7 @@ def block_split_resume(
     spark: SparkSession,
     data_dir: str,
     run_dir: str | None = None,
-    files_per_wave: int = 500,
+    days_per_wave: int = 7,
     stop_after_waves: int | None = None,
 ) -> DataFrame:
     """The tag split as a run that survives a stop between files.
@@ -379,9 +379,11 @@ def block_split_resume(
     The headers (each tag's first line over all selected files, with its width) are fixed
     at the first start and stored in the run folder, so a restart names columns exactly as
     an uninterrupted run, even when the file holding a header finished before the stop.
-    Files are split in waves of ``files_per_wave`` names in name order; a wave's rows are
-    written in full before its files are recorded as finished. A restart skips finished
-    files; a rerun after completion returns the finished rows unchanged.
+    Files are split in waves by the business day in their names, ``days_per_wave`` days
+    at a time, so the unit list is bounded by the length of the range, not by the number
+    of files; a wave's rows are written in full before its days are recorded as finished.
+    A restart skips finished days; a rerun after completion returns the finished rows
+    unchanged.
     """
     run_dir = run_dir or new_run_dir(spark, "block_split_resume")
     run = WaveRun(spark, run_dir)
@@ -394,17 +396,17 @@ def block_split_resume(
         header_table(_pos_lines(spark, data_dir), TAGS).write.mode("overwrite").parquet(headers_path)
     headers = spark.read.parquet(headers_path)
 
-    names = selected_files(spark, data_dir, with_body=False).select("file_name").distinct()
     finished = {u[0] for u in run.done_units()}
-    todo = sorted(r["file_name"] for r in names.collect() if r["file_name"] not in finished)
+    days = [START + dt.timedelta(days=i) for i in range((END - START).days + 1)]
+    todo = [d for d in days if d not in finished]
     waves = 0
-    for i in range(0, len(todo), files_per_wave):
+    for i in range(0, len(todo), days_per_wave):
         if stop_after_waves is not None and waves >= stop_after_waves:
             raise RunStopped(f"stopped after {waves} waves")
-        wave = todo[i : i + files_per_wave]
-        files = selected_files(spark, data_dir).where(F.col("file_name").isin(wave))
+        wave = todo[i : i + days_per_wave]
+        files = selected_files(spark, data_dir).where(F.col("file_date").isin(wave))
         rows = split_rows(scanned_lines(files), TAGS, headers)
-        run.commit_wave(rows, [(n,) for n in wave])
+        run.commit_wave(rows, [(d,) for d in wave])
         waves += 1
     staged = run.staged_paths()
     if staged:
