@@ -228,3 +228,45 @@ def test_vouchers_and_campaigns(spark, sf0001):
         summary[(country, campaign)][1] += int(redeemed)
     rows = archives.voucher_redemption_by_campaign(spark, sf0001).collect()
     assert {(r["Country"], r["campaign"]): [r["n_vouchers"], r["n_redeemed"]] for r in rows} == dict(summary)
+
+
+def _visit_time(text):
+    try:
+        return dt.datetime.fromisoformat(text) if text is not None else None
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_member_tier_changes(spark, data_root, name):
+    from collections import defaultdict
+
+    folder = os.path.join(data_root, name)
+    versions = defaultdict(list)
+    for r in merge_directly(folder):
+        row = dict(zip(COLUMNS, r))
+        tier = (row["tier"] or "").strip().lower()
+        if row["member_id"] is None or not tier:
+            continue
+        versions[(row["Country"], row["member_id"])].append((_visit_time(row["last_visit"]), tier))
+    ladder = {t: i for i, t in enumerate(archives.TIER_LADDER)}
+    expected = {}
+    for key, vs in versions.items():
+        if len({t for _, t in vs}) < 2:
+            continue
+        dated = sorted(v for v in vs if v[0] is not None)
+        undated = sorted(t for v, t in vs if v is None)
+        first = dated[0][1] if dated else undated[0]
+        last = dated[-1][1] if dated else undated[-1]
+        if first in ladder and last in ladder:
+            a, b = ladder[first], ladder[last]
+            direction = "up" if b > a else "down" if b < a else "back"
+        else:
+            direction = None
+        expected[key] = (len(vs), first, last, direction)
+    got = {
+        (r["Country"], r["member_id"]): (r["n_versions"], r["first_tier"], r["last_tier"], r["direction"])
+        for r in archives.member_tier_changes(spark, folder).collect()
+    }
+    assert got == expected
+    assert expected, "the merged history should hold tier changes"

@@ -203,6 +203,59 @@ def merged_member_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.groupBy("Country", "member_id").agg(F.count(F.lit(1)).alias("versions"))
 
 
+# The loyalty tier ladder, lowest first, as the exports write the tiers in lower case.
+TIER_LADDER = ("basic", "silver", "gold", "platinum")
+
+
+def member_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members whose tier changed between versions in the merged history.
+
+    Tiers compare case- and space-insensitively; versions without a member id or a tier
+    are left out. Versions are ordered by ``last_visit`` (a version whose visit time is
+    missing or unreadable comes after the dated ones in ``first_tier`` and before them in
+    ``last_tier``; equal times are broken by tier text). ``direction`` compares the first
+    and last tier on the ladder: ``up``, ``down`` or ``back`` (left and returned), null when
+    either tier is off the ladder.
+
+    One aggregation per member, combined map-side before the shuffle, so a member with a
+    very large share of the history (a shared card) reaches the reducer as a few rows.
+    """
+    merged = archive_ingest(spark, data_dir)
+    tier = F.lower(F.trim("tier"))
+    visit = F.try_to_timestamp(F.col("last_visit"))
+    versions = merged.where(F.col("member_id").isNotNull() & tier.isNotNull() & (tier != "")).select(
+        "Country", "member_id", tier.alias("tier"), visit.alias("visit")
+    )
+    per_member = versions.groupBy("Country", "member_id").agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.min("tier").alias("_lo"),
+        F.max("tier").alias("_hi"),
+        F.min(F.struct(F.col("visit").isNull(), "visit", "tier")).alias("_first"),
+        F.max(F.struct(F.col("visit").isNotNull(), "visit", "tier")).alias("_last"),
+    )
+    ranks = F.create_map(*[F.lit(x) for i, t in enumerate(TIER_LADDER) for x in (t, i + 1)])
+    first_rank = F.element_at(ranks, F.col("first_tier"))
+    last_rank = F.element_at(ranks, F.col("last_tier"))
+    return (
+        per_member.where(F.col("_lo") != F.col("_hi"))
+        .select(
+            "Country",
+            "member_id",
+            "n_versions",
+            F.col("_first.tier").alias("first_tier"),
+            F.col("_last.tier").alias("last_tier"),
+            F.col("_first.visit").alias("first_visit"),
+            F.col("_last.visit").alias("last_visit"),
+        )
+        .withColumn(
+            "direction",
+            F.when(last_rank > first_rank, "up")
+            .when(last_rank < first_rank, "down")
+            .when(last_rank == first_rank, "back"),
+        )
+    )
+
+
 def distinct_member_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null member ids per country.
 
