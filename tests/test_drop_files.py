@@ -95,3 +95,35 @@ def test_tender_csv_by_header_name(spark, files):
     }
     got = sorted((r["tender"], r["amount"], r["checks"]) for r in table.collect())
     assert got == [("card", None, 1), ("cash", 10.5, 3), ("qr", 4.25, 2)]
+
+
+def test_csv_file_rejects(spark):
+    # Made-up tender files: three share one column set (in any order), one has another
+    # set, one repeats a name, one has a blank name, one is blank and one is not UTF-8.
+    head = "store,business_date,tender,amount,checks"
+    made_up = [
+        ("db", "tender_ST1_T1_2024-01-02", f"{head}\nST1,2024-01-02,cash,1,1\n".encode()),
+        ("db", "tender_ST1_T1_2024-01-03", b"  \n tender,store,business_date,checks,amount\nqr,ST1,2024-01-03,2,4\n"),
+        ("db", "tender_ST1_T1_2024-01-04", f"{head}\n".encode()),
+        ("db", "tender_ST1_T1_2024-01-05", b"store,business_date,tender,amount\nST1,2024-01-05,cash,1\n"),
+        ("db", "tender_ST1_T1_2024-01-06", b"store,store,tender,amount,checks\n"),
+        ("db", "tender_ST1_T1_2024-01-07", b"store,,tender,amount,checks\n"),
+        ("db", "tender_ST1_T1_2024-01-08", b"\n \n"),
+        ("db", "tender_ST1_T1_2024-01-09", b"store\xff\n"),
+    ]
+    rows = [(f, n, T0, len(b), bytearray(b)) for f, n, b in made_up]
+    picked = drops.select_files(spark.createDataFrame(rows, SCHEMA), "db", "tender", dt.date(2024, 1, 1), dt.date(2024, 2, 29))
+    got = sorted((r["file_name"][-2:], r["reason"]) for r in drops.csv_file_rejects(picked).collect())
+    assert got == [("05", "column_set"), ("06", "bad_header"), ("07", "bad_header"), ("08", "empty"), ("09", "not_utf8")]
+
+
+def test_csv_file_rejects_tie_goes_to_first_file(spark):
+    # Made-up files: two column sets with one file each; the set of the first name wins.
+    made_up = [
+        ("db", "tender_ST1_T1_2024-01-03", b"a,b\n1,2\n"),
+        ("db", "tender_ST1_T1_2024-01-02", b"a,c\n1,2\n"),
+    ]
+    rows = [(f, n, T0, len(b), bytearray(b)) for f, n, b in made_up]
+    picked = drops.select_files(spark.createDataFrame(rows, SCHEMA), "db", "tender", dt.date(2024, 1, 1), dt.date(2024, 2, 29))
+    got = [(r["file_name"], r["reason"]) for r in drops.csv_file_rejects(picked).collect()]
+    assert got == [("tender_ST1_T1_2024-01-03", "column_set")]

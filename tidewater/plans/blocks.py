@@ -464,6 +464,14 @@ def inferred_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast_inferred(table, names)
 
 
+def tender_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated tender files to hold back before the tender table is read, with the reason
+    (``not_utf8``, ``empty``, ``bad_header`` or ``column_set``; see
+    ``drops.csv_file_rejects``). The files not listed are exactly those a strict union by
+    column name can read."""
+    return drops.csv_file_rejects(selected_files(spark, data_dir, prefix=TENDER_PREFIX))
+
+
 def tender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tendered amount and checks per store and tender type from the tender files."""
     rows = inferred_csv_scan(spark, data_dir)

@@ -178,6 +178,29 @@ SELECT list_sort(string_split(head, ',')) AS columns, count(*) AS n_files, min(f
 FROM heads GROUP BY 1
 """
 
+TENDER_REJECTS_SQL = TENDER_CTE + """,
+file_heads AS (
+  SELECT h.file_name, s.size, string_split(h.head, ',') AS names
+  FROM heads h JOIN status s USING (file_name)
+),
+judged AS (
+  SELECT *, list_sort(names) AS cols,
+         len(list_distinct(names)) <> len(names)
+           OR list_bool_or(list_transform(names, x -> trim(x) = '')) AS bad
+  FROM file_heads
+),
+winner AS (
+  SELECT cols FROM judged WHERE NOT bad
+  GROUP BY cols ORDER BY count(*) DESC, min(file_name) LIMIT 1
+)
+SELECT file_name, status AS reason, size FROM status WHERE status <> 'ok'
+UNION ALL
+SELECT file_name, 'bad_header', size FROM judged WHERE bad
+UNION ALL
+SELECT file_name, 'column_set', size FROM judged
+WHERE NOT bad AND cols NOT IN (SELECT cols FROM winner)
+"""
+
 TENDER_ROWS_SQL = TENDER_CTE + """
 SELECT file_name, store, business_date, tender, amount, checks FROM tender_rows
 """

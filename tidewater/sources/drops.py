@@ -112,6 +112,43 @@ def csv_headers(files: DataFrame) -> DataFrame:
     return first.select("file_name", "header_line", F.split(F.col("_head"), ",", -1).alias("header"))
 
 
+def csv_file_rejects(files: DataFrame) -> DataFrame:
+    """Comma CSV drop files to hold back, one row each: ``file_name``, ``reason`` and
+    ``size``. Reasons: ``not_utf8`` or ``empty`` (the file cannot be read),
+    ``bad_header`` (a blank or repeated column name) or ``column_set`` (its columns
+    differ from the set most files with a good header share; a tie goes to the set
+    whose first file name sorts first).
+
+    Plan shape: one scan tags the lines and keeps each file's first line (a per-file
+    aggregate, pre-combined map-side); the column-set vote is a small aggregate with one
+    row per distinct set, and its single winner (a top-1, so of bounded size) is
+    broadcast back onto the per-file headers. No file body reaches the driver.
+    """
+    heads = tagged_lines(files, extra=("size",)).groupBy("file_name", "size").agg(
+        F.min_by("line", "line_no").alias("_head")
+    )
+    heads = heads.select("file_name", "size", F.split("_head", ",", -1).alias("header"))
+    bad = F.exists("header", lambda name: F.trim(name) == "") | (
+        F.size(F.array_distinct("header")) != F.size("header")
+    )
+    heads = heads.withColumn("_bad", bad).withColumn("columns", F.array_sort("header"))
+    good = heads.where(~F.col("_bad"))
+    winner = (
+        good.groupBy("columns")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("file_name").alias("_first"))
+        .orderBy(F.desc("_n"), "_first")
+        .limit(1)
+        .select("columns", F.lit(True).alias("_kept"))
+    )
+    off_set = (
+        good.join(F.broadcast(winner), "columns", "left")
+        .where(F.col("_kept").isNull())
+        .select("file_name", F.lit("column_set").alias("reason"), "size")
+    )
+    bad_header = heads.where(F.col("_bad")).select("file_name", F.lit("bad_header").alias("reason"), "size")
+    return rejects(files).unionByName(bad_header).unionByName(off_set)
+
+
 def csv_records(files: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Comma CSV drop files as records: ``file_name``, ``header``, ``line_no`` and the
     raw ``line`` of every non-blank line after the header."""
