@@ -20,11 +20,14 @@ import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from tidewater.llm.storage import stored
 from tidewater.llm.suffix_sort import Suffixes, repeated
 
 LENGTH = 200
@@ -35,6 +38,9 @@ CROWD = 1000
 #: Bytes of segments that a task sorts at once, about.
 SORT_BYTES = 8_000_000
 
+#: Slots of the filter on texts, a power of two.
+SLOTS = 1 << 20
+
 SEGMENT = "id long, version long, anchor long, digest long, low int, n int, again boolean"
 
 
@@ -98,7 +104,15 @@ def text_segments(docs: DataFrame, length: int) -> DataFrame:
 def _sorted_runs(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]], length: int) -> pa.RecordBatch:
     """Repeated strings of whole anchors: the segment's row and the place in its text."""
     keys, anchor, low = (np.concatenate(c) for c in list(zip(*parts, strict=True))[:3])
-    pieces = [piece for part in parts for piece in part[3]]
+    # Equal segments of an anchor repeat each other as a whole; one of them is sorted for all.
+    first: dict[tuple[int, bytes], int] = {}
+    every = [first.setdefault(key, len(first)) for key in zip(anchor.tolist(), (p for part in parts for p in part[3]), strict=True)]
+    copies = np.bincount(every)
+    lone = np.flatnonzero(copies[every] == 1)
+    equal = np.flatnonzero(copies[every] > 1)
+    pieces, anchor = [piece for _, piece in first], np.array([a for a, _ in first], np.int64)
+    member = np.zeros(len(pieces), np.int64)
+    member[np.array(every)[lone]] = lone
     size = np.array([len(piece) for piece in pieces])
     text = np.frombuffer(b"".join(pieces), np.uint8)
     begin = np.cumsum(size) - size
@@ -114,9 +128,13 @@ def _sorted_runs(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, list[byte
     # Neighbouring starts become one run.
     row = np.searchsorted(begin, twins, side="right") - 1
     starts = np.flatnonzero(np.append(True, (np.diff(twins) != 1) | (np.diff(row) != 0))[: len(twins)])
-    first, count = twins[starts], np.diff(np.append(starts, len(twins)))
-    row = row[starts]
-    columns = [keys[row, 0], keys[row, 1], (first - begin[row] + low[row]).astype(np.int32), count.astype(np.int32)]
+    at, count, row = twins[starts], np.diff(np.append(starts, len(twins))), row[starts]
+    new = copies[row] == 1
+    at, count, row = at[new], count[new], row[new]
+    whole = np.array(every, np.int64)[equal]
+    segment = np.concatenate([member[row], equal])
+    start = np.concatenate([at - begin[row], np.zeros(len(equal), np.int64)]) + low[segment]
+    columns = [*keys[segment].T, start.astype(np.int32), np.concatenate([count, n[whole]]).astype(np.int32)]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "version", "low", "n"])
 
 
@@ -200,15 +218,18 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     alike = (F.col("first") == F.col("last")) & ~F.col("again")
     anchors = anchors.where("count > 1 or again").select("anchor", alike.alias("alike"), (F.col("count") > CROWD).alias("crowd"))
     shared = found.select("id", "version", "anchor", "low", "n").join(anchors, "anchor")
-    listed = shared.groupBy("id", "version").agg(F.collect_list(F.struct("anchor", "low", "n", "alike", "crowd")).alias("segments"))
-    held = docs.select("id", "version", "text").join(listed, ["id", "version"]).checkpoint()
+    listed = stored(shared.groupBy("id", "version").agg(F.collect_list(F.struct("anchor", "low", "n", "alike", "crowd")).alias("segments")))
+    # Texts whose key falls into no slot of a listed one need not be shuffled. There are
+    # at most SLOTS slots, so they can be sent to every task.
+    slot = F.pmod("version", F.lit(SLOTS)).alias("slot")
+    slots = F.broadcast(listed.select(slot).distinct())
+    touched = docs.select("id", "version", "text", slot).join(slots, "slot", "left_semi").drop("slot")
+    held = stored(touched.join(listed, ["id", "version"]))
 
     one = held.select("id", "version", "text", F.explode("segments").alias("s"))
     equal = one.where("s.alike").select("id", "version", "s.low", "s.n")
-    pieces = (
-        one.where("not s.alike")
-        .select("id", "version", "s.anchor", "s.low", "s.crowd", F.expr(f"substring(text, s.low + 1, s.n + {length - 1})").alias("piece"))
-        .checkpoint()
+    pieces = one.where("not s.alike").select(
+        "id", "version", "s.anchor", "s.low", "s.crowd", F.expr(f"substring(text, s.low + 1, s.n + {length - 1})").alias("piece")
     )
     runs = equal.unionAll(_sort_segments(pieces.where("not crowd"), length)).unionAll(_count_strings(pieces.where("crowd"), length))
     runs = runs.groupBy("id", "version").agg(F.collect_list(F.struct("low", "n")).alias("runs"))
@@ -224,6 +245,12 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return texts.join(runs, ["id", "version"]).mapInArrow(cut, "id long, version long, kept binary, spans array<struct<start:int,end:int>>")
 
 
+@F.pandas_udf(StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Text without the bytes that a cut has left of a character."""
+    return kept.map(lambda b: b.decode("utf-8", "ignore"))
+
+
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``n_chars``, if there, set anew.
 
@@ -232,10 +259,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text = F.coalesce("text", F.lit("")).cast("binary")
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), *row_key(F.col("doc_id"), F.col("text")))
     cuts = repeated_passages(docs.select(*row_key(F.col("doc_id"), F.col("text")), text.alias("text")), length)
-    # Bytes that begin no character, or an unfinished one, are what a cut has left of it.
-    left = F.decode("kept", F.lit("ISO-8859-1"))
-    whole = F.regexp_replace(left, r"([\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3})|[\x80-\xFF]", "$1")
-    changed = cuts.select("id", "version", F.encode(whole, F.lit("ISO-8859-1")).cast("string").alias("_kept"))
+    changed = cuts.select("id", "version", whole_characters("kept").alias("_kept"))
     joined = keyed.join(changed, ["id", "version"], "left").select("_row.*", "_kept")
     new = {"text": F.coalesce("_kept", "text")}
     if "n_chars" in docs.columns:
