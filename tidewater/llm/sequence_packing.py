@@ -24,6 +24,8 @@ from tidewater.llm.token_ids import document_pieces
 SEQUENCE_TOKENS = 2048
 #: Documents that are packed together. Each such lot ends with at most a few open sequences.
 LOT_ROWS = 50_000
+#: The same where the ids travel along, so that a task's share fits into memory.
+LOT_ROWS_WITH_IDS = 10_000
 
 
 class OpenSequences:
@@ -80,7 +82,7 @@ def pack(pieces: DataFrame, capacity: int, lots: int) -> DataFrame:
 
 def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, vocabulary: str | None = None) -> DataFrame:
     """The token ids of every document, cut only where it is too long, and placed in sequences."""
-    return pack(document_pieces(docs, capacity, vocabulary), capacity, max(1, math.ceil(docs.count() / LOT_ROWS)))
+    return pack(document_pieces(docs, capacity, vocabulary), capacity, max(1, math.ceil(docs.count() / LOT_ROWS_WITH_IDS)))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
