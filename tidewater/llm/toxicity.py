@@ -3,7 +3,7 @@
 One model of the letters in words is counted on toxic and one on ordinary labelled texts,
 so a stem is known in all its endings. Both back off to the same counts, pooled from both
 classes: an expression that is rare in both then says little, and what neither has seen
-says nothing. A word counts once per text, so one that repeats itself has no more weight.
+says nothing. A word is counted once per text, so one that repeats itself has no more weight.
 A text's score rises with its length-normalised log-likelihood ratio; a rising curve,
 fitted on texts that the models had not seen, turns that into a probability.
 """
@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 #: the driver and every executor, so this bounds their size whatever the corpus.
 SAMPLE_DOCS = 3000
 #: Letters (bytes) that a model looks at: the one it predicts and those before it.
-ORDER = 6
+ORDER = 4
 DISCOUNT = 0.75
-#: What a class's own counts weigh against the pooled ones. A few texts are no proof that a
-#: class avoids a word, so they may raise a word's chance much but lower it little.
-OWN_SHARE = 0.05
+#: A word speaks against a text only if the models' log-likelihoods differ by more than
+#: this. The small differences of all other words are noise that grows with the text.
+LEAST_RATIO = 1.5
 #: Ratios are divided by this power of the number of words.
 LENGTH_POWER = 0.75
 FOLDS = 4
@@ -99,9 +99,8 @@ class WordRatios:
             context, total, kinds = _sums(keys, n)
             # A context that a class has never seen leaves all to the pooled counts.
             spare = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-            own = np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1)[context] + spare[context] * shared
-            chance.append(OWN_SHARE * own + (1 - OWN_SHARE) * shared)
-            left.append(OWN_SHARE * spare + 1 - OWN_SHARE)
+            chance.append(np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1)[context] + spare[context] * shared)
+            left.append(spare)
         return cls(keys, np.log(chance[1] / chance[0]), np.unique(keys >> np.uint64(8)), np.log(left[1] / left[0]))
 
     def of_words(self, words: list[bytes]) -> np.ndarray:
@@ -121,7 +120,7 @@ class WordRatios:
         if len(known) > KNOWN_WORDS:
             known.clear()
         new = list(set().union(*texts) - known.keys())
-        known.update(zip(new, self.of_words(new).tolist(), strict=True))
+        known.update(zip(new, np.maximum(self.of_words(new) - LEAST_RATIO, 0).tolist(), strict=True))
         sums = np.array([sum(map(known.__getitem__, t)) for t in texts])
         return sums / np.maximum([len(t) for t in texts], 1) ** LENGTH_POWER
 
@@ -160,7 +159,7 @@ class ToxicityModel:
     def score(self, texts: list[bytes], known: dict[bytes, float]) -> np.ndarray:
         found = self.ratios.evidence([text_words(t) for t in texts], known)
         # The curve is level at both ends; a hundredth of the score keeps the order there.
-        return 0.99 * np.interp(found, self.at, self.chance) + 0.01 / (1 + np.exp(-np.clip(found, -30, 30)))
+        return 0.99 * np.interp(found, self.at, self.chance) + 0.01 * found / (1 + found)
 
 
 def fit_model(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
