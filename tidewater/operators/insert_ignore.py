@@ -3,18 +3,16 @@
 A batch is walked in a given order; a row is kept unless one of its unique-key values
 (nulls never clash) equals that of a target row or of an earlier *kept* row. A skipped
 row blocks nothing. With one key this is an anti join plus keep-first. With several keys
-the outcome depends on the walk, and is computed in four steps so that only rows that
-truly compete go through sequential logic:
+the outcome depends on the walk, which is computed in steps:
 
 1. rows clashing with the target are dropped (one anti join per key);
-2. rows repeating an earlier row's full key tuple are dropped (whichever of the two
-   fares, the later one fares no better), with a grouped ``min`` that pre-aggregates
-   map-side, so a key repeated across a large share of the batch never lands in one task;
-3. rows whose every non-null key value is unique in what remains are kept outright;
-4. the remaining rows are grouped into connected components of shared key values (label
-   propagation with grouped ``min``, lineage cut by ``checkpoint``) and each component is
-   walked in order with ``applyInPandas``. Components hold only rows that share a key
-   value with another surviving row, after exact copies were folded away.
+2. a row that is the earliest one left for each of its key values is kept, and the rows
+   it clashes with are dropped. This is exact however often it is repeated. One round
+   settles a key that a large share of the batch has, and most other rows too;
+3. when a round no longer settles most of what is left, the rest are chains of rows that
+   wait for each other. They are grouped into connected components of shared key values,
+   in rounds that grow with the logarithm of the longest chain, and each component is
+   walked in order.
 """
 
 from __future__ import annotations
@@ -22,10 +20,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewater.operators.components import connected_components
 from tidewater.operators.relational import keep_first
 
 _ROW_ID = "_row_id"
@@ -69,60 +68,48 @@ def _walk_component(keys: list[str], order: list[str]):
     return walk
 
 
-def _components(rows: DataFrame, keys: Sequence[str], max_rounds: int = 64) -> DataFrame:
-    """Label each row with the smallest row id of its connected component, where two rows
-    connect when they share a non-null value of any key."""
-    labelled = rows.select(_ROW_ID, *keys, F.col(_ROW_ID).alias(_LABEL)).checkpoint()
-    for _ in range(max_rounds):
-        new = labelled.withColumn("_old", F.col(_LABEL))
-        for k in keys:
-            best = new.where(F.col(k).isNotNull()).groupBy(k).agg(F.min(_LABEL).alias("_m"))
-            new = new.join(best, k, "left").select(
-                _ROW_ID, *keys, "_old", F.least(F.col(_LABEL), F.coalesce("_m", F.col(_LABEL))).alias(_LABEL)
-            )
-        # Labels only ever decrease, so a round that lowers none has settled.
-        new = new.withColumn("_moved", F.col(_LABEL) < F.col("_old")).drop("_old").checkpoint()
-        labelled = new.drop("_moved")
-        if new.where("_moved").limit(1).count() == 0:
-            return labelled
-    raise RuntimeError("key components did not settle; raise max_rounds")
+def _components(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``_row_id, _label``: rows that share key values, directly or through others, get
+    the same label. Each row is linked to one row of each of its key values."""
+    links = None
+    for k in keys:
+        one = rows.where(F.col(k).isNotNull()).groupBy(k).agg(F.min(_ROW_ID).alias("b"))
+        new = rows.join(one, k).select(F.col(_ROW_ID).alias("a"), "b")
+        links = new if links is None else links.unionByName(new)
+    return connected_components(links).select(F.col("node").alias(_ROW_ID), F.col("root").alias(_LABEL))
+
+
+def _settle(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Ids of rows that come first for all of their keys, and the rows that clash with none of those."""
+    marked, first = rows, F.lit(True)
+    for n, k in enumerate(keys):
+        earliest = rows.where(F.col(k).isNotNull()).groupBy(k).agg(F.min("_at").alias(f"_first{n}"))
+        marked = marked.join(earliest, k, "left")
+        first = first & (F.col(k).isNull() | (F.col(f"_first{n}") == F.col("_at")))
+    marked = marked.select(_ROW_ID, *keys, "_at", first.alias("_wins")).checkpoint()
+    won = marked.where("_wins")
+    return won.select(_ROW_ID), without_target_clashes(marked.where("not _wins").drop("_wins"), won, keys).checkpoint()
 
 
 def kept_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Batch rows an insert-ignore keeps against ``target`` under several unique keys,
     walking the batch in ``order`` (columns forming a total order)."""
-    keys, order = list(keys), list(order)
-    cols = batch.columns
+    keys, cols = list(keys), batch.columns
     # Materialise the surviving rows once, with stable row ids, so the steps below never
     # recompute the batch's own lineage.
     fresh = without_target_clashes(batch, target, keys).withColumn(_ROW_ID, F.monotonically_increasing_id()).checkpoint()
-
-    all_null = F.lit(True)
-    for k in keys:
-        all_null = all_null & F.col(k).isNull()
-    never_clash = fresh.where(all_null)
-    keyed = fresh.where(~all_null)
-    firsts = keep_first(keyed, keys, order + [_ROW_ID])
-
-    counted = firsts
-    for k in keys:
-        counts = firsts.where(F.col(k).isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias(f"_n_{k}"))
-        counted = counted.join(counts, k, "left")
-    alone = F.lit(True)
-    for k in keys:
-        alone = alone & (F.col(k).isNull() | (F.col(f"_n_{k}") == 1))
-    counted = counted.withColumn("_alone", alone).drop(*[f"_n_{k}" for k in keys]).cache()
-
-    direct = counted.where("_alone").select(*cols)
-    competing = counted.where(~F.col("_alone")).drop("_alone")
-    if competing.limit(1).count() == 0:
-        return never_clash.select(*cols).unionByName(direct)
-    labels = _components(competing, keys)
-    walk_in = competing.select(_ROW_ID, *keys, *[o for o in order if o not in keys]).join(
-        labels.select(_ROW_ID, _LABEL), _ROW_ID
-    )
-    winners = walk_in.groupBy(_LABEL).applyInPandas(
-        _walk_component(keys, order), StructType([StructField(_ROW_ID, LongType())])
-    )
-    walked = competing.join(winners, _ROW_ID, "left_semi").select(*cols)
-    return never_clash.select(*cols).unionByName(direct).unionByName(walked)
+    left = fresh.select(_ROW_ID, *keys, F.struct(*order, _ROW_ID).alias("_at"))
+    before, kept = fresh.count(), None
+    while before:
+        won, left = _settle(left, keys)
+        kept = won if kept is None else kept.unionByName(won)
+        now = left.count()
+        if 2 * now > before:
+            walk_in = left.join(_components(left, keys), _ROW_ID)
+            walk = _walk_component(keys, ["_place"])
+            place = F.row_number().over(Window.partitionBy(_LABEL).orderBy("_at"))
+            walked = walk_in.withColumn("_place", place).drop("_at").groupBy(_LABEL)
+            kept = kept.unionByName(walked.applyInPandas(walk, StructType([StructField(_ROW_ID, LongType())])))
+            break
+        before = now
+    return fresh.select(*cols) if kept is None else fresh.join(kept, _ROW_ID, "left_semi").select(*cols)

@@ -1,9 +1,9 @@
 """Versioned Parquet snapshots with an atomic switch.
 
-A snapshot is written in full to a fresh folder. It is published by creating the next
-numbered pointer file below ``{table_root}/_versions``; creating a file that must not
-exist yet is atomic on HDFS and on object stores with conditional writes, so readers see
-either the previous snapshot or the complete new one and a failed run publishes nothing.
+A snapshot is written in full to a fresh folder. It is published by the next numbered
+pointer file below ``{table_root}/_versions``. That file is written under another name and
+then renamed, which never replaces an existing file, so readers see either the previous
+snapshot or the complete new one and a failed run publishes nothing.
 Old snapshots are kept, so a reader that resolved the previous version keeps working.
 """
 
@@ -27,19 +27,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> bool:
-    """Create a small file holding ``text``; False when it exists and ``overwrite`` is off."""
-    fs, p = _fs(spark, path)
-    try:
-        out = fs.create(p, overwrite)
-    except Exception as exc:
-        if "exists" in str(exc).lower():
-            return False
-        raise
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file holding ``text``, whole or not at all; False when it exists."""
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        return False
+    jvm = spark.sparkContext._jvm
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(target), options)
+    except Exception:
+        fs.delete(draft, False)
+        if fs.exists(target):
+            return False
+        raise
     return True
 
 

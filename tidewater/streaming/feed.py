@@ -4,7 +4,8 @@ Responses arrive as a stream. Responses of slices whose page chain is not finish
 held in a state table; each micro-batch adds the new responses, walks the chains of the
 held slices, releases the slices whose chain ended (last page without a next link) and
 drops the state of released and failed slices. Released rows are ordered by (arrival of
-the slice's last page, endpoint, country position, chain position, record position);
+the slice's last page, endpoint, chain position, record position), and by country and
+day where slices tie;
 a batch appends the first row per transaction id unless an earlier row for that id is
 already stored, and readers keep the first per id, so the result does not depend on
 batch boundaries. ``WarehouseStream`` inserts each batch's released rows into the
@@ -23,7 +24,7 @@ from tidewater.sources.warehouse import TransactionTable
 from tidewater.streaming.ledger import BatchTable, StateTable
 
 ROW = ["InventTransId", "Voucher", "ItemId", "Qty", "TransDate", "Country", "FetchDate"]
-ORDER = ["released_at", "endpoint", "position", "page_no", "record_no"]
+ORDER = ["released_at", "endpoint", "page_no", "record_no", "position", "FetchDate"]
 _RESPONSES = (
     "response_id BIGINT, endpoint STRING, country STRING, request_day DATE, kind STRING, "
     "request_url STRING, status INT, received_at TIMESTAMP, body STRING"
@@ -64,17 +65,18 @@ class FeedStream:
         ok = ended.where(F.col("finished") & F.col("slice_ok")).select(*fd.SLICE, "released_at")
         recs = fd.records(log, pages=pages, status=status).join(ok, fd.SLICE)
         rows = fd.fetch_rows(recs).join(ok.withColumnRenamed("country", "Country"), ["endpoint", "Country", "request_day"])
-        firsts = keep_first(rows.select(*ROW, *ORDER), ["InventTransId"], ORDER)
+        firsts = keep_first(rows.select(*dict.fromkeys([*ROW, *ORDER])), ["InventTransId"], ORDER)
         stored = self.rows.read()
         if stored is not None:
             best = stored.groupBy("InventTransId").agg(F.min(F.struct(*ORDER)).alias("_best"))
             firsts = firsts.join(best, firsts["InventTransId"].eqNullSafe(best["InventTransId"]), "left").where(
                 best["_best"].isNull() | (F.struct(*[firsts[c] for c in ORDER]) < best["_best"])
             ).select(firsts["*"])
-        part = self.rows.commit(batch_id, firsts)
-
+        # The rows are committed last: a batch that stops before that is done anew from the
+        # state it started from, and one that has them needs nothing more.
         finished = ended.where("finished").select(*fd.SLICE)
         self.pending.write_after(batch_id, log_raw.join(finished, fd.SLICE, "left_anti"))
+        part = self.rows.commit(batch_id, firsts)
         ended.unpersist()
         status.unpersist()
         pages.unpersist()
