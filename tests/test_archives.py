@@ -7,6 +7,7 @@ import csv
 import datetime as dt
 import io
 import os
+import re
 import zipfile
 
 import pyarrow.parquet as pq
@@ -212,22 +213,24 @@ def test_vouchers_and_campaigns(spark, sf0001):
     got = {tuple(r) for r in archives.voucher_ingest(spark, sf0001).select(*VOUCHER_COLUMNS).collect()}
     assert got == expected
 
-    per_voucher = defaultdict(lambda: [False, None])
-    for code, _, campaign, _, value, _, status, country in expected:
-        v = per_voucher[(country, campaign, code)]
-        v[0] = v[0] or (status is not None and status.strip().lower() == "redeemed")
-        try:
-            num = float(value.strip()) if value is not None and value.strip().replace(".", "", 1).lstrip("+-").isdigit() else None
-        except ValueError:
-            num = None
-        if num is not None:
-            v[1] = num if v[1] is None else max(v[1], num)
-    summary = defaultdict(lambda: [0, 0])
-    for (country, campaign, _), (redeemed, _) in per_voucher.items():
-        summary[(country, campaign)][0] += 1
-        summary[(country, campaign)][1] += int(redeemed)
+    versions = defaultdict(list)
+    for code, _, campaign, issued, value, _, status, country in expected:
+        plain = value is not None and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", value.strip())
+        at = _visit_time(issued)
+        first = (at is None, at or dt.datetime.min, campaign is None, campaign or "")
+        versions[(country, code)].append((first, (status or "").strip().lower() == "redeemed", float(value) if plain else None))
+    summary = defaultdict(lambda: [0, 0, 0.0, 0.0])
+    for (country, _), seen in versions.items():
+        campaign = min(v[0] for v in seen)[3] or None
+        redeemed, worth = any(v[1] for v in seen), max((v[2] for v in seen if v[2] is not None), default=0.0)
+        total = summary[(country, campaign)]
+        for i, x in enumerate((1, int(redeemed), worth, worth * redeemed)):
+            total[i] += x
     rows = archives.voucher_redemption_by_campaign(spark, sf0001).collect()
-    assert {(r["Country"], r["campaign"]): [r["n_vouchers"], r["n_redeemed"]] for r in rows} == dict(summary)
+    got = {(r["Country"], r["campaign"]): [r["n_vouchers"], r["n_redeemed"], r["issued_value"] or 0.0, r["redeemed_value"] or 0.0] for r in rows}
+    assert got.keys() == summary.keys()
+    for k, v in summary.items():
+        assert got[k] == pytest.approx(v)
 
 
 def _visit_time(text):
@@ -270,3 +273,50 @@ def test_member_tier_changes(spark, data_root, name):
     }
     assert got == expected
     assert expected, "the merged history should hold tier changes"
+
+
+def test_latest_version_of_each_member(spark, sf0001):
+    best = {}
+    order = ["last_visit"] + [c for c in COLUMNS if c not in ("member_id", "Country", "last_visit")]
+    for r in merge_directly(sf0001):
+        row = dict(zip(COLUMNS, r))
+        key, rank = (row["Country"], row["member_id"]), [(row[c] is not None, row[c] or "") for c in order]
+        if row["member_id"] is not None and (key not in best or rank > best[key][0]):
+            best[key] = rank, r
+    got = [tuple(r) for r in archives.members_latest(spark, sf0001).select(*COLUMNS).collect()]
+    assert sorted(got, key=repr) == sorted((r for _, r in best.values()), key=repr)
+
+
+def test_history_may_be_missing(spark, sf0001, tmp_path):
+    for history in (None, str(tmp_path / "none.parquet")):
+        found = archives.history_scan(spark, sf0001, history)
+        assert found.columns == COLUMNS and found.count() == 0
+    assert archives.history_scan(spark, sf0001).count() == len(_table(sf0001, "member_history"))
+
+
+def _zipped(**members):
+    body = io.BytesIO()
+    with zipfile.ZipFile(body, "w") as z:
+        for name, text in members.items():
+            z.writestr(f"{name}.csv", text)
+    return body.getvalue()
+
+
+def test_long_fields_and_rejects(spark, tmp_path):
+    # Made-up exports: a note of a million characters, a record with too many values, a
+    # member that is not UTF-8, one without content and an object that is no archive.
+    note = "x" * 1_000_000
+    day = dt.datetime(2024, 1, 2)
+    objects = [
+        ("b1", "members-data-export-02-01-2024", day, _zipped(a=f"member_id,note\n1,{note}\n2,NA\n3,c,extra\n", b=b"\xff\xfe", c="")),
+        ("b1", "members-data-export-03-01-2024", day, b"no archive"),
+    ]
+    rows = [(b, k, t, len(x), bytearray(x)) for b, k, t, x in objects]
+    spark.createDataFrame(rows, "bucket STRING, object_key STRING, last_modified TIMESTAMP, size BIGINT, body BINARY").write.parquet(f"{tmp_path}/member_exports.parquet")
+    spark.createDataFrame([("b1", 7)], "bucket STRING, country INT").write.parquet(f"{tmp_path}/bucket_map.parquet")
+    got = archives.archive_ingest(spark, str(tmp_path), history=None, root=f"{tmp_path}/out").select("member_id", "note", "Country")
+    assert sorted(map(tuple, got.collect())) == [("1", note, 7), ("2", None, 7), ("3", "c", 7)]
+    rejects = spark.read.parquet(f"{tmp_path}/out/rejects/*")
+    assert sorted((r["member"] or "", r["record_no"] or 0, r["reason"]) for r in rejects.collect()) == [
+        ("", 0, "not_zip"), ("a.csv", 3, "extra_values"), ("b.csv", 0, "not_utf8"), ("c.csv", 0, "empty_member"),
+    ]

@@ -7,7 +7,8 @@ import datetime as dt
 
 import pytest
 
-from tidewater.plans import blocks
+from tidewater.plans import blocks, warehouse
+from tidewater.plans.resumable import RunStopped
 from tidewater.sources import drops
 
 SCHEMA = "folder STRING, file_name STRING, mtime TIMESTAMP, size BIGINT, body BINARY"
@@ -81,20 +82,70 @@ def test_split_names_columns_by_first_header(files):
     assert not [k for k in got if k[0] == "XXX"]
 
 
-def test_tender_csv_by_header_name(spark, files):
-    from tidewater.operators.types import cast_inferred
+def _as_table(spark, folder, made_up):
+    rows = [("db", n, T0, len(b), bytearray(b)) for n, b in made_up]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/pos_drops.parquet")
+    return str(folder)
 
-    picked = drops.select_files(files, "db", "tender", dt.date(2024, 1, 1), dt.date(2024, 2, 29))
-    headers = drops.csv_headers(picked)
-    names = ["store", "business_date", "tender", "amount", "checks"]
-    recs = drops.csv_fields(drops.csv_records(picked, headers), len(names))
-    table = cast_inferred(recs.select("file_name", *[recs["fields"].getItem(n).alias(n) for n in names]), names)
-    assert dict(table.dtypes) == {
-        "file_name": "string", "store": "string", "business_date": "date", "tender": "string",
-        "amount": "double", "checks": "int",
+
+def test_tender_types_do_not_follow_the_values(spark, tmp_path):
+    # Made-up tender files: whole amounts only, columns in two orders and one bad value.
+    made_up = [
+        ("tender_ST1_T1_2024-01-02", b"store,business_date,tender,amount,checks,rank\nST1,2024-01-02,cash,10,3,1\nST1,2024-01-02,card,,1,2\n"),
+        ("tender_ST1_T1_2024-01-03", b"\n tender,store,business_date,checks,amount,rank\nqr,ST1,2024-01-03,two,20,3\n"),
+    ]
+    folder = _as_table(spark, tmp_path, made_up)
+    table = blocks.inferred_csv_scan(spark, folder)
+    types = {"store": "string", "business_date": "date", "tender": "string", "amount": "double", "checks": "int"}
+    assert dict(table.dtypes) == types | {"file_name": "string", "rank": "int"}
+    got = sorted((r["tender"], r["amount"], r["checks"], r["rank"]) for r in table.collect())
+    assert got == [("card", None, 1, 2), ("cash", 10.0, 3, 1), ("qr", 20.0, None, 3)]
+    bad = [tuple(r) for r in blocks.tender_value_rejects(spark, folder).collect()]
+    assert bad == [("tender_ST1_T1_2024-01-03", 3, "checks", "two")]
+
+
+def test_split_writes_a_table_per_tag(spark, tmp_path):
+    folder = _as_table(spark, tmp_path, [(n, b) for _, n, b in FILES])
+    rows = blocks.block_split(spark, folder, root=f"{tmp_path}/split")
+    kds = spark.read.parquet(f"{tmp_path}/split/tables/KDS")
+    assert kds.columns == ["KDS", "guestcheckid", "station", "bump_secs"]
+    assert sorted(tuple(r)[1:] for r in kds.collect()) == [("G1", "grill", "30"), ("G2", "fry", None)]
+    tables = {p.name for p in (tmp_path / "split/tables").iterdir()}
+    assert tables == {"SUM", "KDS"} == {r["tag"] for r in rows.collect()}
+    assert spark.read.parquet(f"{tmp_path}/split/rejects").count() == 2
+
+
+def test_late_file_of_a_finished_day_is_split(spark, tmp_path):
+    # Made-up files; the third lands after the run finished its day and stopped.
+    body = b"SUM|index|guestcheckid\nSUM|1|G1\n"
+    names = ["pos_ST1_T1_2024-01-02", "pos_ST1_T1_2024-01-03", "pos_ST1_T2_2024-01-02"]
+    folder = _as_table(spark, tmp_path, [(n, body) for n in names[:2]])
+    run = f"{tmp_path}/run"
+    with pytest.raises(RunStopped):
+        blocks.block_split_resume(spark, folder, run_dir=run, days_per_wave=1, stop_after_waves=1)
+    late = [("db", names[2], T0, len(body), bytearray(body))]
+    spark.createDataFrame(late, SCHEMA).write.mode("append").parquet(f"{folder}/pos_drops.parquet")
+    done = blocks.block_split_resume(spark, folder, run_dir=run, days_per_wave=1)
+    assert sorted(r["file_name"] for r in done.collect()) == sorted(names)
+
+
+def test_guest_checks_are_put_together_again(spark, tmp_path):
+    # Made-up records of two checks; the second file is a copy of the first.
+    body = (
+        b"SUM|index|guestcheckid|store|business_date|net|tax\nSUM|1|G1|ST1|2024-01-02|10.5|x\nSUM|2|G2|ST1|2024-01-02|3|1\n"
+        b"CMI|index|guestcheckid|menu_item|qty|price\nCMI|1|G1|tea|2|1.5\nCMI|2|G1|pie|one|4\n"
+        b"CTD|index|guestcheckid|tender|amount\nCTD|1|G1|cash|4\nCTD|2|G1|card|6.5\n"
+        b"OTS|index|guestcheckid|order_type\nOTS|1|G1|dine-in\nKDS|guestcheckid|station|bump_secs\nKDS|G1|grill|30\nKDS|G1|fry|45\n"
+    )
+    folder = _as_table(spark, tmp_path, [("pos_ST1_T1_2024-01-02", body), ("old_pos_ST1_T1_2024-01-02", body)])
+    got = {r["guestcheckid"]: tuple(r)[1:] for r in blocks.guest_check_facts(spark, folder).collect()}
+    assert got == {
+        "G1": ("ST1", "2024-01-02", "dine-in", 10.5, None, 2, 3.0, None, None, 10.5, 45.0),
+        "G2": ("ST1", "2024-01-02", None, 3.0, 1.0, 0, None, None, None, None, None),
     }
-    got = sorted((r["tender"], r["amount"], r["checks"]) for r in table.collect())
-    assert got == [("card", None, 1), ("cash", 10.5, 3), ("qr", 4.25, 2)]
+    root = f"{tmp_path}/checks"
+    assert sorted(r["guestcheckid"] for r in warehouse.pos_checks_to_warehouse(spark, folder, root).collect()) == ["G1", "G2"]
+    assert warehouse.pos_checks_to_warehouse(spark, folder, root).count() == 0
 
 
 def test_csv_file_rejects(spark):

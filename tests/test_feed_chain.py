@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from tidewater.plans import feed
 from tidewater.sources import feed as fd
 
 DAY = dt.date(2024, 1, 5)
@@ -97,7 +98,35 @@ def test_records_in_chain_order(log):
 
 
 def test_fetch_rows_number_whole_slices(log):
-    rows = fd.numbered(fd.fetch_rows(fd.records(log))).collect()
+    rows = fd.fetch_rows(fd.records(log)).collect()
     order = [r["InventTransId"] for r in sorted(rows, key=lambda r: r["seq"])]
     assert order == ["a1", "a2", "b1", "c1", "p1", "p2", "p3"]
     assert sorted(r["seq"] for r in rows) == list(range(1, 8))
+
+
+def test_bodies_are_read_once_and_records_never_shuffled(spark, log):
+    pages = fd.chain_pages(log).checkpoint()
+    rows = fd.fetch_rows(fd.records(log, pages, fd.slice_status(log, pages).checkpoint()))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.index("Generate posexplode")]
+    assert plan.count("Generate posexplode") == 1 and "Join" not in above and "Aggregate" not in above
+
+
+def test_fields_by_exact_name(spark, tmp_path):
+    columns = SCHEMA.replace("status INT", "status INT, received_at TIMESTAMP")
+    rows = [(*r[:7], dt.datetime(2024, 1, 6), r[7]) for r in ROWS]
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/feed_responses.parquet")
+    spark.createDataFrame([("TH", 1, "a")], "country STRING, position INT, client_ref STRING").write.parquet(f"{tmp_path}/feed_accounts.parquet")
+    some = feed.select_fields(spark, str(tmp_path), ["Qty", "InventBatchId", "itemid", "ItemId"]).collect()
+    assert [tuple(r)[:5] for r in some] == [(1.5, None, None, "I", "TH")] * 4
+    every = feed.select_fields(spark, str(tmp_path), None)
+    assert every.columns == ["InventDim", "InventTransId", "ItemId", "Qty", "TransDate", "Voucher", "Country", "FetchDate"]
+    assert sorted(r["InventTransId"] for r in every.collect()) == ["a1", "a2", "b1", "c1"]
+    failed = feed.feed_day(spark, str(tmp_path), output_path=f"{tmp_path}/out")
+    assert failed.count() == 4 and spark.read.parquet(f"{tmp_path}/out/failed_slices").count() == 0
+    assert feed.day_window_filter(spark, str(tmp_path), [("Trans", "Voucher")]).count() == 0
+
+
+def test_date_field_is_that_of_the_first_text_in_the_address():
+    configured = [("OrderLines", "shipped"), ("Sales", "ordered")]
+    assert [feed.date_field(a, configured) for a in ("/SalesOrderLines", "/SalesOrders", "/Trans")] == ["shipped", "ordered", "TransDate"]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tidewater.operators.insert_ignore import kept_rows, new_rows_single_key
 from tidewater.plans import feed, warehouse
+from tidewater.sources import snapshots
 from tidewater.sources.tables import read_table
-from tidewater.sources.warehouse import LoadRejected, TransactionTable
+from tidewater.sources.warehouse import LoadRejected, TransactionTable, WarehouseTable
 
 SCHEMA = "seq INT, v STRING, i STRING, note STRING"
 
@@ -151,3 +154,36 @@ def test_range_load_conflicts_and_audit(spark, sf001, tmp_path):
     assert audit["n_batch"] == len(ordered) and audit["n_inserted"] == len(kept)
     assert audit["n_skipped"] == len(ordered) - len(kept)
     assert audit["n_target_after"] == audit["n_target_before"] + audit["n_inserted"] == len(target) + len(kept)
+
+
+def test_long_chain_and_shared_voucher(spark):
+    # Made-up keys: a chain in which each row shares a key with the next, and one voucher
+    # that many ids have.
+    chain = [(n, f"V{(n + 1) // 2}", f"I{n // 2}", "") for n in range(3000)]
+    shared = [(3000 + n, "SHARED", f"S{n}", "") for n in range(20_000)]
+    batch = spark.createDataFrame(chain + shared, SCHEMA)
+    target = spark.createDataFrame([], "v STRING, i STRING")
+    got = sorted(r["seq"] for r in kept_rows(batch, target, ["v", "i"], ["seq"]).collect())
+    rows = [dict(zip(("seq", "v", "i"), r)) for r in chain + shared]
+    assert got == walk(rows, [], ["v", "i"])
+
+
+def test_timestamps_are_loaded_as_they_are(spark, tmp_path):
+    at = dt.datetime(2024, 1, 2, 3, 4, 5, 600)
+    rows = spark.createDataFrame([("V1", at)], "Voucher STRING, TransDate TIMESTAMP_NTZ")
+    table = WarehouseTable(spark, f"{tmp_path}/t", "TransDate TIMESTAMP_NTZ, Voucher STRING, Note STRING", ["Voucher"])
+    table.insert_ignore(rows, ["Voucher"])
+    assert [tuple(r) for r in table.read().collect()] == [(at, "V1", None)]
+
+
+def test_table_stays_readable_when_a_commit_stops(spark, tmp_path, monkeypatch):
+    table = WarehouseTable(spark, f"{tmp_path}/t", "v STRING", ["v"])
+    table.insert_ignore(spark.createDataFrame([("a",)], "v STRING"), ["v"])
+    with monkeypatch.context() as m:
+        m.setattr(snapshots, "write_text", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            table.insert_ignore(spark.createDataFrame([("b",)], "v STRING"), ["v"])
+    (tmp_path / "t/_versions/.draft-left-behind").write_text("")
+    assert [r["v"] for r in table.read().collect()] == ["a"]
+    table.insert_ignore(spark.createDataFrame([("b",), ("a",)], "v STRING"), ["v"])
+    assert sorted(r["v"] for r in table.read().collect()) == ["a", "b"]

@@ -25,8 +25,8 @@ def test_feed_range_resume(spark, sf001, tmp_path):
 def test_archive_resume(spark, sf0001, tmp_path):
     run = str(tmp_path / "arch")
     with pytest.raises(RunStopped):
-        archives.archive_resume(spark, sf0001, run_dir=run, units_per_wave=40, stop_after_waves=1)
-    done = archives.archive_resume(spark, sf0001, run_dir=run, units_per_wave=40)
+        archives.archive_resume(spark, sf0001, run_dir=run, days_per_wave=40, stop_after_waves=1)
+    done = archives.archive_resume(spark, sf0001, run_dir=run, days_per_wave=40)
     assert _same(done, archives.archive_ingest(spark, sf0001))
 
 

@@ -9,7 +9,6 @@ from tidewater.functions.dates import (
 )
 from tidewater.functions.text import (
     NA_TOKENS,
-    clean_text,
     map_na_to_null,
     na_to_null,
     plain_number,
@@ -19,7 +18,6 @@ from tidewater.functions.text import (
 
 __all__ = [
     "NA_TOKENS",
-    "clean_text",
     "date_series",
     "export_key_day",
     "file_name_date",

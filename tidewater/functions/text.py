@@ -44,17 +44,6 @@ def split_fields(line: Column) -> Column:
     return F.split(line, r"\|", -1)
 
 
-def clean_text(body: Column) -> Column:
-    """Decode file bytes as text and strip white space from both ends of the whole file.
-
-    Returns null when the bytes are not valid UTF-8; the caller turns that into a reject.
-    """
-    text = body.cast("string")
-    return F.when(
-        F.is_valid_utf8(text), F.regexp_replace(text, r"^\s+|\s+$", "")
-    )
-
-
 def na_to_null(value: Column) -> Column:
     """Null for an empty value or an exact missing-value token; other text is kept."""
     return F.when(~value.isin(*NA_TOKENS), value)

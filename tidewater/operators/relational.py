@@ -1,8 +1,7 @@
 """Relational building blocks shared by the ingestion jobs.
 
 All are plain DataFrame plans: unions by name, whole-row distinct, keep-first
-de-duplication in an explicit arrival order, per-group caps and insert-ignore
-semantics against a keyed target.
+de-duplication in an explicit arrival order and joins with lookup tables.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
@@ -41,14 +40,6 @@ def union_drifting(frames: Sequence[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def union_strict(frames: Sequence[DataFrame]) -> DataFrame:
-    """Union-all by column name; inputs with different column sets are an error."""
-    frames = list(frames)
-    if not frames:
-        raise ValueError("nothing to union")
-    return functools.reduce(DataFrame.unionByName, frames)
-
-
 def distinct_rows(df: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
     """Whole-row distinct, nulls equal, after dropping helper columns such as ordinals.
 
@@ -79,35 +70,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return kept.select(*[F.col(f"`{k}`") for k in keys], "_first._row.*").select(*[F.col(f"`{c}`") for c in df.columns])
 
 
-def first_n_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows of every group in ``order``."""
-    w = Window.partitionBy(*groups).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
-
-
-def select_fields(df: DataFrame, fields: Sequence[str] | None, tail: Sequence[str], types: dict[str, DataType] | None = None) -> DataFrame:
-    """Keep ``fields`` in list order, then the ``tail`` columns; a listed field the frame
-    lacks is a typed null column. ``fields=None`` keeps every column."""
-    if fields is None:
-        return df
-    types = types or {}
-    cols = []
-    for f in fields:
-        if f in df.columns:
-            cols.append(F.col(f"`{f}`"))
-        else:
-            cols.append(F.lit(None).cast(types.get(f, StringType())).alias(f))
-    return df.select(*cols, *[F.col(t) for t in tail])
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Equality on every key where nulls are equal."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join ``big`` with a lookup table. The planner broadcasts the lookup only when its
     size estimate is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive

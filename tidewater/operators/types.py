@@ -35,9 +35,3 @@ def infer_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
             continue
         out[c] = next((t for t in CANDIDATES if row[f"{c}\0{t}"] == 0), "string")
     return out
-
-
-def cast_inferred(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``df`` with each listed text column cast to its inferred type."""
-    types = infer_types(df, columns)
-    return df.withColumns({c: F.col(f"`{c}`").try_cast(t) for c, t in types.items()})

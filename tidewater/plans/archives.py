@@ -10,12 +10,15 @@ read is never overwritten.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import date_series, na_to_null
+from tidewater.functions import date_series, map_na_to_null, plain_number
 from tidewater.operators.relational import distinct_rows, union_drifting
+from tidewater.plans.resumable import RunStopped, WaveRun
 from tidewater.session import new_run_dir, work_root
 from tidewater.sources import snapshots
 from tidewater.sources.exports import (
@@ -24,9 +27,11 @@ from tidewater.sources.exports import (
     VOUCHERS,
     archive_members,
     archive_records,
-    bucket_countries,
+    archive_table,
     list_exports,
     read_history,
+    table_records,
+    table_rejects,
 )
 from tidewater.sources.tables import read_table
 
@@ -34,13 +39,22 @@ from tidewater.sources.tables import read_table
 START = dt.date(2024, 1, 1)
 END = dt.date(2024, 2, 29)
 
-# Most distinct header names accepted from the exports of one dataset.
-_MAX_COLUMNS = 10_000
+# The stored history of members-data rows, a table of the data folder.
+MEMBER_HISTORY = "member_history.parquet"
+HISTORY_SCHEMA = (
+    "member_id STRING, display_name STRING, tier STRING, points STRING, joined_on STRING, last_visit STRING, "
+    "home_store STRING, email STRING, phone STRING, opt_in STRING, note STRING, Country INT, city STRING"
+)
 
 
 def _listing(spark: SparkSession, data_dir: str, datasets, start, end, with_body=False) -> DataFrame:
-    buckets = bucket_countries(read_table(spark, data_dir, "bucket_map"))
-    return list_exports(read_table(spark, data_dir, "member_exports"), buckets, datasets, start, end, with_body)
+    exports, buckets = read_table(spark, data_dir, "member_exports"), read_table(spark, data_dir, "bucket_map")
+    return list_exports(exports, buckets, datasets, start, end, with_body)
+
+
+def _history(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame | None:
+    """The history at ``path``; a plain name is a table of the data folder."""
+    return read_history(spark, path if not path or "/" in path else f"{data_dir.rstrip('/')}/{path}")
 
 
 def export_listing(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
@@ -54,7 +68,7 @@ def export_listing(spark: SparkSession, data_dir: str, start: dt.date = START, e
 def zip_member_listing(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """Every member of every listed archive that opens, with its uncompressed size and
     whether the merge reads it (name ends in '.csv', case-sensitive)."""
-    members = archive_members(_listing(spark, data_dir, DATASETS, start, end, with_body=True))
+    members = archive_members(_listing(spark, data_dir, DATASETS, start, end, with_body=True), "names")
     return members.where(F.col("member").isNotNull()).select("bucket", "object_key", "member", "bytes", "is_csv")
 
 
@@ -66,26 +80,27 @@ def zip_csv_scan(spark: SparkSession, data_dir: str, start: dt.date = START, end
 
 def na_to_null_scan(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """The raw CSV records with every missing-value token turned into null."""
-    from tidewater.functions import map_na_to_null
-
     return zip_csv_scan(spark, data_dir, start, end).withColumn("fields", map_na_to_null(F.col("fields")))
 
 
 def archive_rejects(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """Quarantine list: objects that do not open as ZIP archives (member null) and CSV
-    members that cannot be read (no header, or not UTF-8)."""
+    members that cannot be read: no header, not UTF-8, broken CSV or damaged. Members are
+    read to their end, since a fault may come late."""
     members = archive_members(_listing(spark, data_dir, DATASETS, start, end, with_body=True))
     return members.where(
         (F.col("status") == "not_zip") | (F.col("is_csv") & (F.col("status") != "ok"))
     ).select("bucket", "object_key", "member", F.col("status").alias("reason"))
 
 
-def _header_order(members: DataFrame) -> list[str]:
-    """Distinct header names in order of first appearance, with ``Country`` placed right
-    after the names of the first member read (where the stamp is added to each frame).
+def header_order(listed: DataFrame) -> list[str]:
+    """Distinct header names of the CSV members in order of first appearance, with
+    ``Country`` placed right after the names of the first member read (where the stamp is
+    added to each frame).
 
     Aggregated on the executors to one row per name; only names reach the driver.
     """
+    members = archive_members(listed, "headers")
     first = F.struct("export_day", "bucket", "object_key", "member", "pos")
     names = (
         members.where(F.col("header").isNotNull())
@@ -93,10 +108,7 @@ def _header_order(members: DataFrame) -> list[str]:
         .groupBy("name")
         .agg(F.min(first).alias("first"))
     )
-    rows = names.limit(_MAX_COLUMNS + 1).collect()
-    if len(rows) > _MAX_COLUMNS:
-        raise ValueError("more distinct header names than a table can hold")
-    rows.sort(key=lambda r: tuple(r["first"]))
+    rows = sorted(names.collect(), key=lambda r: tuple(r["first"]))
     if not rows:
         return ["Country"]
     lead = tuple(rows[0]["first"])[:4]
@@ -105,52 +117,36 @@ def _header_order(members: DataFrame) -> list[str]:
     return [n for n in head if n != "Country"] + ["Country"] + [n for n in rest if n != "Country"]
 
 
-def exports_as_rows(
-    spark: SparkSession,
-    data_dir: str,
-    dataset: str,
-    start: dt.date = START,
-    end: dt.date = END,
-    columns: list[str] | None = None,
-    listed: DataFrame | None = None,
+def merged_members(
+    spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END, history: str | None = MEMBER_HISTORY
 ) -> DataFrame:
-    """The CSV records of one dataset's exports as a table: one text column per header
-    name (missing-value tokens null) and ``Country`` from the bucket.
-
-    ``columns`` names the output columns and skips the header-discovery pass; otherwise
-    the names come from the members' headers in order of first appearance.
+    """History and new members-data rows aligned by name, each distinct row once. Nothing
+    is written, which is what summaries of the merge need."""
+    listed = _listing(spark, data_dir, [MEMBERS], start, end, with_body=True)
+    columns = header_order(listed)
+    new = table_records(archive_table(listed, columns), columns)
+    return distinct_rows(union_drifting([_history(spark, data_dir, history), new]))
+
+
+def _write_merge(
+    spark: SparkSession, data_dir: str, dataset: str, history: DataFrame | None, start: dt.date, end: dt.date, root: str
+) -> str:
+    """Merge one dataset's exports into ``history`` and write a new snapshot below ``root``;
+    returns its path.
+
+    Each archive is unpacked once for its records: they are written as parsed, and the
+    snapshot and the list of rejects come from there. The rejects lie in
+    ``{root}/rejects/`` under the snapshot's name.
     """
-    if listed is None:
-        listed = _listing(spark, data_dir, [dataset], start, end, with_body=True)
-    if columns is None:
-        columns = _header_order(archive_members(listed, count_records=False))
-    recs = archive_records(listed)
-    cols = [
-        F.col("country").alias("Country")
-        if c == "Country"
-        else na_to_null(F.try_element_at("fields", F.lit(c))).alias(c)
-        for c in columns
-    ]
-    return recs.select(*cols)
-
-
-def merge_exports(
-    spark: SparkSession,
-    data_dir: str,
-    dataset: str,
-    history_path: str | None,
-    start: dt.date = START,
-    end: dt.date = END,
-    columns: list[str] | None = None,
-) -> DataFrame:
-    """History and new export rows aligned by name, each distinct row once (not written)."""
-    history = read_history(spark, history_path)
-    new = exports_as_rows(spark, data_dir, dataset, start, end, columns)
-    return distinct_rows(union_drifting([history, new]))
-
-
-def _snapshot_root(spark: SparkSession, dataset: str) -> str:
-    return f"{work_root(spark)}/archives/{dataset}"
+    listed = _listing(spark, data_dir, [dataset], start, end, with_body=True)
+    columns = header_order(listed)
+    parsed_path = f"{new_run_dir(spark, 'parsed_exports')}"
+    archive_table(listed, columns).write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    merged = distinct_rows(union_drifting([history, table_records(parsed, columns)]))
+    path = snapshots.write_snapshot(merged, root)
+    table_rejects(parsed).write.parquet(f"{root}/rejects/{path.rpartition('/')[2]}")
+    return path
 
 
 def archive_ingest(
@@ -158,48 +154,45 @@ def archive_ingest(
     data_dir: str,
     start: dt.date = START,
     end: dt.date = END,
-    history_path: str | None = None,
+    history: str | None = MEMBER_HISTORY,
+    root: str | None = None,
 ) -> DataFrame:
     """Merge every members-data export of the range into the member history.
 
-    ``history_path`` defaults to the folder's ``member_history`` table. The merged
-    table is written as a new Parquet snapshot below the session's checkpoint folder and
-    returned from there, so the history being read is never touched.
+    ``history`` is a path or a table of the data folder; with None, or where it does not
+    exist, the merge runs on new rows alone. The merged table is written as a new Parquet
+    snapshot below ``root`` (by default, below the session's checkpoint folder) and
+    returned from there, so the history being read is never touched. Objects, members and
+    records that cannot be read are listed in ``{root}/rejects``.
     """
-    if history_path is None:
-        history_path = f"{data_dir.rstrip('/')}/member_history.parquet"
-    merged = merge_exports(spark, data_dir, MEMBERS, history_path, start, end)
-    path = snapshots.write_snapshot(merged, _snapshot_root(spark, MEMBERS) + "/runs")
-    return spark.read.parquet(path)
+    root = root or f"{work_root(spark)}/archives/{MEMBERS}"
+    return spark.read.parquet(_write_merge(spark, data_dir, MEMBERS, _history(spark, data_dir, history), start, end, root))
 
 
-def voucher_ingest(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
-    """Merge every member-vouchers export of the range into one distinct table (no history)."""
-    merged = merge_exports(spark, data_dir, VOUCHERS, None, start, end)
-    path = snapshots.write_snapshot(merged, _snapshot_root(spark, VOUCHERS) + "/runs")
-    return spark.read.parquet(path)
+def voucher_ingest(
+    spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END, root: str | None = None
+) -> DataFrame:
+    """Merge every member-vouchers export of the range into one distinct table (no history),
+    written and with its rejects as in :func:`archive_ingest`."""
+    root = root or f"{work_root(spark)}/archives/{VOUCHERS}"
+    return spark.read.parquet(_write_merge(spark, data_dir, VOUCHERS, None, start, end, root))
 
 
-def history_scan(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
-    """The members-data history snapshot as stored; no rows when it is missing."""
-    if history_path is None:
-        history_path = f"{data_dir.rstrip('/')}/member_history.parquet"
-    history = read_history(spark, history_path)
-    if history is not None:
-        return history
-    schema = read_table(spark, data_dir, "member_history").schema
-    return spark.createDataFrame([], schema)
+def history_scan(spark: SparkSession, data_dir: str, history: str | None = MEMBER_HISTORY) -> DataFrame:
+    """The members-data history as stored; no rows where it is missing or None is given."""
+    found = _history(spark, data_dir, history)
+    return spark.createDataFrame([], HISTORY_SCHEMA) if found is None else found
 
 
 def members_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged member rows per country and tier (tiers compared exactly, null its own group)."""
-    merged = archive_ingest(spark, data_dir)
+    merged = merged_members(spark, data_dir)
     return merged.groupBy("Country", "tier").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def merged_member_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of each member per country in the merged history."""
-    merged = archive_ingest(spark, data_dir)
+    merged = merged_members(spark, data_dir)
     return merged.groupBy("Country", "member_id").agg(F.count(F.lit(1)).alias("versions"))
 
 
@@ -220,7 +213,7 @@ def member_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     One aggregation per member, combined map-side before the shuffle, so a member with a
     very large share of the history (a shared card) reaches the reducer as a few rows.
     """
-    merged = archive_ingest(spark, data_dir)
+    merged = merged_members(spark, data_dir)
     tier = F.lower(F.trim("tier"))
     visit = F.try_to_timestamp(F.col("last_visit"))
     versions = merged.where(F.col("member_id").isNotNull() & tier.isNotNull() & (tier != "")).select(
@@ -260,10 +253,15 @@ def distinct_member_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null member ids per country.
 
     A relative standard deviation of 0.5% keeps estimates well inside 2% of the exact
-    count, with a fixed sketch size per country whatever the data volume.
+    count, with a fixed sketch size per country whatever the data volume. Repeated rows
+    don't change it, so the rows are not de-duplicated first.
     """
-    merged = archive_ingest(spark, data_dir)
-    return merged.groupBy("Country").agg(
+    columns = ["Country", "member_id"]
+    listed = _listing(spark, data_dir, [MEMBERS], START, END, with_body=True)
+    new = table_records(archive_table(listed, columns), columns)
+    history = _history(spark, data_dir, MEMBER_HISTORY)
+    rows = union_drifting([history.select(*columns) if history is not None else None, new])
+    return rows.groupBy("Country").agg(
         F.approx_count_distinct("member_id", rsd=0.005).cast("double").alias("est_members")
     )
 
@@ -271,7 +269,7 @@ def distinct_member_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_schema_drift(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """When each export header name appears, per dataset: first and last day, members and
     distinct positions."""
-    members = archive_members(_listing(spark, data_dir, DATASETS, start, end, with_body=True))
+    members = archive_members(_listing(spark, data_dir, DATASETS, start, end, with_body=True), "headers")
     names = members.where(F.col("is_csv") & F.col("header").isNotNull()).select(
         "dataset", "export_day", "bucket", "object_key", "member",
         F.posexplode("header").alias("pos", "column_name"),
@@ -284,10 +282,10 @@ def member_schema_drift(spark: SparkSession, data_dir: str, start: dt.date = STA
     )
 
 
-def _grid(spark: SparkSession, buckets: list[str], datasets, start: dt.date, end: dt.date) -> DataFrame:
-    """Bucket x dataset x day units of a run, exploded from literal arrays (no join)."""
-    return spark.range(1).select(
-        F.explode(F.array(*[F.lit(b) for b in buckets])).alias("bucket"),
+def _grid(bucket_map: DataFrame, datasets, start: dt.date, end: dt.date) -> DataFrame:
+    """Bucket x dataset x day units of a run: each bucket generates its own (no join)."""
+    return bucket_map.select(
+        "bucket",
         F.explode(F.array(*[F.lit(d) for d in datasets])).alias("dataset"),
         F.explode(date_series(start, end)).alias("export_day"),
     )
@@ -296,7 +294,7 @@ def _grid(spark: SparkSession, buckets: list[str], datasets, start: dt.date, end
 def ingest_counts(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """Audit of an export run per bucket, dataset and day: objects listed, CSV members of
     the objects that open, and their data records; days without objects give zeros."""
-    buckets = bucket_countries(read_table(spark, data_dir, "bucket_map"))
+    buckets = read_table(spark, data_dir, "bucket_map")
     listed = list_exports(read_table(spark, data_dir, "member_exports"), buckets, DATASETS, start, end, True)
     per_object = (
         archive_members(listed)
@@ -311,7 +309,7 @@ def ingest_counts(spark: SparkSession, data_dir: str, start: dt.date = START, en
         F.sum("n_members").alias("n_members"),
         F.sum("n_records").alias("n_records"),
     )
-    grid = _grid(spark, sorted(buckets), DATASETS, start, end)
+    grid = _grid(buckets, DATASETS, start, end)
     return grid.join(per_day, ["bucket", "dataset", "export_day"], "left").select(
         "bucket", "dataset", "export_day",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_objects", "n_members", "n_records")],
@@ -321,10 +319,10 @@ def ingest_counts(spark: SparkSession, data_dir: str, start: dt.date = START, en
 def export_coverage(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """Per bucket and dataset: days of the range with no export, one, or several, and the
     first missing day."""
-    buckets = bucket_countries(read_table(spark, data_dir, "bucket_map"))
+    buckets = read_table(spark, data_dir, "bucket_map")
     listed = list_exports(read_table(spark, data_dir, "member_exports"), buckets, DATASETS, start, end)
     per_day = listed.groupBy("bucket", "dataset", "export_day").agg(F.count(F.lit(1)).alias("n"))
-    days = _grid(spark, sorted(buckets), DATASETS, start, end).join(
+    days = _grid(buckets, DATASETS, start, end).join(
         per_day, ["bucket", "dataset", "export_day"], "left"
     )
     n = F.coalesce(F.col("n"), F.lit(0))
@@ -352,8 +350,8 @@ def late_exports(
 def work_grid(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """The units of work of a run: bucket x dataset x day for exports and day x country
     (with its configured position) for the feed."""
-    buckets = bucket_countries(read_table(spark, data_dir, "bucket_map"))
-    exports = _grid(spark, sorted(buckets), DATASETS, start, end).select(
+    buckets = read_table(spark, data_dir, "bucket_map")
+    exports = _grid(buckets, DATASETS, start, end).select(
         F.lit("exports").alias("source"),
         F.col("bucket").alias("unit_key"),
         "dataset",
@@ -384,14 +382,14 @@ def archive_snapshot_publish(
 
     The history read is the published snapshot of ``table_root`` when there is one, else
     the folder's ``member_history`` table. Without ``table_root`` the run publishes to a
-    fresh table below the work root, so it starts from the folder's history. The new snapshot is written in full first and
-    only then published; a failure before the switch leaves the old history current.
+    fresh table below the work root, so it starts from the folder's history. The new
+    snapshot is written in full first and only then published; a failure before the switch
+    leaves the old history current.
     """
     table_root = table_root or new_run_dir(spark, "archive_snapshot_publish")
     cur = snapshots.current_version(spark, table_root)
-    history_path = cur[1] if cur else f"{data_dir.rstrip('/')}/member_history.parquet"
-    merged = merge_exports(spark, data_dir, MEMBERS, history_path, start, end)
-    path = snapshots.write_snapshot(merged, table_root)
+    history = _history(spark, data_dir, cur[1] if cur else MEMBER_HISTORY)
+    path = _write_merge(spark, data_dir, MEMBERS, history, start, end, table_root)
     snapshots.publish(spark, table_root, path)
     return spark.read.parquet(path)
 
@@ -402,52 +400,41 @@ def archive_resume(
     run_dir: str | None = None,
     start: dt.date = START,
     end: dt.date = END,
-    history_path: str | None = None,
-    units_per_wave: int = 30,
+    history: str | None = MEMBER_HISTORY,
+    days_per_wave: int = 15,
     stop_after_waves: int | None = None,
 ) -> DataFrame:
-    """The members-data merge as a restartable run over (bucket, day) units.
+    """The members-data merge as a restartable run, some days of exports at a time.
 
-    Units are processed in waves; each wave's parsed rows are written to their own folder
-    and the wave's units are recorded as done only after that write commits. A restart
-    with the same ``run_dir`` skips the recorded units, so a stop at any point loses no
-    row and repeats none. The snapshot is published once every unit is merged; running
-    again after completion returns the published snapshot unchanged.
+    Each wave's parsed rows are written to their own folder and its days are recorded as
+    done only after that write commits. A restart with the same ``run_dir`` skips the
+    recorded days, so a stop at any point loses no row and repeats none. A wave reads only
+    objects whose keys name its days. The snapshot is published once every day is merged;
+    running again after completion returns the published snapshot unchanged.
 
     ``stop_after_waves`` stops the run (raising ``RunStopped``) after that many waves,
     which is how a scheduler's pre-emption is rehearsed.
     """
-    from tidewater.plans.resumable import RunStopped, WaveRun
-
-    if history_path is None:
-        history_path = f"{data_dir.rstrip('/')}/member_history.parquet"
-    run_dir = run_dir or new_run_dir(spark, "archive_resume")
-    run = WaveRun(spark, run_dir)
+    run = WaveRun(spark, run_dir or new_run_dir(spark, "archive_resume"))
     done = run.published()
     if done is not None:
         return spark.read.parquet(done)
 
-    buckets = bucket_countries(read_table(spark, data_dir, "bucket_map"))
-    units = [(b, d) for b in sorted(buckets) for d in _days(start, end)]
-    todo = [u for u in units if u not in run.done_units()]
+    buckets = read_table(spark, data_dir, "bucket_map")
     exports = read_table(spark, data_dir, "member_exports")
-    columns = run.columns() or _header_order(
-        archive_members(list_exports(exports, buckets, [MEMBERS], start, end, True), count_records=False)
-    )
-    run.save_columns(columns)
-    waves = 0
-    for i in range(0, len(todo), units_per_wave):
-        if stop_after_waves is not None and waves >= stop_after_waves:
-            raise RunStopped(f"stopped after {waves} waves")
-        wave = todo[i : i + units_per_wave]
-        listed = list_exports(exports, buckets, [MEMBERS], start, end, True).where(
-            F.struct("bucket", "export_day").isin([F.struct(F.lit(b), F.lit(d)) for b, d in wave])
-        )
-        rows = exports_as_rows(spark, data_dir, MEMBERS, start, end, columns, listed=listed)
-        run.commit_wave(distinct_rows(rows), wave)
-        waves += 1
-    history = read_history(spark, history_path)
-    merged = distinct_rows(union_drifting([history, run.staged(columns)]))
+    columns = run.columns()
+    if columns is None:
+        columns = header_order(list_exports(exports, buckets, [MEMBERS], start, end, True))
+        run.save_columns(columns)
+    finished = run.done_units()
+    todo = [d for d in _days(start, end) if (d,) not in finished]
+    for n, wave in enumerate(itertools.batched(todo, days_per_wave)):
+        if n == stop_after_waves:
+            raise RunStopped(f"stopped after {n} waves")
+        named = functools.reduce(Column.__or__, [F.col("object_key").startswith(f"{MEMBERS}-export-{d:%d-%m-%Y}") for d in wave])
+        listed = list_exports(exports.where(named), buckets, [MEMBERS], start, end, True)
+        run.commit_wave(distinct_rows(table_records(archive_table(listed, columns), columns)), [(d,) for d in wave])
+    merged = distinct_rows(union_drifting([_history(spark, data_dir, history), run.staged(columns)]))
     return spark.read.parquet(run.publish(merged))
 
 
@@ -458,15 +445,15 @@ def _days(start: dt.date, end: dt.date) -> list[dt.date]:
 def voucher_redemption_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vouchers issued and redeemed per country and campaign from the merged vouchers.
 
-    A voucher (country, code) appears once per changed export row; it counts once, as
-    redeemed when any of its versions has status 'redeemed' (case and outer spaces
-    ignored), with its largest plain-number value. Grouping first by voucher keeps every
-    group to one voucher's versions.
+    A voucher (country, code) appears once per changed export row, sometimes under several
+    campaigns. It counts once, for the campaign of its earliest ``issued_at`` (ties and
+    unreadable times: the first campaign name), as redeemed when any of its versions has
+    status 'redeemed' (case and outer spaces ignored), with its largest plain-number value.
     """
-    from tidewater.functions import plain_number
-
     rows = voucher_ingest(spark, data_dir)
-    per_voucher = rows.groupBy("Country", "campaign", "voucher_code").agg(
+    issued = F.try_to_timestamp("issued_at")
+    per_voucher = rows.groupBy("Country", "voucher_code").agg(
+        F.min(F.struct(issued.isNull().alias("undated"), issued.alias("issued"), F.col("campaign").isNull().alias("unnamed"), "campaign"))["campaign"].alias("campaign"),
         F.bool_or(F.lower(F.trim("status")) == "redeemed").alias("redeemed"),
         F.max(plain_number(F.col("value"))).alias("value"),
     )
@@ -476,3 +463,19 @@ def voucher_redemption_by_campaign(spark: SparkSession, data_dir: str) -> DataFr
         F.sum("value").alias("issued_value"),
         F.sum(F.when(F.col("redeemed"), F.col("value"))).alias("redeemed_value"),
     )
+
+
+def members_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current record of every member: of the merged versions of a country and member
+    id, the one with the greatest ``last_visit``, taken whole.
+
+    Equal visits go to the version that is greatest in its other columns, in table order.
+    All compare as text, null lowest. Rows without a member id are left out. The greatest
+    row is found with a grouped ``max``, so a card that many members share reaches the
+    reducers as one row per task.
+    """
+    merged = merged_members(spark, data_dir)
+    keys = ["Country", "member_id"]
+    rest = ["last_visit"] + [c for c in merged.columns if c not in [*keys, "last_visit"]]
+    best = merged.where(F.col("member_id").isNotNull()).groupBy(*keys).agg(F.max(F.struct(*rest)).alias("latest"))
+    return best.select(*[F.col(c) if c in keys else F.col("latest")[c].alias(c) for c in merged.columns])

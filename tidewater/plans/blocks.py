@@ -6,21 +6,24 @@ takes, per tag, the first line over all selected files in ``(file_name, line_no)
 as the header that names the columns, and every later line of the tag as a row whose
 field ``i`` belongs to column ``i``.
 
-Plan shape: one narrow, code-generated scan turns file bodies into tagged lines; one
-small aggregate finds each tag's first line and width (at most one row per known tag);
-that table is broadcast back onto the lines, so the split itself is a single narrow
-projection with no shuffle of line data and no Python.
+Plan shape: one narrow, code-generated scan turns file bodies into tagged lines. Each
+task counts them down to one row of numbers per file and tag, from which each tag's first
+line and width follow; the few first lines are then read from their files. That table, of
+one row per known tag, is broadcast back onto the lines, so the split itself is a single
+narrow projection with no sort or shuffle of line data and no Python.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import file_name_date, file_name_tail, plain_number, split_fields
+from tidewater.operators.types import infer_types
 from tidewater.plans.resumable import RunStopped, WaveRun
 from tidewater.session import new_run_dir
 from tidewater.sources import drops, snapshots
@@ -69,21 +72,30 @@ def _first_line_order() -> Column:
     return F.struct("file_name", "line_no")
 
 
-def tag_profile(lines: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
+def tag_profile(lines: DataFrame, tags: Sequence[str] = TAGS, order: Sequence[str] = ("file_name",)) -> DataFrame:
     """One row per known tag with lines: its line count, widest record and first record.
 
-    A partial aggregate per task, then at most ``len(tags)`` groups: bounded output
-    whatever the input size.
+    Files come in ``order``, columns of ``lines`` that end with the file's name. The
+    places of the first lines, one per tag, pass through the driver, so that only the
+    files that hold them are read for their text.
     """
-    return (
-        lines.where(F.col("datablock").isin(*tags))
-        .groupBy(F.col("datablock").alias("tag"))
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.max(F.size("fields")).cast("int").alias("width"),
-            F.min_by("fields", _first_line_order()).alias("first_record"),
-            F.min(_first_line_order()).alias("first_at"),
-        )
+    known = lines.where(F.col("datablock").isin(*tags))
+    per_file = known.groupBy(F.col("datablock").alias("tag"), *order).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.size("fields")).alias("width"), F.min("line_no").alias("line_no")
+    )
+    places = per_file.groupBy("tag").agg(
+        F.sum("n").alias("n_lines"),
+        F.max("width").cast("int").alias("width"),
+        F.min(F.struct(*order, "line_no")).alias("at"),
+    ).collect()
+    profile = "tag STRING, n_lines BIGINT, width INT, file_name STRING, line_no INT"
+    found = lines.sparkSession.createDataFrame(
+        [(p["tag"], p["n_lines"], p["width"], p["at"]["file_name"], p["at"]["line_no"]) for p in places], profile
+    )
+    firsts = known.where(F.col("file_name").isin([p["at"]["file_name"] for p in places]))
+    firsts = firsts.select("file_name", "line_no", F.col("datablock").alias("tag"), F.col("fields").alias("first_record"))
+    return firsts.join(F.broadcast(found), ["tag", "file_name", "line_no"]).select(
+        "tag", "n_lines", "width", "first_record", F.struct("file_name", "line_no").alias("first_at")
     )
 
 
@@ -165,37 +177,29 @@ def split_rows(lines: DataFrame, tags: Sequence[str] = TAGS, headers: DataFrame
     )
 
 
-def block_tables(spark: SparkSession, lines: DataFrame, tags: Sequence[str] = TAGS) -> dict[str, DataFrame]:
-    """One table per tag that has lines, with the header's column names as real columns.
+def write_block_tables(rows: DataFrame, headers: DataFrame, root: str) -> dict[str, str]:
+    """Write one table per tag that has lines, with the header's column names as columns,
+    below ``root``; returns the path of each tag's table.
 
-    The names of each tag come from one small aggregate (one row per tag) brought to the
-    driver; the rows themselves never leave the executors. A tag without lines has no
-    entry; :func:`block_table` gives an empty frame for it.
+    ``rows`` are those of :func:`split_rows`. A name that differs from an earlier one only
+    in case is written as ``_c{i}``, since table columns ignore case.
     """
-    header_rows = header_table(lines, tags).select("tag", "names").collect()
-    rows = split_rows(lines, tags)
-    out = {}
-    for r in header_rows:
-        names = list(r["names"])
-        out[r["tag"]] = rows.where(F.col("tag") == r["tag"]).select(
-            *[F.col("fields")[n].alias(n) for n in names]
-        )
-    return out
-
-
-def block_table(tables: dict[str, DataFrame], spark: SparkSession, tag: str) -> DataFrame:
-    """The table of ``tag``, or an empty frame with no columns when the tag had no lines."""
-    if tag in tables:
-        return tables[tag]
-    return spark.createDataFrame([], "struct<>")
+    paths = {}
+    for h in headers.select("tag", "names").collect():
+        lower = [n.lower() for n in h["names"]]
+        names = [f"_c{i}" if n.lower() in lower[:i] else n for i, n in enumerate(h["names"])]
+        cells = [F.col("fields")[field].alias(n) for field, n in zip(h["names"], names)]
+        paths[h["tag"]] = f"{root}/{h['tag']}"
+        rows.where(F.col("tag") == h["tag"]).select(*cells).write.parquet(paths[h["tag"]])
+    return paths
 
 
 # ---------------------------------------------------------------------------------------
-# Registered jobs (standard run: folder 'db', prefix 'pos', January and February 2024)
+# Jobs of a standard run: folder 'db', prefix 'pos', January and February 2024
 # ---------------------------------------------------------------------------------------
 
 
-def _pos_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def pos_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned_lines(selected_files(spark, data_dir))
 
 
@@ -236,11 +240,6 @@ def route_by_tag(spark: SparkSession, data_dir: str, tags: Sequence[str] = TAGS)
     )
 
 
-def route_one_tag(spark: SparkSession, data_dir: str, tag: str) -> DataFrame:
-    """The lines of one tag; an unknown or absent tag gives an empty result."""
-    return route_by_tag(spark, data_dir).where(F.col("tag") == tag)
-
-
 def unknown_tag_lines(spark: SparkSession, data_dir: str, tags: Sequence[str] = TAGS) -> DataFrame:
     """Per tag the split does not know: lines, files, first file and first line's text."""
     lines = drops.tagged_lines(selected_files(spark, data_dir))
@@ -258,18 +257,29 @@ def unknown_tag_lines(spark: SparkSession, data_dir: str, tags: Sequence[str] =
 
 def block_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known tag with lines: line count (headers included), widest record, first record."""
-    return tag_profile(_pos_lines(spark, data_dir)).select("tag", "n_lines", "width", "first_record")
+    return tag_profile(pos_lines(spark, data_dir)).select("tag", "n_lines", "width", "first_record")
+
 
+def block_split(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every row of every tag's table: the header-named fields of each data line.
 
-def block_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of every tag's table: the header-named fields of each data line."""
-    return split_rows(_pos_lines(spark, data_dir))
+    The rows are written below ``root``: in ``rows`` all of them, which are returned, in
+    ``tables/{tag}`` each tag's own table with real columns, and in ``rejects`` the files
+    that cannot be read."""
+    root = root or new_run_dir(spark, "block_split")
+    lines = pos_lines(spark, data_dir)
+    headers = header_table(lines).checkpoint()
+    split_rows(lines, headers=headers).write.parquet(f"{root}/rows")
+    pos_file_rejects(spark, data_dir).write.parquet(f"{root}/rejects")
+    rows = spark.read.parquet(f"{root}/rows")
+    write_block_tables(rows, headers, f"{root}/tables")
+    return rows
 
 
 def positional_blocks(spark: SparkSession, data_dir: str, tags: Sequence[str] = TAGS) -> DataFrame:
     """Known-tag lines as ``col_0..col_{n-1}`` arrays, ``n`` the width of the tag's first
     line; header lines stay, shorter lines are padded with null and longer ones cut."""
-    lines = _pos_lines(spark, data_dir).where(F.col("datablock").isin(*tags))
+    lines = pos_lines(spark, data_dir).where(F.col("datablock").isin(*tags))
     widths = F.broadcast(
         tag_profile(lines, tags).select("tag", F.size("first_record").alias("n"))
     )
@@ -280,7 +290,7 @@ def positional_blocks(spark: SparkSession, data_dir: str, tags: Sequence[str] =
 
 def line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per readable file: non-blank lines as data, header or unknown-tag lines."""
-    c = classified_lines(_pos_lines(spark, data_dir))
+    c = classified_lines(pos_lines(spark, data_dir))
     return c.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("role") == "data").alias("n_data"),
@@ -295,7 +305,7 @@ def block_header_drift(spark: SparkSession, data_dir: str, tags: Sequence[str] =
     A header line is a line of the tag whose second field equals the second field of the
     tag's first line.
     """
-    lines = _pos_lines(spark, data_dir).where(F.col("datablock").isin(*tags))
+    lines = pos_lines(spark, data_dir).where(F.col("datablock").isin(*tags))
     heads = F.broadcast(header_table(lines, tags).select("tag", "header"))
     j = lines.join(heads, lines["datablock"] == heads["tag"])
     is_header = F.get("fields", 1).eqNullSafe(F.get("header", 1))
@@ -320,7 +330,7 @@ def _store_of(file_name: Column) -> Column:
 def kitchen_records_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kitchen display records per store and station: rows, timed rows, mean and longest
     bump time."""
-    kds = block_split(spark, data_dir).where(F.col("tag") == "KDS")
+    kds = split_rows(pos_lines(spark, data_dir)).where(F.col("tag") == "KDS")
     secs = plain_number(F.col("fields")["bump_secs"])
     return (
         kds.select(
@@ -340,7 +350,7 @@ def kitchen_records_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_totals_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guest-check totals per store and business day from the SUM table."""
-    sums = block_split(spark, data_dir).where(F.col("tag") == "SUM")
+    sums = split_rows(pos_lines(spark, data_dir)).where(F.col("tag") == "SUM")
     f = F.col("fields")
     return (
         sums.select(
@@ -380,9 +390,9 @@ def block_split_resume(
     at the first start and stored in the run folder, so a restart names columns exactly as
     an uninterrupted run, even when the file holding a header finished before the stop.
     Files are split in waves by the business day in their names, ``days_per_wave`` days
-    at a time, so the unit list is bounded by the length of the range, not by the number
-    of files; a wave's rows are written in full before its days are recorded as finished.
-    A restart skips finished days; a rerun after completion returns the finished rows
+    at a time. A wave's rows and the names of its files are written in full before it
+    counts as finished. A restart skips finished files, but not one that landed late for a
+    day whose other files are finished; a rerun after completion returns the finished rows
     unchanged.
     """
     run_dir = run_dir or new_run_dir(spark, "block_split_resume")
@@ -393,21 +403,19 @@ def block_split_resume(
 
     headers_path = f"{run_dir.rstrip('/')}/headers"
     if not snapshots.exists(spark, f"{headers_path}/_SUCCESS"):
-        header_table(_pos_lines(spark, data_dir), TAGS).write.mode("overwrite").parquet(headers_path)
+        header_table(pos_lines(spark, data_dir), TAGS).write.mode("overwrite").parquet(headers_path)
     headers = spark.read.parquet(headers_path)
 
-    finished = {u[0] for u in run.done_units()}
-    days = [START + dt.timedelta(days=i) for i in range((END - START).days + 1)]
-    todo = [d for d in days if d not in finished]
-    waves = 0
-    for i in range(0, len(todo), days_per_wave):
-        if stop_after_waves is not None and waves >= stop_after_waves:
-            raise RunStopped(f"stopped after {waves} waves")
-        wave = todo[i : i + days_per_wave]
-        files = selected_files(spark, data_dir).where(F.col("file_date").isin(wave))
-        rows = split_rows(scanned_lines(files), TAGS, headers)
-        run.commit_wave(rows, [(d,) for d in wave])
-        waves += 1
+    finished = run.staged_paths("files")
+    files = selected_files(spark, data_dir)
+    if finished:
+        files = files.join(spark.read.parquet(*finished), "file_name", "left_anti")
+    todo = sorted(r["file_date"] for r in files.select("file_date").distinct().collect())
+    for n, wave in enumerate(itertools.batched(todo, days_per_wave)):
+        if n == stop_after_waves:
+            raise RunStopped(f"stopped after {n} waves")
+        some = files.where(F.col("file_date").isin(*wave))
+        run.commit_wave(split_rows(scanned_lines(some), TAGS, headers), [(d,) for d in wave], files=some.select("file_name"))
     staged = run.staged_paths()
     if staged:
         result = spark.read.parquet(*staged)
@@ -420,48 +428,64 @@ def block_split_resume(
 # Dated tender CSV files
 # ---------------------------------------------------------------------------------------
 
-# Most header names a tender file may have.
-_MAX_CSV_COLUMNS = 1_000
+# The types of the columns that tender files are known to have; others are inferred.
+TENDER_TYPES = {"store": "string", "business_date": "date", "tender": "string", "amount": "double", "checks": "int"}
 
 
-def _tender_headers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    files = selected_files(spark, data_dir, prefix=TENDER_PREFIX)
-    return files, drops.csv_headers(files)
+def _tender_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    headers = drops.csv_headers(selected_files(spark, data_dir, prefix=TENDER_PREFIX))
+    return headers.select("file_name", "header")
 
 
 def union_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct column set among the readable dated tender files, with how many files
     have it and the first of them; a strict union by name needs exactly one row."""
-    _, headers = _tender_headers(spark, data_dir)
-    sets = headers.select("file_name", F.array_sort("header").alias("columns"))
+    sets = _tender_headers(spark, data_dir).select("file_name", F.array_sort("header").alias("columns"))
     return sets.groupBy("columns").agg(
         F.count(F.lit(1)).alias("n_files"), F.min("file_name").alias("first_file")
     )
 
 
+def _tender_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The tender records as text, columns matched by header name, and the column names in
+    the order that most files write them (ties: the first file's order)."""
+    headers = _tender_headers(spark, data_dir)
+    orders = headers.groupBy("header").agg(F.count(F.lit(1)).alias("n"), F.min("file_name").alias("f")).checkpoint()
+    if orders.select(F.array_sort("header").alias("columns")).distinct().limit(2).count() > 1:
+        raise ValueError("tender files have different column sets; see union_strict_check")
+    first = orders.orderBy(F.desc("n"), "f").select("header").first()
+    names = list(first["header"]) if first else list(TENDER_TYPES)
+    if len(set(names)) != len(names):
+        raise ValueError("the tender header has repeated names")
+    files = selected_files(spark, data_dir, prefix=TENDER_PREFIX)
+    recs = drops.csv_fields(drops.csv_records(files), len(names))
+    return recs.select("file_name", "line_no", *[F.col("fields").getItem(n).alias(n) for n in names]), names
+
+
 def inferred_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated tender CSV files as one table: columns matched by header name, each given
-    its inferred type, and ``file_name`` for provenance. Columns follow the header order
-    most files use.
+    """The dated tender CSV files as one table with ``file_name`` for provenance.
 
-    Fails, before reading any record, when the files do not all share one column set.
+    Known columns have their fixed types, whatever the values look like; other columns get
+    the narrowest type that fits all their values. A value that does not fit its column's
+    type is null here and listed by :func:`tender_value_rejects`. Fails, before reading any
+    record, when the files do not all share one column set.
     """
-    from tidewater.operators.types import cast_inferred
-
-    files, headers = _tender_headers(spark, data_dir)
-    headers = headers.cache()
-    sets = headers.select(F.array_sort("header").alias("columns")).distinct().limit(2).collect()
-    if len(sets) > 1:
-        raise ValueError("tender files have different column sets; see union_strict_check")
-    # Columns come in the order most files write them (ties: the first file's order).
-    orders = headers.groupBy("header").agg(F.count(F.lit(1)).alias("n"), F.min("file_name").alias("f"))
-    first = orders.orderBy(F.desc("n"), "f").select("header").first()
-    names = list(first["header"]) if first else []
-    if len(names) > _MAX_CSV_COLUMNS or len(set(names)) != len(names):
-        raise ValueError("tender header has repeated or too many names")
-    recs = drops.csv_fields(drops.csv_records(files, headers), max(len(names), 1))
-    table = recs.select("file_name", *[F.col("fields").getItem(n).alias(n) for n in names])
-    return cast_inferred(table, names)
+    table, names = _tender_table(spark, data_dir)
+    types = TENDER_TYPES | infer_types(table, [n for n in names if n not in TENDER_TYPES])
+    return table.select("file_name", *[F.col(f"`{n}`").try_cast(types[n]).alias(n) for n in names])
+
+
+def tender_value_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of the dated tender files that do not fit their column's type: file, line,
+    column and the text as written."""
+    table, names = _tender_table(spark, data_dir)
+    bad = [
+        F.when(F.col(n).isNotNull() & F.col(n).try_cast(t).isNull(), F.struct(F.lit(n).alias("column_name"), F.col(n).alias("value")))
+        for n, t in TENDER_TYPES.items() if n in names
+    ]
+    return table.select("file_name", "line_no", F.explode(F.array_compact(F.array(*bad))).alias("bad")).select(
+        "file_name", "line_no", "bad.*"
+    )
 
 
 def tender_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,7 +511,7 @@ def tender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def menu_item_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity and amount sold per store and menu item from the CMI rows of the split
     drop files; qty and price count only when they are plain numbers."""
-    cmi = block_split(spark, data_dir).where(F.col("tag") == "CMI")
+    cmi = split_rows(pos_lines(spark, data_dir)).where(F.col("tag") == "CMI")
     qty = plain_number(F.col("fields")["qty"])
     price = plain_number(F.col("fields")["price"])
     return (
@@ -504,3 +528,38 @@ def menu_item_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("amount").alias("amount_total"),
         )
     )
+
+
+def guest_check_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per guest check, put together again from the record types it was split into.
+
+    A check counts in the first file, by name, that has a SUM record of it, so copies of a
+    file add nothing. Amounts count only when they are plain numbers. Records are first
+    summed per check and file, map-side too, so neither a join nor a large group is needed.
+    """
+    f = F.col("fields")
+    tag = F.col("tag")
+
+    def of(kind: str, value: Column) -> Column:
+        return F.when(tag == kind, value)
+
+    number = {c: plain_number(F.try_element_at("fields", F.lit(c))) for c in ("net", "tax", "qty", "price", "amount", "bump_secs")}
+    text = {c: F.try_element_at("fields", F.lit(c)).alias(c) for c in ("store", "business_date", "order_type")}
+    rows = split_rows(pos_lines(spark, data_dir)).withColumn("guestcheckid", F.try_element_at(f, F.lit("guestcheckid")))
+    per_file = rows.where(F.col("guestcheckid") != "").groupBy("guestcheckid", "file_name").agg(
+        F.min(of("SUM", F.struct("line_no", text["store"], text["business_date"], number["net"].alias("net"), number["tax"].alias("tax")))).alias("head"),
+        F.min(of("OTS", F.struct("line_no", text["order_type"]))).alias("order"),
+        F.count_if(tag == "CMI").alias("n_items"),
+        F.sum(of("CMI", number["qty"] * number["price"])).alias("item_total"),
+        F.sum(of("CDC", number["amount"])).alias("discount_total"),
+        F.sum(of("CHR", number["amount"])).alias("charge_total"),
+        F.sum(of("CTD", number["amount"])).alias("tender_total"),
+        F.max(of("KDS", number["bump_secs"])).alias("kitchen_secs"),
+    )
+    sums = ["n_items", "item_total", "discount_total", "charge_total", "tender_total", "kitchen_secs"]
+    home = per_file.where(F.col("head").isNotNull()).groupBy("guestcheckid").agg(
+        F.min(F.struct("file_name", "head", "order", *sums)).alias("c")
+    )
+    return home.select(
+        "guestcheckid", "c.head.store", "c.head.business_date", "c.order.order_type", "c.head.net", "c.head.tax", *[f"c.{x}" for x in sums]
+    )

@@ -186,7 +186,7 @@ file_heads AS (
 judged AS (
   SELECT *, list_sort(names) AS cols,
          len(list_distinct(names)) <> len(names)
-           OR list_bool_or(list_transform(names, x -> trim(x) = '')) AS bad
+           OR list_bool_or(list_transform(names, lambda x: trim(x) = '')) AS bad
   FROM file_heads
 ),
 winner AS (

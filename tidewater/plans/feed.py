@@ -13,11 +13,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import iso_instant
-from tidewater.operators.relational import distinct_rows, keep_first
+from tidewater.operators.relational import distinct_rows, keep_first, union_drifting
+from tidewater.plans.resumable import RunStopped, WaveRun
 from tidewater.session import new_run_dir
 from tidewater.sources import feed as fd
 from tidewater.sources.tables import read_table
@@ -56,13 +57,20 @@ def fetch(
     start: dt.date | None = START,
     end: dt.date | None = END,
     countries: Sequence[str] | None = None,
-    fields: Sequence[str] | None = None,
+    rejects_path: str | None = None,
 ) -> DataFrame:
-    """Fetch rows of every slice of the range that did not fail, repeats kept, with the
-    slice and ordinal columns after the row columns."""
+    """Fetch rows of every slice of the range that did not fail, repeats kept, numbered
+    ``seq`` in arrival order, with the slice and ordinal columns after the row columns.
+    The slices that failed are written to ``rejects_path`` when it is given."""
     log = feed_log(spark, data_dir, start, end, countries)
     pages, status = chain_tables(log)
-    return fd.fetch_rows(fd.records(log, fields or (), pages=pages, status=status), fields)
+    if rejects_path:
+        _failed(status).write.parquet(rejects_path)
+    return fd.fetch_rows(fd.records(log, pages, status))
+
+
+def _failed(status: DataFrame) -> DataFrame:
+    return status.where(~F.col("slice_ok")).select(*fd.SLICE, "stage", "status", "pages_before")
 
 
 def chain_tables(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,7 +87,7 @@ def paged_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     whether its slice failed."""
     log = feed_log(spark, data_dir)
     pages, status = chain_tables(log)
-    recs = fd.records(log, pages=pages, status=status)
+    recs = fd.records(log, pages, status)
     return recs.select(
         *fd.SLICE, "page_no", "record_no", "etag", "dataAreaId", "InventTransId", "Voucher", "ItemId",
         "Qty", "CostAmount", "TransDate", "InventLocationId", "InventSiteId", "InventBatchId", "slice_ok",
@@ -90,7 +98,7 @@ def feed_slice_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slices dropped whole: the failing step ('token' or 'page'), its status, and the
     good chain pages fetched before it."""
     _, status = chain_tables(feed_log(spark, data_dir))
-    return status.where(~F.col("slice_ok")).select(*fd.SLICE, "stage", "status", "pages_before")
+    return _failed(status)
 
 
 def page_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,21 +122,23 @@ def feed_range(
     output_path: str | None = None,
 ) -> DataFrame:
     """All configured countries over a day range: failed slices skipped, the first row per
-    transaction id kept (all null ids collapse into one row). Written as a table and
-    returned from it."""
-    kept = _first_per_id(fetch(spark, data_dir, start, end)).select(*ROW)
+    transaction id kept (all null ids collapse into one row). Written as a table below
+    ``output_path``, in ``rows``, and returned from it; ``failed_slices`` beside it lists
+    what was skipped."""
     path = output_path or new_run_dir(spark, "feed_range")
-    kept.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    kept = _first_per_id(fetch(spark, data_dir, start, end, rejects_path=f"{path}/failed_slices")).select(*ROW)
+    kept.write.mode("errorifexists").parquet(f"{path}/rows")
+    return spark.read.parquet(f"{path}/rows")
 
 
-def feed_day(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+def feed_day(spark: SparkSession, data_dir: str, day: dt.date | None = None, output_path: str | None = None) -> DataFrame:
     """One day of all configured countries, failed slices skipped, no de-duplication,
-    numbered ``seq`` in arrival order. The day defaults to the log's earliest."""
+    numbered ``seq`` in arrival order. The day defaults to the log's earliest. The failed
+    slices are listed in ``failed_slices`` below ``output_path``."""
     if day is None:
         day = read_table(spark, data_dir, "feed_responses").agg(F.min("request_day")).first()[0]
-    rows = fetch(spark, data_dir, day, day)
-    return fd.numbered(rows).select(*ROW, "seq")
+    path = output_path or new_run_dir(spark, "feed_day")
+    return fetch(spark, data_dir, day, day, rejects_path=f"{path}/failed_slices").select(*ROW, "seq")
 
 
 def feed_country_range(
@@ -142,7 +152,7 @@ def feed_country_range(
 
 def batch(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """Every fetch row of the range, repeats kept, numbered ``seq`` in arrival order."""
-    return fd.numbered(fetch(spark, data_dir, start, end))
+    return fetch(spark, data_dir, start, end)
 
 
 def slice_limit(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
@@ -152,21 +162,77 @@ def slice_limit(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     return rows.where(F.col("rank") <= n).select(*ROW, "endpoint", "request_day", "rank")
 
 
-def day_window_filter(spark: SparkSession, data_dir: str, date_field: str = "TransDate") -> DataFrame:
-    """Records whose date field lies in their requested day, bounds 00:00:00 and 23:59:59
-    inclusive as the request filter states them; null or unreadable dates are dropped."""
-    rows = fetch(spark, data_dir, None, None)
-    at = iso_instant(F.col(date_field))
-    day0 = F.col("request_day").cast("timestamp_ntz")
-    inside = (at >= day0) & (at <= day0 + F.expr("INTERVAL 23 HOURS 59 MINUTES 59 SECONDS"))
-    return rows.where(inside).select(*ROW, "endpoint", "request_day", "page_no", "record_no")
+def date_field(address: str, configured: Sequence[tuple[str, str]]) -> str:
+    """The date field that requests to an entity's address filter on: that of the first
+    configured text that occurs in the address, else TransDate."""
+    return next((field for text, field in configured if text in address), "TransDate")
+
 
+def in_day(at: Column, day: Column) -> Column:
+    """Whether an instant lies in a requested day, with the bounds 00:00:00 and 23:59:59 as
+    the request filter states them."""
+    day0 = day.cast("timestamp_ntz")
+    return (at >= day0) & (at <= day0 + F.expr("INTERVAL 23 HOURS 59 MINUTES 59 SECONDS"))
 
-def select_fields(spark: SparkSession, data_dir: str, fields: Sequence[str] = ("ItemId", "Qty", "BatchNo")) -> DataFrame:
-    """Fetch rows projected onto ``fields`` in list order, then Country and FetchDate;
-    a field no record has is null."""
-    rows = fetch(spark, data_dir, None, None, fields=list(fields))
-    return rows.select(*[F.col(f"`{f}`") for f in fields], "Country", "FetchDate")
+
+def day_window_filter(spark: SparkSession, data_dir: str, date_fields: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Records whose date field lies in their requested day; null or unreadable dates are
+    dropped. ``date_fields`` gives the field by endpoint, as in :func:`date_field`."""
+    log = feed_log(spark, data_dir)
+    name = F.lit("TransDate")
+    for text, field in reversed(date_fields):
+        name = F.when(F.col("endpoint").contains(text), F.lit(field)).otherwise(name)
+    rows = fd.raw_records(log, *chain_tables(log)).where("slice_ok")
+    rows = rows.where(in_day(iso_instant(F.try_element_at("rec", name)), F.col("request_day")))
+    return rows.select(*_projected(fd.DEFAULT_FIELDS), "endpoint", "request_day", "page_no", "record_no")
+
+
+def _projected(fields: Sequence[str]) -> list[Column]:
+    return [fd.record_field(f).alias(f) for f in fields] + [
+        F.col("country").alias("Country"),
+        F.col("request_day").cast("timestamp_ntz").alias("FetchDate"),
+    ]
+
+
+def select_fields(
+    spark: SparkSession, data_dir: str, fields: Sequence[str] | None = ("ItemId", "Qty", "BatchNo")
+) -> DataFrame:
+    """Fetch rows projected onto ``fields`` in list order, then Country and FetchDate.
+
+    Fields are top-level ones, read by exact name; one that no record has is null. With
+    None, every field that some record has is kept, in the order of the names.
+    """
+    log = feed_log(spark, data_dir)
+    rows = fd.raw_records(log, *chain_tables(log)).where("slice_ok")
+    if fields is None:
+        names = rows.select(F.explode(F.map_keys("rec")).alias("name")).distinct().collect()
+        fields = sorted({r["name"] for r in names} - {"Country", "FetchDate"})
+    return rows.select(*_projected(fields))
+
+
+# Two sales entities by address, with the table that holds each one's records, and the
+# date field by text in the address.
+SALES_ENTITIES = (("/data/SalesOrders", "orders"), ("/data/SalesOrderLines", "lineitem"))
+SALES_DATE_FIELDS = (("OrderLines", "l_shipdate"), ("Sales", "o_orderdate"))
+
+
+def multi_entity_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of both sales entities over the whole range of their dates, each fetched
+    for the day of its entity's date field, in one table.
+
+    A record without a date, or with one in the last fraction of a second of its day, is
+    never fetched. Fields that an entity lacks are null.
+    """
+    frames = []
+    for address, table in SALES_ENTITIES:
+        field = date_field(address, SALES_DATE_FIELDS)
+        rows = read_table(spark, data_dir, table)
+        rows = rows.withColumns({c: F.col(c).cast("timestamp_ntz") for c, t in rows.dtypes if t in ("date", "timestamp")})
+        day = F.to_date(field)
+        frames.append(rows.where(in_day(F.col(field), day)).select(
+            F.lit(address).alias("entity"), F.lit(field).alias("date_field"), day.cast("timestamp_ntz").alias("FetchDate"), "*"
+        ))
+    return union_drifting(frames)
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str, key: str = "Voucher") -> DataFrame:
@@ -225,8 +291,6 @@ def feed_range_resume(
     range, so a restart never lets a later day's row win. The result is published once;
     a rerun after completion returns it unchanged.
     """
-    from tidewater.plans.resumable import RunStopped, WaveRun
-
     run = WaveRun(spark, run_dir or new_run_dir(spark, "feed_range_resume"))
     done = run.published()
     if done is not None:
@@ -245,7 +309,7 @@ def feed_range_resume(
             F.struct("request_day", "country").isin([F.struct(F.lit(d), F.lit(c)) for d, c in wave])
         )
         pages, status = chain_tables(log)
-        rows = fd.fetch_rows(fd.records(log, pages=pages, status=status)).select(*ROW, *ORDER)
+        rows = fd.fetch_rows(fd.records(log, pages, status)).select(*ROW, *ORDER)
         run.commit_wave(rows, wave)
         waves += 1
     paths = run.staged_paths()

@@ -66,19 +66,22 @@ class WaveRun:
         return json.loads(snapshots.read_text(self.spark, path))
 
     def save_columns(self, columns: list[str]) -> None:
-        snapshots.write_text(self.spark, f"{self.run_dir}/columns", json.dumps(columns), overwrite=True)
+        snapshots.write_text(self.spark, f"{self.run_dir}/columns", json.dumps(columns))
 
-    def commit_wave(self, rows: DataFrame, units: list[tuple]) -> str:
+    def commit_wave(self, rows: DataFrame, units: list[tuple], **beside: DataFrame) -> str:
+        """Write a wave's rows, and further tables under their names, then record its units."""
         wid = uuid.uuid4().hex
+        for name, table in beside.items():
+            table.write.parquet(f"{self.run_dir}/{name}/{wid}")
         rows.write.mode("errorifexists").parquet(f"{self.run_dir}/waves/{wid}")
         snapshots.write_text(
             self.spark, f"{self.run_dir}/done/{wid}", "\n".join(_unit_text(u) for u in units)
         )
         return wid
 
-    def staged_paths(self) -> list[str]:
-        """Folders of the committed waves."""
-        return [f"{self.run_dir}/waves/{wid}" for wid in self._done_ids()]
+    def staged_paths(self, name: str = "waves") -> list[str]:
+        """Folders of the committed waves' rows, or of a table written beside them."""
+        return [f"{self.run_dir}/{name}/{wid}" for wid in self._done_ids()]
 
     def staged(self, columns: list[str]) -> DataFrame:
         """Rows of every committed wave (an empty, typed frame when there is none)."""

@@ -3,14 +3,18 @@ audit, and catalog and SQL access to the warehouse tables."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import iso_instant
 from tidewater.operators.insert_ignore import kept_rows, new_rows_single_key
-from tidewater.plans import feed
+from tidewater.plans import blocks, feed
 from tidewater.session import new_run_dir
+from tidewater.sources.feed import fetch_rows, page_places, records
 from tidewater.sources.tables import read_table
-from tidewater.sources.warehouse import TransactionTable, run_query
+from tidewater.sources.warehouse import TransactionTable, WarehouseTable, run_query
 
 BATCH_ROW = feed.ROW + ["seq"]
 
@@ -72,7 +76,7 @@ def feed_to_warehouse(spark: SparkSession, data_dir: str, table_root: str | None
 def warehouse_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each de-duplicated feed row the load skips, with the first reason that holds and
     the clashing target row's load time."""
-    batch = _range_batch(spark, data_dir)
+    batch = _range_batch(spark, data_dir).checkpoint()
     target = _target(spark, data_dir)
     kept = kept_rows(batch, target, ["Voucher", "InventTransId"], feed.ORDER)
     order = F.struct(*feed.ORDER)
@@ -104,14 +108,16 @@ def load_audit(spark: SparkSession, data_dir: str, table_root: str | None = None
     """One audit row for a range fetch and load: slices, failures, records, batch size,
     rows inserted and skipped, and the target's size before and after."""
     log = feed.feed_log(spark, data_dir, feed.START, feed.END)
-    status = feed.chain_tables(log)[1].groupBy().agg(
+    pages, slices = feed.chain_tables(log)
+    status = slices.groupBy().agg(
         F.count(F.lit(1)).alias("n_slices"), F.count_if(~F.col("slice_ok")).alias("n_failed")
     ).first()
-    n_records = feed.fetch(spark, data_dir).count()
-    n_batch = _range_batch(spark, data_dir).count()
+    n_records = page_places(pages, slices).where("slice_ok").agg(F.sum("n_records")).first()[0] or 0
+    batch = feed._first_per_id(fetch_rows(records(log, pages, slices))).checkpoint()
+    n_batch = batch.count()
     table = _table(spark, data_dir, table_root)
     before = table.read().count()
-    inserted = table.insert_ignore(_range_batch(spark, data_dir), feed.ORDER).count()
+    inserted = table.insert_ignore(batch, feed.ORDER).count()
     row = (status["n_slices"], status["n_failed"], n_records, n_batch, inserted, n_batch - inserted, before, before + inserted)
     schema = ", ".join(
         f"{c} bigint"
@@ -139,3 +145,41 @@ def sql_query_scan(spark: SparkSession, data_dir: str, sql_text: str = DEFAULT_S
         "db_schemas": read_table(spark, data_dir, "db_schemas"),
     }
     return run_query(spark, sql_text, tables)
+
+
+CHECK_COLUMNS = ("store", "business_date", "guestcheckid", "net", "tax", "covers", "closed_at")
+
+
+def pos_checks_to_warehouse(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Load the guest checks of the split drop files into the warehouse's check summary;
+    returns the inserted rows.
+
+    Values go to the columns of the same name, as text. A check that is already there is
+    skipped, so copies of a file add nothing. Rows without a check id are not loaded but
+    listed in ``rejects`` below ``table_root``.
+    """
+    root = table_root or new_run_dir(spark, "check_summary")
+    table = WarehouseTable(spark, root, ", ".join(f"{c} STRING" for c in CHECK_COLUMNS), ["guestcheckid"], ["guestcheckid"])
+    checks = blocks.split_rows(blocks.pos_lines(spark, data_dir)).where(F.col("tag") == "SUM")
+    rows = checks.select("file_name", "line_no", *[F.try_element_at("fields", F.lit(c)).alias(c) for c in CHECK_COLUMNS])
+    has_id = F.coalesce(F.col("guestcheckid").rlike(r"\S"), F.lit(False))
+    rows.where(~has_id).write.parquet(f"{root}/rejects/{uuid.uuid4().hex}")
+    return table.insert_ignore(rows.where(has_id), ["file_name", "line_no"])
+
+
+def stale_warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse transactions whose values differ from what the feed now sends for the same
+    transaction id, with the names of the differing columns and the feed's values."""
+    compared = ["Voucher", "ItemId", "Qty", "TransDate", "Country"]
+    sent = feed.feed_range(spark, data_dir).where(F.col("InventTransId").isNotNull())
+    sent = sent.withColumn("TransDate", iso_instant(F.col("TransDate")))
+    sent = sent.select("InventTransId", *[F.col(c).alias(f"feed_{c}") for c in compared])
+    stored = _target(spark, data_dir)
+    stored = stored.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("TransDate", "LoadedAt")})
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"feed_{c}")), F.lit(c)) for c in compared]
+    return (
+        stored.join(sent, "InventTransId")
+        .withColumn("changed", F.array_compact(F.array(*differs)))
+        .where(F.size("changed") > 0)
+        .select("Voucher", "InventTransId", "LoadedAt", "changed", *[f"feed_{c}" for c in compared])
+    )

@@ -105,11 +105,15 @@ def tagged_lines(files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
-    """One row per readable file: ``file_name``, its header line's number and ``header``,
-    the first non-blank line split on commas (names kept exactly as written)."""
-    lines = tagged_lines(files).select("file_name", "line_no", "line")
-    first = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("_head"), F.min("line_no").alias("header_line"))
-    return first.select("file_name", "header_line", F.split(F.col("_head"), ",", -1).alias("header"))
+    """The readable files with ``header``, the first non-blank line split on commas (names
+    kept exactly as written), and its line number ``header_line``. Read from the start of
+    each file, so lines are neither split nor gathered for it."""
+    readable = with_text(files).where(F.col("status") == "ok")
+    first = F.substring_index(F.regexp_replace("text", rf"^{_WS}+|{_WS}+$", ""), "\n", 1)
+    lead = F.regexp_extract("text", rf"^({_WS}*)", 1)
+    return readable.select(
+        *files.columns, F.split(first, ",", -1).alias("header"), (_newlines(lead) + 1).alias("header_line")
+    )
 
 
 def csv_file_rejects(files: DataFrame) -> DataFrame:
@@ -119,15 +123,11 @@ def csv_file_rejects(files: DataFrame) -> DataFrame:
     differ from the set most files with a good header share; a tie goes to the set
     whose first file name sorts first).
 
-    Plan shape: one scan tags the lines and keeps each file's first line (a per-file
-    aggregate, pre-combined map-side); the column-set vote is a small aggregate with one
-    row per distinct set, and its single winner (a top-1, so of bounded size) is
+    Plan shape: one scan reads each file's header; the column-set vote is a small aggregate
+    with one row per distinct set, and its single winner (a top-1, so of bounded size) is
     broadcast back onto the per-file headers. No file body reaches the driver.
     """
-    heads = tagged_lines(files, extra=("size",)).groupBy("file_name", "size").agg(
-        F.min_by("line", "line_no").alias("_head")
-    )
-    heads = heads.select("file_name", "size", F.split("_head", ",", -1).alias("header"))
+    heads = csv_headers(files).select("file_name", "size", "header")
     bad = F.exists("header", lambda name: F.trim(name) == "") | (
         F.size(F.array_distinct("header")) != F.size("header")
     )
@@ -149,17 +149,11 @@ def csv_file_rejects(files: DataFrame) -> DataFrame:
     return rejects(files).unionByName(bad_header).unionByName(off_set)
 
 
-def csv_records(files: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def csv_records(files: DataFrame) -> DataFrame:
     """Comma CSV drop files as records: ``file_name``, ``header``, ``line_no`` and the
     raw ``line`` of every non-blank line after the header."""
-    if headers is None:
-        headers = csv_headers(files)
-    lines = tagged_lines(files).select("file_name", "line_no", "line")
-    return (
-        lines.join(headers, "file_name")
-        .where(F.col("line_no") > F.col("header_line"))
-        .select("file_name", "header", "line_no", "line")
-    )
+    lines = tagged_lines(csv_headers(files), extra=("header", "header_line"))
+    return lines.where(F.col("line_no") > F.col("header_line")).select("file_name", "header", "line_no", "line")
 
 
 def csv_fields(records: DataFrame, width: int) -> DataFrame:

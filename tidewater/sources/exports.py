@@ -15,14 +15,20 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import itertools
+import lzma
+import struct
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import export_key_day
+from tidewater.functions import export_key_day, na_to_null
+from tidewater.operators.relational import join_small
 
 MEMBERS = "members-data"
 VOUCHERS = "member-vouchers"
@@ -31,25 +37,13 @@ DATASETS = (MEMBERS, VOUCHERS)
 # Rows per Arrow batch handed back from the unzip tasks.
 _OUT_BATCH = 4096
 
-# Largest bucket configuration accepted; it is turned into a literal lookup.
-_MAX_BUCKETS = 100_000
-
-
-def bucket_countries(bucket_map: DataFrame) -> dict[str, int]:
-    """The configured bucket -> country lookup as a dict.
-
-    The configuration is a short, fixed list (one row per bucket), so it is read once on
-    the driver; its size is checked so a wrong table cannot flood the driver.
-    """
-    n = bucket_map.count()
-    if n > _MAX_BUCKETS:
-        raise ValueError(f"bucket_map has {n} rows; expected a short configuration")
-    return {r["bucket"]: int(r["country"]) for r in bucket_map.select("bucket", "country").collect()}
+# What zipfile and its decompressors raise for damaged, encrypted or unsupported data.
+_DAMAGED = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 
 
 def list_exports(
     exports: DataFrame,
-    buckets: dict[str, int],
+    bucket_map: DataFrame,
     datasets: tuple[str, ...] | list[str],
     start: dt.date,
     end: dt.date,
@@ -60,22 +54,23 @@ def list_exports(
     One row per object whose bucket is configured and whose key starts with
     ``{dataset}-export-{dd-mm-YYYY}`` for a listed dataset and a day of the inclusive
     range; any suffix after the day is allowed. Adds ``dataset``, ``export_day`` and
-    ``country``. The bucket list and the key prefixes are pushed into the scan.
+    ``country``. The key prefixes are pushed into the scan; ``bucket_map`` (``bucket`` and
+    ``country``) is joined.
     """
     datasets = list(datasets)
     prefix_ok = F.lit(False)
     for d in datasets:
         prefix_ok = prefix_ok | F.col("object_key").startswith(f"{d}-export-")
     cols = ["bucket", "object_key", "last_modified", "size"] + (["body"] if with_body else [])
-    country = F.create_map(*[x for b, c in sorted(buckets.items()) for x in (F.lit(b), F.lit(c))])
     dataset, day = export_key_day(F.col("object_key"), datasets)
-    return (
+    listed = (
         exports.select(*cols)
-        .where(F.col("bucket").isin(list(buckets)) & prefix_ok)
+        .where(prefix_ok)
         .withColumns({"dataset": dataset, "export_day": day})
         .where(F.col("export_day").between(F.lit(start), F.lit(end)))
-        .withColumn("country", country[F.col("bucket")].cast("int"))
     )
+    countries = bucket_map.select("bucket", F.col("country").cast("int").alias("country"))
+    return join_small(listed, countries, "bucket")
 
 
 # ---------------------------------------------------------------------------------------
@@ -101,26 +96,48 @@ def _open_zip(body: bytes | None) -> zipfile.ZipFile | None:
     if not body:
         return None
     try:
-        z = zipfile.ZipFile(io.BytesIO(body))
-        z.infolist()
-        return z
-    except Exception:
+        return zipfile.ZipFile(io.BytesIO(body))
+    except _DAMAGED:
         return None
 
 
-def _csv_text(z: zipfile.ZipFile, info: zipfile.ZipInfo) -> str | None:
-    """The member decoded as UTF-8 (a leading byte-order mark dropped), or None."""
+def _records(text: io.TextIOBase) -> Iterator[list[str]]:
+    """CSV records with standard double-quote rules and fields of any length; blank lines
+    are not records."""
+    csv.field_size_limit(sys.maxsize)
+    return (rec for rec in csv.reader(text) if rec)
+
+
+def _first_record(z: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[str, list[str] | None]:
+    """(status, header) of a CSV member from its beginning; the rest is not unpacked."""
     try:
-        return z.read(info).decode("utf-8-sig")
-    except Exception:
-        return None
+        with z.open(info) as raw:
+            header = next(_records(io.TextIOWrapper(raw, "utf-8-sig", newline="")), None)
+    except UnicodeDecodeError:
+        return "not_utf8", None
+    except csv.Error:
+        return "bad_csv", None
+    except _DAMAGED:
+        return "damaged", None
+    return ("empty_member", None) if header is None else ("ok", header)
+
+
+def _whole_member(z: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[str, str, int]:
+    """(status, text, number of records with the header) of a CSV member read to its end."""
+    try:
+        text = z.read(info).decode("utf-8-sig")
+        n = sum(1 for _ in _records(io.StringIO(text, newline="")))
+    except UnicodeDecodeError:
+        return "not_utf8", "", 0
+    except csv.Error:
+        return "bad_csv", "", 0
+    except _DAMAGED:
+        return "damaged", "", 0
+    return ("ok", text, n) if n else ("empty_member", "", 0)
 
 
-def _records(text: str) -> Iterator[list[str]]:
-    """CSV records with standard double-quote rules; blank lines are not records."""
-    for rec in csv.reader(io.StringIO(text, newline="")):
-        if rec:
-            yield rec
+def _csv_members(z: zipfile.ZipFile) -> Iterator[zipfile.ZipInfo]:
+    return (info for info in z.infolist() if not info.is_dir() and info.filename.endswith(".csv"))
 
 
 def _unique_names(header: list[str]) -> list[str]:
@@ -142,7 +159,21 @@ def _unique_names(header: list[str]) -> list[str]:
     return out
 
 
-def _member_rows(batches: Iterator[pa.RecordBatch], count_records: bool = True) -> Iterator[pa.RecordBatch]:
+def _objects(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """(bucket, key, opened archive or None, carried columns) of every object."""
+    for batch in batches:
+        cols = [batch.column(c) for c in _SCAN_COLUMNS]
+        for i in range(batch.num_rows):
+            bucket, key, body, *carried = (c[i].as_py() for c in cols)
+            yield bucket, key, _open_zip(body), carried
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for some in itertools.batched(rows, _OUT_BATCH):
+        yield _to_batch(some, schema)
+
+
+def _member_rows(depth: str):
     schema = pa.schema(
         [
             ("bucket", pa.string()),
@@ -156,43 +187,25 @@ def _member_rows(batches: Iterator[pa.RecordBatch], count_records: bool = True)
             *_CARRIED_ARROW,
         ]
     )
-    buf: list[tuple] = []
-    for batch in batches:
-        cols = batch.to_pydict()
-        for bucket, key, body, *carried in zip(*(cols[c] for c in _SCAN_COLUMNS)):
-            z = _open_zip(body)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for bucket, key, z, carried in _objects(batches):
             if z is None:
-                buf.append((bucket, key, None, None, None, "not_zip", None, None, *carried))
+                yield bucket, key, None, None, None, "not_zip", None, None, *carried
                 continue
             for info in z.infolist():
                 if info.is_dir():
                     continue
-                name = info.filename
-                is_csv = name.endswith(".csv")
+                is_csv = info.filename.endswith(".csv")
                 status, header, n_records = "ok", None, None
-                if is_csv:
-                    if info.file_size == 0:
-                        status = "empty_member"
-                    else:
-                        text = _csv_text(z, info)
-                        if text is None:
-                            status = "not_utf8"
-                        else:
-                            recs = _records(text)
-                            header = next(recs, None)
-                            if header is None:
-                                status = "empty_member"
-                            elif count_records:
-                                n_records = sum(1 for _ in recs)
-                    n_records = n_records or 0
-                buf.append(
-                    (bucket, key, name, info.file_size, is_csv, status, header, n_records, *carried)
-                )
-            if len(buf) >= _OUT_BATCH:
-                yield _to_batch(buf, schema)
-                buf = []
-    if buf:
-        yield _to_batch(buf, schema)
+                if is_csv and depth != "names":
+                    status, header = _first_record(z, info)
+                if is_csv and depth == "records":
+                    status, _, n = _whole_member(z, info)
+                    n_records = max(n - 1, 0)
+                yield bucket, key, info.filename, info.file_size, is_csv, status, header, n_records, *carried
+
+    return lambda batches: _in_batches(rows(batches), schema)
 
 
 def _record_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,37 +219,64 @@ def _record_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             *_CARRIED_ARROW,
         ]
     )
-    buf: list[tuple] = []
-    for batch in batches:
-        cols = batch.to_pydict()
-        for bucket, key, body, *carried in zip(*(cols[c] for c in _SCAN_COLUMNS)):
-            z = _open_zip(body)
+
+    def rows() -> Iterator[tuple]:
+        for bucket, key, z, carried in _objects(batches):
+            for info in _csv_members(z) if z else ():
+                status, text, _ = _whole_member(z, info)
+                if status != "ok":
+                    continue
+                recs = _records(io.StringIO(text, newline=""))
+                names = _unique_names(next(recs))
+                for no, rec in enumerate(recs, start=1):
+                    rec += [None] * (len(names) - len(rec))
+                    yield bucket, key, info.filename, no, list(zip(names, rec)), *carried
+
+    return _in_batches(rows(), schema)
+
+
+def _table_rows(columns: list[str]):
+    """Parsed members with one Arrow column per name of ``columns``, and what was rejected."""
+    schema = pa.schema(
+        [(c, pa.string()) for c in ("bucket", "object_key", "member")]
+        + [("record_no", pa.int64()), ("reason", pa.string()), ("country", pa.int32())]
+        + [(f"c{i}", pa.string()) for i in range(len(columns))]
+    )
+
+    def batch(place: tuple, numbers: list[int | None], reason: str | None, country: int, values: list) -> pa.RecordBatch:
+        n = len(numbers)
+        lead = [pa.array([p] * n, pa.string()) for p in place]
+        lead += [pa.array(numbers, pa.int64()), pa.array([reason] * n, pa.string()), pa.array([country] * n, pa.int32())]
+        texts = [pa.nulls(n, pa.string()) if v is None else pa.array(v, pa.string()) for v in values]
+        return pa.RecordBatch.from_arrays(lead + texts, schema=schema)
+
+    nothing = [None] * len(columns)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, key, z, (_, _, country) in _objects(batches):
             if z is None:
+                yield batch((bucket, key, None), [None], "not_zip", country, nothing)
                 continue
-            for info in z.infolist():
-                if info.is_dir() or not info.filename.endswith(".csv") or info.file_size == 0:
-                    continue
-                text = _csv_text(z, info)
-                if text is None:
+            for info in _csv_members(z):
+                place = (bucket, key, info.filename)
+                status, text, _ = _whole_member(z, info)
+                if status != "ok":
+                    yield batch(place, [None], status, country, nothing)
                     continue
-                recs = _records(text)
-                header = next(recs, None)
-                if header is None:
-                    continue
-                names = _unique_names(header)
-                width = len(names)
-                for no, rec in enumerate(recs, start=1):
-                    if len(rec) < width:
-                        rec = rec + [None] * (width - len(rec))
-                    buf.append((bucket, key, info.filename, no, list(zip(names, rec)), *carried))
-                    if len(buf) >= _OUT_BATCH:
-                        yield _to_batch(buf, schema)
-                        buf = []
-    if buf:
-        yield _to_batch(buf, schema)
+                recs = _records(io.StringIO(text, newline=""))
+                names = _unique_names(next(recs))
+                at = [names.index(c) if c in names else len(names) for c in columns]
+                for some in itertools.batched(enumerate(recs, start=1), _OUT_BATCH):
+                    fields = list(itertools.zip_longest(*(rec for _, rec in some)))[: len(names)]
+                    values = [fields[i] if i < len(fields) else None for i in at]
+                    yield batch(place, [no for no, _ in some], None, country, values)
+                    if extra := [no for no, rec in some if len(rec) > len(names)]:
+                        yield batch(place, extra, "extra_values", country, nothing)
+
+    return read
 
 
-def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+def _to_batch(rows: tuple[tuple, ...], schema: pa.Schema) -> pa.RecordBatch:
     columns = list(zip(*rows))
     arrays = [pa.array(list(col), type=f.type) for col, f in zip(columns, schema)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
@@ -245,25 +285,44 @@ def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 _SCAN_COLUMNS = ("bucket", "object_key", "body", "dataset", "export_day", "country")
 
 
-def archive_members(listed: DataFrame, count_records: bool = True) -> DataFrame:
+def archive_members(listed: DataFrame, depth: str = "records") -> DataFrame:
     """One row per member of every listed object, plus one ``not_zip`` row (member null)
     per object that does not open as a ZIP archive.
 
-    ``listed`` comes from :func:`list_exports` with ``with_body=True``. ``status`` is
-    ``ok``, ``empty_member`` (a CSV member with no header), ``not_utf8`` or ``not_zip``;
-    ``header`` is the first CSV record of a readable CSV member and ``n_records`` the
-    number of data records after it (0 for an unreadable CSV member). The object's
-    ``dataset``, ``export_day`` and ``country`` travel with its rows, so the scan is one
-    narrow stage. ``count_records=False`` parses only each member's header (``n_records``
-    is then 0), which is all that header discovery needs.
+    ``listed`` comes from :func:`list_exports` with ``with_body=True``. ``depth`` says how
+    far members are read: ``names`` only lists the archive; ``headers`` also unpacks the
+    beginning of each CSV member for its ``header``; ``records`` reads CSV members to
+    their end, counts the data records in ``n_records`` and finds every fault. ``status``
+    is ``ok``, ``not_zip``, ``empty_member`` (a CSV member with no header), ``not_utf8``,
+    ``bad_csv`` or ``damaged``, as far as the depth shows it.
     """
-    if count_records:
-        return listed.select(*_SCAN_COLUMNS).mapInArrow(_member_rows, MEMBER_SCHEMA)
-    return listed.select(*_SCAN_COLUMNS).mapInArrow(_headers_only, MEMBER_SCHEMA)
+    return listed.select(*_SCAN_COLUMNS).mapInArrow(_member_rows(depth), MEMBER_SCHEMA)
+
+
+def archive_table(listed: DataFrame, columns: list[str]) -> DataFrame:
+    """The CSV members of the listed objects in one pass: their data records, and what
+    cannot be read.
+
+    A data record has a null ``reason``, its object's ``country`` and the text of column
+    ``i`` of ``columns`` in ``c{i}``. A row with a ``reason`` names an object, a member or,
+    with ``record_no``, a record that has more values than its header (``extra_values``;
+    the values under a header are kept as a record of their own).
+    """
+    schema = "bucket string, object_key string, member string, record_no bigint, reason string, country int"
+    schema += "".join(f", c{i} string" for i in range(len(columns)))
+    return listed.select(*_SCAN_COLUMNS).mapInArrow(_table_rows(columns), schema)
+
+
+def table_records(table: DataFrame, columns: list[str]) -> DataFrame:
+    """The data records of :func:`archive_table` under their column names, missing-value
+    tokens null; a column named ``Country`` holds the country of the object's bucket."""
+    cols = [F.col("country") if c == "Country" else na_to_null(F.col(f"c{i}")) for i, c in enumerate(columns)]
+    return table.where(F.col("reason").isNull()).select(*[v.alias(c) for v, c in zip(cols, columns)])
 
 
-def _headers_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _member_rows(batches, count_records=False)
+def table_rejects(table: DataFrame) -> DataFrame:
+    """What :func:`archive_table` could not read, with the reason."""
+    return table.where(F.col("reason").isNotNull()).select("bucket", "object_key", "member", "record_no", "reason")
 
 
 def archive_records(listed: DataFrame) -> DataFrame:

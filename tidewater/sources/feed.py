@@ -9,29 +9,28 @@ slice is dropped whole, earlier pages included.
 
 Only the chain walk needs sequential logic. It runs per slice in ``applyInPandas`` over
 link metadata alone (ids, URLs and statuses, a few hundred bytes per page, never the
-bodies); everything else is JVM-side: JSON parsing with ``from_json``, record explosion
-with ``posexplode``, and record ordinals computed from per-slice and per-page counts so
-that no step sorts the records globally.
+bodies); everything else is JVM-side. Each page is given its place in the fetch, from
+record counts per page and slice, before its body is opened: the bodies are joined to
+their places once, and records are neither shuffled nor sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
-    ArrayType,
 )
 
 from tidewater.operators.relational import join_small
@@ -56,7 +55,7 @@ DIM_FIELDS = ["InventSiteId", "InventBatchId"]
 # The fields the range, day and country fetches keep, in order.
 DEFAULT_FIELDS = ["InventTransId", "Voucher", "ItemId", "Qty", "TransDate"]
 
-_LINK_SCHEMA = StructType([StructField("@odata.nextLink", StringType())])
+_PAGE_SCHEMA = StructType([StructField("@odata.nextLink", StringType()), StructField("value", ArrayType(StringType()))])
 
 _WALK_SCHEMA = StructType(
     [
@@ -70,14 +69,10 @@ _WALK_SCHEMA = StructType(
 )
 
 
-def record_schema(extra_fields: Sequence[str] = ()) -> StructType:
-    """Schema of one record: the known fields, ``InventDim`` and any extra field a caller
-    lists (read as text by exact name)."""
-    fields = [StructField(n, t) for n, t in RECORD_FIELDS.items()]
-    fields.append(StructField("InventDim", StructType([StructField(n, StringType()) for n in DIM_FIELDS])))
-    known = set(RECORD_FIELDS) | {"InventDim"}
-    fields += [StructField(n, StringType()) for n in dict.fromkeys(extra_fields) if n not in known]
-    return StructType(fields)
+RECORD = StructType(
+    [StructField(n, t) for n, t in RECORD_FIELDS.items()]
+    + [StructField("InventDim", StructType([StructField(n, StringType()) for n in DIM_FIELDS]))]
+)
 
 
 def feed_log(responses: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -88,15 +83,16 @@ def feed_log(responses: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def page_links(log: DataFrame) -> DataFrame:
     """One row per page response with the next link of its body (null when the status
-    is not 200 or the body is not a JSON object with a text link)."""
+    is not 200 or the body is not a JSON object with a text link) and its record count."""
     pages = log.where(F.col("kind") == "page")
-    link = F.from_json("body", _LINK_SCHEMA).getField("@odata.nextLink")
-    return pages.select(
+    body = F.when(F.col("status") == 200, F.from_json("body", _PAGE_SCHEMA))
+    return pages.select(*SLICE, "response_id", "request_url", "status", body.alias("_body")).select(
         *SLICE,
         "response_id",
         "request_url",
         "status",
-        F.when(F.col("status") == 200, link).alias("next_url"),
+        F.col("_body")["@odata.nextLink"].alias("next_url"),
+        F.when(F.col("_body")["value"].isNotNull(), F.size(F.col("_body")["value"])).otherwise(0).alias("n_records"),
     )
 
 
@@ -174,73 +170,82 @@ def slice_status(log: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def records(
-    log: DataFrame,
-    extra_fields: Sequence[str] = (),
-    pages: DataFrame | None = None,
-    status: DataFrame | None = None,
-) -> DataFrame:
-    """One row per record of every status-200 chain page, with slice, position, page and
-    record numbers, ``slice_ok`` and every record field; nested ``InventDim`` fields are
-    flattened.
+def page_places(pages: DataFrame, status: DataFrame) -> DataFrame:
+    """Each status-200 chain page with its slice's position and outcome, and the records
+    before it in its slice and, over the slices that did not fail, in the whole fetch.
 
-    Ordinals: ``page_no`` and ``record_no`` from 1; ``rank`` is the record's 1-based
-    position in its slice, from per-page counts, so records are never sorted as a whole.
+    The fetch runs by day, country position and endpoint. Its slices are one row each, so
+    their single ordered window stays small whatever the record volume.
     """
+    before = Window.partitionBy(*SLICE).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    chain = pages.where(F.col("page_no").isNotNull() & (F.col("status") == 200)).select(
+        *SLICE, "response_id", "page_no", "n_records", F.coalesce(F.sum("n_records").over(before), F.lit(0)).alias("page_offset")
+    )
+    sizes = chain.groupBy(*SLICE).agg(F.sum("n_records").alias("n"))
+    earlier = Window.orderBy("request_day", "position", "endpoint").rowsBetween(Window.unboundedPreceding, -1)
+    counted = F.when(F.col("slice_ok"), F.col("n")).otherwise(0)
+    slices = sizes.join(status.select(*SLICE, "position", "slice_ok"), SLICE).select(
+        *SLICE, "position", "slice_ok", F.coalesce(F.sum(counted).over(earlier), F.lit(0)).alias("slice_offset")
+    )
+    return chain.join(slices, SLICE)
+
+
+def _opened(log: DataFrame, record: DataType, pages: DataFrame | None, status: DataFrame | None) -> DataFrame:
+    """Every record of the chain pages as ``rec``, read as the type ``record``, with its
+    slice, page and ordinals. Bodies are joined to their pages' places, then opened."""
     if pages is None:
         pages = chain_pages(log)
     if status is None:
         status = slice_status(log, pages)
-    schema = StructType([StructField("value", ArrayType(record_schema(extra_fields)))])
-    chain = pages.where(F.col("page_no").isNotNull() & (F.col("status") == 200))
     bodies = log.where(F.col("kind") == "page").select("response_id", "body")
-    parsed = chain.join(bodies, "response_id").select(
-        *SLICE, "page_no", F.from_json("body", schema).getField("value").alias("value")
-    )
-    recs = parsed.select(*SLICE, "page_no", F.posexplode("value").alias("pos", "rec"))
-
-    # Record counts per page give each page's offset within its slice; the table is one
-    # row per page, so ranks never need the records sorted.
-    per_page = parsed.select(*SLICE, "page_no", F.coalesce(F.size("value"), F.lit(0)).alias("n"))
-    in_slice = Window.partitionBy(*SLICE).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    per_page = per_page.withColumn("page_offset", F.coalesce(F.sum("n").over(in_slice), F.lit(0)))
-    offsets = per_page.join(status.select(*SLICE, "position", "slice_ok"), SLICE).select(
-        *SLICE, "page_no", "position", "slice_ok", "page_offset"
+    value = F.from_json("body", StructType([StructField("value", ArrayType(record))]))["value"]
+    placed = join_small(bodies, page_places(pages, status), "response_id")
+    opened = placed.select(
+        *SLICE, "position", "slice_ok", "page_no", "page_offset", "slice_offset", F.posexplode(value).alias("_pos", "rec")
     )
-    rec_fields = [
-        F.col("rec").getField(n).alias("etag" if n == "@odata.etag" else n)
-        for n in RECORD_FIELDS
-    ]
-    rec_fields += [F.col("rec").getField("InventDim").getField(n).alias(n) for n in DIM_FIELDS]
-    rec_fields += [
-        F.col("rec").getField(n).alias(n) for n in dict.fromkeys(extra_fields) if n not in RECORD_FIELDS and n != "InventDim"
-    ]
-    record_no = (F.col("pos") + 1).cast("int")
-    return recs.join(offsets, SLICE + ["page_no"]).select(
+    rank = F.col("page_offset") + F.col("_pos") + 1
+    return opened.select(
         *SLICE,
         "position",
         F.col("page_no").cast("int").alias("page_no"),
-        record_no.alias("record_no"),
-        (F.col("page_offset") + record_no).cast("int").alias("rank"),
+        (F.col("_pos") + 1).cast("int").alias("record_no"),
+        rank.cast("int").alias("rank"),
+        F.when(F.col("slice_ok"), F.col("slice_offset") + rank).cast("bigint").alias("seq"),
         "slice_ok",
-        *rec_fields,
+        "rec",
     )
 
 
-def fetch_rows(recs: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """Records of slices that did not fail as fetch rows: the listed fields in order
-    (a field no record has is a null column), then ``Country`` and ``FetchDate``
-    (request_day at 00:00), keeping the slice and ordinal columns after them."""
-    fields = list(DEFAULT_FIELDS if fields is None else fields)
-    ok = recs.where("slice_ok")
-    cols = []
-    for f in fields:
-        if f in ok.columns:
-            cols.append(F.col(f"`{f}`"))
-        else:
-            cols.append(F.lit(None).cast(StringType()).alias(f))
-    return ok.select(
-        *cols,
+def records(log: DataFrame, pages: DataFrame | None = None, status: DataFrame | None = None) -> DataFrame:
+    """One row per record of every status-200 chain page, with slice, position, page and
+    record numbers, ``slice_ok`` and every known record field; nested ``InventDim`` fields
+    are flattened.
+
+    ``page_no`` and ``record_no`` count from 1; ``rank`` is the record's position in its
+    slice and ``seq`` that among the records of all slices that did not fail.
+    """
+    recs = _opened(log, RECORD, pages, status)
+    fields = [F.col("rec").getField(n).alias("etag" if n == "@odata.etag" else n) for n in RECORD_FIELDS]
+    fields += [F.col("rec").getField("InventDim").getField(n).alias(n) for n in DIM_FIELDS]
+    return recs.select(*[c for c in recs.columns if c != "rec"], *fields)
+
+
+def raw_records(log: DataFrame, pages: DataFrame | None = None, status: DataFrame | None = None) -> DataFrame:
+    """As :func:`records`, but with all top-level fields in the map ``rec``, from exact
+    name to text; :func:`record_field` reads one."""
+    return _opened(log, MapType(StringType(), StringType()), pages, status)
+
+
+def record_field(name: str) -> Column:
+    """A top-level field of a raw record by exact, case-sensitive name; null where absent."""
+    return F.try_element_at("rec", F.lit(name)).try_cast(RECORD_FIELDS.get(name, StringType()))
+
+
+def fetch_rows(recs: DataFrame) -> DataFrame:
+    """Records of slices that did not fail as fetch rows: the default fields, then
+    ``Country`` and ``FetchDate`` (request_day at 00:00), then slice and ordinal columns."""
+    return recs.where("slice_ok").select(
+        *DEFAULT_FIELDS,
         F.col("country").alias("Country"),
         F.col("request_day").cast("timestamp_ntz").alias("FetchDate"),
         "endpoint",
@@ -249,30 +254,5 @@ def fetch_rows(recs: DataFrame, fields: Sequence[str] | None = None) -> DataFram
         "page_no",
         "record_no",
         "rank",
+        "seq",
     )
-
-
-def fetch_order() -> list[Column]:
-    """The arrival order of fetch rows: day, country position, endpoint, chain, record."""
-    return [F.col(c) for c in ("request_day", "position", "endpoint", "page_no", "record_no")]
-
-
-def numbered(rows: DataFrame) -> DataFrame:
-    """Number fetch rows ``seq`` from 1 in arrival order without a global sort.
-
-    Rows per slice are counted (one row per slice), the slices are ordered in that small
-    table, and each row's number is its slice's offset plus its rank in the slice. Every
-    row of a slice must be present (ranks 1..n), as for whole slices of a fetch.
-
-    The slice table holds one row per (endpoint, country, day), so its single ordered
-    window stays small whatever the record volume.
-    """
-    per_slice = rows.groupBy(*SLICE_OUT, "position").agg(F.count(F.lit(1)).alias("c"))
-    before = Window.orderBy("request_day", "position", "endpoint").rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = per_slice.withColumn("offset", F.coalesce(F.sum("c").over(before), F.lit(0)))
-    return rows.join(per_slice.select(*SLICE_OUT, "offset"), SLICE_OUT).withColumn(
-        "seq", (F.col("offset") + F.col("rank")).cast("bigint")
-    ).drop("offset")
-
-
-SLICE_OUT = ["endpoint", "Country", "request_day"]

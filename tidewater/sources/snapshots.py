@@ -64,11 +64,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names directly below ``folder`` (empty when it does not exist)."""
+    """Names directly below ``folder`` (empty when it does not exist), without hidden ones
+    such as drafts that a stop left behind."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return [n for n in names if not n.startswith(".")]
 
 
 def current_version(spark: SparkSession, table_root: str) -> tuple[int, str] | None:

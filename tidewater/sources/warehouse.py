@@ -1,11 +1,11 @@
-"""The warehouse as Spark tables: catalog listings, SQL over its tables, and an
-insert-ignore load into a Parquet transaction table with all-or-nothing appends.
-
-The transaction table is its base Parquet data plus the parts appended by loads. A load
-writes its rows in full to a new part folder and then creates the next numbered version
-file naming every part; creating a file that must not exist yet is the commit, so a
-reader sees the table before or after the load, never half of it, and a failed load adds
-nothing. Existing rows are never rewritten.
+"""The warehouse as Spark tables: catalog listings, SQL over its tables, and insert-ignore
+loads into Parquet tables with unique keys, all or nothing.
+
+A table is its base Parquet data, if any, plus the parts appended by loads. A load writes
+its rows in full to a new part folder and then creates the next numbered version file
+naming every part; creating a file that must not exist yet is the commit, so a reader sees
+the table before or after the load, never half of it, and a failed load adds nothing.
+Existing rows are never rewritten.
 """
 
 from __future__ import annotations
@@ -14,43 +14,32 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidewater.operators.insert_ignore import kept_rows
+from tidewater.functions import iso_instant
+from tidewater.operators.insert_ignore import kept_rows, new_rows_single_key
 from tidewater.sources import snapshots
 
-# Columns of the transaction table, in table order.
-TRANSACTION_COLUMNS = ["Voucher", "InventTransId", "ItemId", "Qty", "TransDate", "Country", "FetchDate", "LoadedAt"]
-# Its unique keys: Voucher (never null) and InventTransId (nulls allowed, never equal).
-UNIQUE_KEYS = ["Voucher", "InventTransId"]
-NOT_NULL = ["Voucher"]
-
 
 class LoadRejected(ValueError):
     """A load that would break a not-null constraint; nothing was inserted."""
 
 
-def _typed(df: DataFrame) -> DataFrame:
-    return df.select(
-        F.col("Voucher").cast("string"),
-        F.col("InventTransId").cast("string"),
-        F.col("ItemId").cast("string"),
-        F.col("Qty").cast("double"),
-        F.col("TransDate").cast("timestamp_ntz"),
-        F.col("Country").cast("string"),
-        F.col("FetchDate").cast("timestamp_ntz"),
-        F.col("LoadedAt").cast("timestamp_ntz"),
-    )
-
+class WarehouseTable:
+    """A Parquet table with unique keys: ``base_path``, if given, plus parts below ``root``.
 
-class TransactionTable:
-    """A Parquet transaction table: ``base_path`` plus parts appended below ``root``."""
+    ``schema`` has its columns as a DDL string, ``keys`` the columns that are each unique
+    (nulls never clash) and ``not_null`` those that a load must fill. ``loaded_at`` names
+    a column that takes the time of the load.
+    """
 
-    def __init__(self, spark: SparkSession, base_path: str, root: str):
-        self.spark = spark
-        self.base_path = base_path
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], not_null: Sequence[str] = (),
+                 base_path: str | None = None, loaded_at: str | None = None):
+        self.spark, self.root, self.base_path = spark, root.rstrip("/"), base_path
+        self.schema = StructType.fromDDL(schema)
+        self.keys, self.not_null, self.loaded_at = list(keys), list(not_null), loaded_at
 
     def _state(self) -> tuple[int, dict]:
         cur = snapshots.current_version(self.spark, self.root)
@@ -58,16 +47,29 @@ class TransactionTable:
             return 0, {"parts": [], "batches": []}
         return cur[0], json.loads(cur[1])
 
-    def _parts(self) -> tuple[int, list[str]]:
-        version, state = self._state()
-        return version, state["parts"]
+    def _typed(self, df: DataFrame) -> DataFrame:
+        """``df`` with the table's columns, matched by name: others are left out, missing
+        ones null. Text becomes a timestamp when it is an ISO instant."""
+        types = dict(df.dtypes)
+
+        def value(name: str, kind) -> Column:
+            if name not in types:
+                return F.lit(None).cast(kind)
+            instant = types[name] == "string" and kind.typeName() == "timestamp_ntz"
+            return iso_instant(F.col(name)) if instant else F.col(name).cast(kind)
+
+        return df.select(*[value(f.name, f.dataType).alias(f.name) for f in self.schema])
+
+    def _parts(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
-        _, parts = self._parts()
-        base = _typed(self.spark.read.parquet(self.base_path))
-        for p in parts:
-            base = base.unionByName(_typed(self.spark.read.parquet(p)))
-        return base
+        parts = self._state()[1]["parts"]
+        loaded = self._parts(parts) if parts else self.spark.createDataFrame([], self.schema)
+        if self.base_path is None:
+            return loaded
+        base = self._typed(self.spark.read.parquet(self.base_path))
+        return base.unionByName(loaded) if parts else base
 
     def insert_ignore(self, batch: DataFrame, order: Sequence[str], batch_id: int | None = None) -> DataFrame:
         """Insert the batch rows that clash with no target row and no earlier kept row on
@@ -80,27 +82,34 @@ class TransactionTable:
         """
         version, state = self._state()
         if batch_id is not None and batch_id in state["batches"]:
-            return _typed(self.spark.read.parquet(state["parts"][state["batches"].index(batch_id)]))
+            return self._parts([state["parts"][state["batches"].index(batch_id)]])
         batch = batch.checkpoint()
-        for c in NOT_NULL:
-            if batch.where(F.col(c).isNull()).limit(1).count():
+        for c in self.not_null:
+            if not batch.where(F.col(c).isNull()).isEmpty():
                 raise LoadRejected(f"batch has a null {c}; nothing inserted")
-        target = self.read()
-        keep = kept_rows(batch, target, UNIQUE_KEYS, order)
-        rows = keep.withColumn("LoadedAt", F.localtimestamp())
-        rows = rows.withColumn("TransDate", _instant(F.col("TransDate")))
+        if len(self.keys) == 1:
+            rows = new_rows_single_key(batch, self.read(), self.keys[0], order)
+        else:
+            rows = kept_rows(batch, self.read(), self.keys, order)
+        if self.loaded_at:
+            rows = rows.withColumn(self.loaded_at, F.localtimestamp())
         part = f"{self.root}/parts/{uuid.uuid4().hex}"
-        _typed(rows).write.mode("errorifexists").parquet(part)
+        self._typed(rows).write.mode("errorifexists").parquet(part)
         new_state = {"parts": state["parts"] + [part], "batches": state["batches"] + [batch_id]}
         if not snapshots.write_text(self.spark, f"{self.root}/_versions/{version + 1:09d}", json.dumps(new_state)):
             raise RuntimeError("another load committed first; nothing inserted")
-        return _typed(self.spark.read.parquet(part))
+        return self._parts([part])
 
 
-def _instant(text):
-    from tidewater.functions import iso_instant
+class TransactionTable(WarehouseTable):
+    """The inventory transactions: ``base_path`` plus parts appended below ``root``."""
 
-    return iso_instant(text.cast("string"))
+    def __init__(self, spark: SparkSession, base_path: str, root: str):
+        schema = (
+            "Voucher STRING, InventTransId STRING, ItemId STRING, Qty DOUBLE, TransDate TIMESTAMP_NTZ, "
+            "Country STRING, FetchDate TIMESTAMP_NTZ, LoadedAt TIMESTAMP_NTZ"
+        )
+        super().__init__(spark, root, schema, ["Voucher", "InventTransId"], ["Voucher"], base_path, "LoadedAt")
 
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:

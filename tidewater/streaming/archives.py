@@ -2,76 +2,53 @@
 
 The source is any streaming DataFrame of export objects (the object-store listing with
 contents, e.g. a file stream over landed listing records). Each micro-batch selects the
-members-data objects whose key day lies in the range, however late they land, parses
-them on the executors, and appends to the merged table only the rows it does not hold
-yet (a whole-row, null-safe anti join), so the table is always the distinct union of the
-history and every object seen. Unreadable objects and members go to a quarantine table.
+members-data objects whose key day lies in the range, however late they land, parses them
+on the executors and appends their distinct rows, with all columns that they have. Stored
+rows are not read again: readers take the distinct union of the history and all parts, so
+the table does not depend on batch boundaries. What cannot be read goes to a quarantine
+table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.sources.exports import MEMBERS, archive_members, archive_records, list_exports
+from tidewater.operators.relational import distinct_rows, union_drifting
+from tidewater.plans.archives import header_order
+from tidewater.sources.exports import MEMBERS, archive_table, list_exports, table_records, table_rejects
 from tidewater.streaming.ledger import BatchTable
-from tidewater.functions import na_to_null
 
 
 class ArchiveStream:
-    """The merged members-data table fed by a stream of export objects.
+    """The merged members-data table fed by a stream of export objects; ``history`` is the
+    starting state and ``bucket_map`` the configured buckets."""
 
-    ``history`` is the starting state; ``columns`` the table's columns (text, except
-    ``Country`` which comes from the bucket's code). New export columns outside this list
-    are not kept.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, history: DataFrame, buckets: dict[str, int],
+    def __init__(self, spark: SparkSession, root: str, history: DataFrame, bucket_map: DataFrame,
                  start: dt.date, end: dt.date):
-        self.spark = spark
         self.history = history
-        self.columns = history.columns
-        self.buckets = buckets
+        self.bucket_map = bucket_map
         self.start, self.end = start, end
         self.rows = BatchTable(spark, f"{root}/rows")
         self.rejects = BatchTable(spark, f"{root}/rejects")
 
     def read(self) -> DataFrame:
         """The merged table as it stands after the last committed batch."""
-        parts = self.rows.read()
-        return self.history if parts is None else self.history.unionByName(parts.select(*self.columns))
+        return distinct_rows(union_drifting([self.history, self.rows.read(merge_columns=True)]))
 
     def quarantine(self) -> DataFrame | None:
         return self.rejects.read()
 
-    def _as_rows(self, listed: DataFrame) -> DataFrame:
-        recs = archive_records(listed)
-        cols = [
-            F.col("country").cast(self.history.schema["Country"].dataType).alias("Country")
-            if c == "Country"
-            else na_to_null(F.try_element_at("fields", F.lit(c))).alias(c)
-            for c in self.columns
-        ]
-        return recs.select(*cols)
-
     def process(self, objects: DataFrame, batch_id: int) -> None:
-        listed = list_exports(objects, self.buckets, [MEMBERS], self.start, self.end, True).cache()
-        try:
-            members = archive_members(listed)
-            bad = members.where(
-                (F.col("status") == "not_zip") | (F.col("is_csv") & (F.col("status") != "ok"))
-            ).select("bucket", "object_key", "member", F.col("status").alias("reason"))
-            self.rejects.commit(batch_id, bad)
-            new = self._as_rows(listed).distinct()
-            current = self.read()
-            same = reduce(lambda a, b: a & b, [new[c].eqNullSafe(current[c]) for c in self.columns])
-            self.rows.commit(batch_id, new.join(current, same, "left_anti"))
-        finally:
-            listed.unpersist()
+        listed = list_exports(objects, self.bucket_map, [MEMBERS], self.start, self.end, True).cache()
+        columns = header_order(listed)
+        parsed = archive_table(listed, columns).cache()
+        self.rejects.commit(batch_id, table_rejects(parsed))
+        self.rows.commit(batch_id, distinct_rows(table_records(parsed, columns)))
+        parsed.unpersist()
+        listed.unpersist()
 
     def start_query(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)

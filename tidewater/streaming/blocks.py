@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions import split_fields
-from tidewater.plans.blocks import TAGS, column_names, split_rows
+from tidewater.plans.blocks import TAGS, column_names, split_rows, tag_profile
 from tidewater.sources import drops
 from tidewater.streaming.ledger import BatchTable, StateTable
 
@@ -42,10 +42,8 @@ class BlockStream:
             lines = drops.tagged_lines(picked, extra=("mtime",)).withColumn("fields", split_fields(F.col("line")))
             lines = lines.where(F.col("datablock").isin(*self.tags)).cache()
             known = self.headers.read_before(batch_id, _HEADER_STATE)
-            arrival = F.struct("mtime", "file_name", "line_no")
-            firsts = lines.groupBy(F.col("datablock").alias("tag")).agg(
-                F.min_by(F.struct(F.col("fields").alias("h"), F.struct("file_name", "line_no").alias("at")), arrival).alias("_f")
-            ).select("tag", F.col("_f.h").alias("header"), F.col("_f.at").alias("first_at"))
+            firsts = tag_profile(lines, self.tags, order=("mtime", "file_name"))
+            firsts = firsts.select("tag", F.col("first_record").alias("header"), "first_at")
             fresh = firsts.join(known.select("tag"), "tag", "left_anti")
             self.lines.commit(batch_id, lines.drop("mtime"))
             self.headers.write_after(batch_id, known.unionByName(fresh))

@@ -5,11 +5,11 @@ held in a state table; each micro-batch adds the new responses, walks the chains
 held slices, releases the slices whose chain ended (last page without a next link) and
 drops the state of released and failed slices. Released rows are ordered by (arrival of
 the slice's last page, endpoint, chain position, record position), and by country and
-day where slices tie;
-a batch appends the first row per transaction id unless an earlier row for that id is
-already stored, and readers keep the first per id, so the result does not depend on
-batch boundaries. ``WarehouseStream`` inserts each batch's released rows into the
-transaction table with the insert-ignore rule, one all-or-nothing commit per batch.
+day where slices tie. A batch appends its first row per transaction id without looking at
+stored rows, and readers keep the first per id, so the result does not depend on batch
+boundaries. ``WarehouseStream`` inserts each batch's released rows into the transaction
+table with the insert-ignore rule, one all-or-nothing commit per batch; it looks back only
+at the ids that earlier batches released.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from tidewater.sources.warehouse import TransactionTable
 from tidewater.streaming.ledger import BatchTable, StateTable
 
 ROW = ["InventTransId", "Voucher", "ItemId", "Qty", "TransDate", "Country", "FetchDate"]
-ORDER = ["released_at", "endpoint", "page_no", "record_no", "position", "FetchDate"]
+ORDER = ["released_at", "endpoint", "page_no", "record_no", "position", "Country", "FetchDate"]
 _RESPONSES = (
     "response_id BIGINT, endpoint STRING, country STRING, request_day DATE, kind STRING, "
     "request_url STRING, status INT, received_at TIMESTAMP, body STRING"
@@ -63,15 +63,9 @@ class FeedStream:
         self.failed.commit(batch_id, ended.where(~F.col("slice_ok")).select(*fd.SLICE, "stage", "status", "pages_before"))
 
         ok = ended.where(F.col("finished") & F.col("slice_ok")).select(*fd.SLICE, "released_at")
-        recs = fd.records(log, pages=pages, status=status).join(ok, fd.SLICE)
+        recs = fd.records(log, pages, status).join(ok, fd.SLICE)
         rows = fd.fetch_rows(recs).join(ok.withColumnRenamed("country", "Country"), ["endpoint", "Country", "request_day"])
         firsts = keep_first(rows.select(*dict.fromkeys([*ROW, *ORDER])), ["InventTransId"], ORDER)
-        stored = self.rows.read()
-        if stored is not None:
-            best = stored.groupBy("InventTransId").agg(F.min(F.struct(*ORDER)).alias("_best"))
-            firsts = firsts.join(best, firsts["InventTransId"].eqNullSafe(best["InventTransId"]), "left").where(
-                best["_best"].isNull() | (F.struct(*[firsts[c] for c in ORDER]) < best["_best"])
-            ).select(firsts["*"])
         # The rows are committed last: a batch that stops before that is done anew from the
         # state it started from, and one that has them needs nothing more.
         finished = ended.where("finished").select(*fd.SLICE)
@@ -115,6 +109,10 @@ class WarehouseStream:
 
     def process(self, responses: DataFrame, batch_id: int) -> None:
         rows = self.feed.released(responses, batch_id)
+        earlier = self.feed.rows.read(before=batch_id)
+        if earlier is not None:
+            seen = earlier.select(F.col("InventTransId").alias("_seen")).distinct()
+            rows = rows.join(seen, rows["InventTransId"].eqNullSafe(seen["_seen"]), "left_anti")
         self.table.insert_ignore(rows, ORDER, batch_id=batch_id)
 
     def start_query(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
