@@ -186,3 +186,40 @@ WHERE InventTransId IS NULL
 SCHEMAS_SORTED_SQL = "SELECT schema_name FROM db_schemas ORDER BY schema_name"
 
 PUBLIC_TABLES_SQL = "SELECT table_name, table_type FROM db_catalog WHERE table_schema = 'public'"
+
+
+SALES_RECORDS_SQL = """
+SELECT '/data/SalesOrders' AS entity, 'o_orderdate' AS date_field, date_trunc('day', o_orderdate) AS FetchDate,
+       o_orderkey, o_custkey, o_orderstatus, o_totalprice, o_orderdate, o_orderpriority,
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM orders WHERE o_orderdate - date_trunc('day', o_orderdate) <= INTERVAL '23:59:59'
+UNION ALL
+SELECT '/data/SalesOrderLines', 'l_shipdate', date_trunc('day', l_shipdate), NULL, NULL, NULL, NULL, NULL, NULL,
+       l_orderkey, l_partkey, l_suppkey, l_linenumber, l_quantity, l_extendedprice, l_discount, l_tax,
+       l_returnflag, l_linestatus, l_shipdate
+FROM lineitem WHERE l_shipdate - date_trunc('day', l_shipdate) <= INTERVAL '23:59:59'
+"""
+
+STALE_ROWS_SQL = f"""
+WITH sent AS ({FIRST_ROW_PER_TRANSACTION_SQL}),
+timed AS (
+  SELECT * REPLACE (
+    CASE WHEN regexp_full_match(TransDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9:]{{8}}([.][0-9]+)?Z')
+         THEN TRY_CAST(replace(TransDate, 'Z', '') AS TIMESTAMP) END AS TransDate)
+  FROM sent WHERE InventTransId IS NOT NULL
+),
+compared AS (
+  SELECT t.Voucher, t.InventTransId, t.LoadedAt,
+         list_filter([
+           CASE WHEN t.Voucher IS DISTINCT FROM s.Voucher THEN 'Voucher' END,
+           CASE WHEN t.ItemId IS DISTINCT FROM s.ItemId THEN 'ItemId' END,
+           CASE WHEN t.Qty IS DISTINCT FROM s.Qty THEN 'Qty' END,
+           CASE WHEN t.TransDate IS DISTINCT FROM s.TransDate THEN 'TransDate' END,
+           CASE WHEN t.Country IS DISTINCT FROM s.Country THEN 'Country' END
+         ], lambda x: x IS NOT NULL) AS changed,
+         s.Voucher AS feed_Voucher, s.ItemId AS feed_ItemId, s.Qty AS feed_Qty, s.TransDate AS feed_TransDate,
+         s.Country AS feed_Country
+  FROM loaded_transactions t JOIN timed s USING (InventTransId)
+)
+SELECT * FROM compared WHERE len(changed) > 0
+"""
