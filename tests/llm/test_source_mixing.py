@@ -38,6 +38,28 @@ def test_targets_and_amounts(spark):
     assert got.select(F.explode("shards").alias("s")).distinct().count() == 8
 
 
+def test_one_very_long_document(spark):
+    # In each source, one document is as long as all others together.
+    rows = [(100 * s + k, f"s{s:02}", 1200 if k == 60 else 20) for s in range(12) for k in range(61)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, _size long")
+    got = source_mixing.assign_shards(sized, weights=[1.0], share=0.75, shard_words=4000)
+    taken = got.groupBy("source").agg(F.first("target").alias("target"), F.sum(F.col("_size") * F.size("shards")).alias("taken")).collect()
+    assert len(taken) == 12 and {(round(r.target), r.taken) for r in taken} == {(1800, 1800)}
+
+
+def test_fill_leaves_nothing_that_fits(spark):
+    rng = random.Random(5)
+    rows = []
+    for k in range(200):
+        sizes = sorted({int(rng.expovariate(0.02)) + 1 for _ in range(rng.randint(1, 12))}, reverse=True)
+        rows.append((k, [(s, rng.randint(1, 5)) for s in sizes], rng.randint(1, 600)))
+    table = spark.createDataFrame(rows, "k long, sizes array<struct<size:long,n:long>>, need long")
+    for r in table.withColumn("drawn", source_mixing.fill(F.col("sizes"), F.col("need"))).collect():
+        drawn = {x["size"]: x["n"] for x in r.drawn}
+        gap = r.need - sum(s * n for s, n in drawn.items())
+        assert gap >= 0 and all(drawn.get(x["size"], 0) == x["n"] or (drawn.get(x["size"], 0) < x["n"] and x["size"] > gap) for x in r.sizes)
+
+
 def test_splitting_tree_spreads_every_copy(spark):
     copies = spark.createDataFrame([("a", 40), ("b", 7), ("c", 0), ("d", 300)], "_key string, copies long")
     rows = source_mixing.shard_quotas(copies, 7, seed=1).collect()

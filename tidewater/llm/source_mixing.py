@@ -2,8 +2,9 @@
 
 Each source gets a share of the mix by weight, but never more than its documents read
 ``max_repeats`` times. The documents of a source are dealt into blocks by hash. A source's
-target becomes a number of whole block copies plus one block that is taken in part, which
-ends within a few words of the target.
+target becomes a number of whole block copies plus a few open blocks that are taken in
+part. From those, as many documents of each size are drawn as add up to the rest of the
+target: no document left would still fit, however uneven the sizes are.
 
 A splitting tree then spreads the block copies over the output shards: at each node the
 copies of all sources are split between the left and the right half by an exact
@@ -34,6 +35,8 @@ MAX_REPEATS = 2
 SHARD_WORDS = 20_000_000
 #: Rows that a block holds at most, about; each source has four blocks or more.
 BLOCK_ROWS = 5_000
+#: The open blocks of a source have to give this many times its longest document, or more.
+OPEN_LONGEST = 2
 
 
 def with_sizes(docs: DataFrame) -> DataFrame:
@@ -76,19 +79,54 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     )
 
 
-def _partial_blocks(keyed: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Which documents of each source's partly taken block are in: those up to ``cut`` in
-    random order, and one more, ``extra``, that fills the gap best."""
-    wanted = blocks.where("part").select("_key", "_block", "need")
-    units = keyed.join(wanted, ["_key", "_block"]).groupBy("_key", "_order").agg(F.sum("_size").alias("size"), F.first("need").alias("need"))
-    so_far = Window.partitionBy("_key").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
-    units = units.withColumn("sum", F.sum("size").over(so_far)).withColumn("in", F.col("sum") <= F.col("need"))
-    gap = F.col("need") - F.coalesce(F.max(F.when(F.col("in"), F.col("sum"))).over(Window.partitionBy("_key")), F.lit(0))
-    fits = ~F.col("in") & (F.col("size") <= F.col("gap"))
-    return units.withColumn("gap", gap).groupBy("_key").agg(
-        F.max(F.when(F.col("in"), F.col("_order"))).alias("cut"),
-        F.max(F.when(fits, F.struct("size", "_order")))["_order"].alias("extra"),
+def fill(sizes: Column, need: Column) -> Column:
+    """How many documents of each size make up ``need`` words: an array of ``size, n``.
+
+    ``sizes`` has the same fields for all documents there are, longest first. Each size
+    gives about its share. More of it is taken only where all shorter documents together
+    could not fill the gap, so the sum stays below ``need`` only if nothing left fits.
+    """
+    zero = F.lit(0).cast("long")
+    total = F.aggregate(sizes, zero, lambda a, x: a + x["size"] * x["n"])
+
+    def state(gap: Column, due: Column, rest: Column, share: Column, drawn: Column) -> Column:
+        return F.struct(gap.alias("gap"), due.alias("due"), rest.alias("rest"), share.alias("share"), drawn.alias("drawn"))
+
+    def one_size(a: Column, x: Column) -> Column:
+        size, rest = x["size"], a["rest"] - x["size"] * x["n"]
+        due = a["due"] + a["share"] * size * x["n"]
+        least = F.greatest(F.floor(due / size), F.ceil((a["gap"] - rest) / size), zero)
+
+        def taken(n: Column) -> Column:
+            more = F.concat(a["drawn"], F.array(F.struct(size.alias("size"), n.alias("n"))))
+            return state(a["gap"] - n * size, due - n * size, rest, a["share"], F.when(n > 0, more).otherwise(a["drawn"]))
+
+        return let(F.least(x["n"], F.floor(a["gap"] / size), least), taken)
+
+    none = F.array().cast("array<struct<size:long,n:long>>")
+    start = let(total, lambda t: state(need, F.lit(0.0), t, F.least(need / t, F.lit(1.0)), none))
+    return F.aggregate(sizes, start, one_size, lambda a: a["drawn"])
+
+
+def _drawn_documents(keyed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``_key, _block, drawn``: the random orders of the documents that the open blocks give."""
+    wanted = blocks.where("open").select("_key", "_block", "place")
+    units = keyed.where("_size > 0").join(wanted, ["_key", "_block"]).groupBy("_key", "_block", "place", "_order").agg(F.sum("_size").alias("size")).checkpoint()
+    counts = units.groupBy("_key", "size", "_block", "place").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("_key", "size").agg(F.sum("n").alias("n")).groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes"))
+    need = blocks.where("open").groupBy("_key").agg(F.max("need").cast("long").alias("need"))
+    picks = sizes.join(need, "_key").select("_key", F.explode(fill(F.col("sizes"), F.col("need"))).alias("x")).select("_key", "x.size", F.col("x.n").alias("wanted"))
+    # The first blocks in line give theirs first; only counts are summed over a whole source.
+    earlier = Window.partitionBy("_key", "size").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    here = (
+        counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        .join(picks, ["_key", "size"])
+        .where("before < wanted")
+        .select("_key", "_block", "size", (F.col("wanted") - F.col("before")).alias("here"))
     )
+    rank = F.row_number().over(Window.partitionBy("_key", "_block", "size").orderBy("_order"))
+    ranked = units.join(here, ["_key", "_block", "size"]).withColumn("rank", rank)
+    return ranked.where("rank <= here").groupBy("_key", "_block").agg(F.collect_list("_order").alias("drawn"))
 
 
 def _split(quotas: Column, left: Column, total: Column, node: Column, seed: int) -> Column:
@@ -140,8 +178,9 @@ def shard_quotas(copies: DataFrame, n_shards: int, seed: int) -> DataFrame:
 
 
 def mixing_plan(keyed: DataFrame, weights: Sequence[float], share: float, max_repeats: int, shard_words: int, seed: int) -> DataFrame:
-    """For each source and block: the shards that take a copy, and how far the last copy goes."""
-    words_of = keyed.groupBy("_key", "_block").agg(F.sum("_size").alias("words")).checkpoint()
+    """For each source and block: the shards that take a whole copy (``taken``), the documents
+    drawn besides, and the shard that takes those (``last``)."""
+    words_of = keyed.groupBy("_key", "_block").agg(F.sum("_size").alias("words"), F.max("_size").alias("longest")).checkpoint()
     targets = source_targets(words_of.groupBy("_key").agg(F.sum("words").alias("source_size")), weights, share, max_repeats).checkpoint()
     mix_words = targets.agg(F.sum("target")).first()[0] or 0
     order = Window.partitionBy("_key").orderBy(F.xxhash64("_key", "_block", F.lit(seed + 2)), "_block")
@@ -153,6 +192,9 @@ def mixing_plan(keyed: DataFrame, weights: Sequence[float], share: float, max_re
         .withColumn("need", F.round(F.col("target") - F.col("full") * F.col("source_size")) - F.col("before"))
         .withColumns({"whole": (F.col("words") > 0) & (F.col("words") <= F.col("need")), "part": (F.col("need") > 0) & (F.col("words") > F.col("need"))})
         .withColumn("copies", F.col("full") + (F.col("whole") | F.col("part")).cast("int"))
+        # Blocks stay open while the longest document would not find room behind them.
+        .withColumn("longest", F.max("longest").over(Window.partitionBy("_key")))
+        .withColumn("open", (F.col("need") + F.col("before") > 0) & (F.col("need") - F.col("words") < OPEN_LONGEST * F.col("longest")))
         .checkpoint()
     )
     # Copies of a source stand in line by pass and permuted block; shards take the next ones.
@@ -165,11 +207,16 @@ def mixing_plan(keyed: DataFrame, weights: Sequence[float], share: float, max_re
         "_key", "shard", F.explode(F.sequence(F.col("upto") - F.col("quota") + 1, F.col("upto"))).alias("at")
     )
     taken = copies.join(places, ["_key", "at"]).groupBy("_key", "_block").agg(F.sort_array(F.collect_list(F.struct("copy", "shard"))).alias("taken"))
+    shards = F.col("taken.shard")
+    partly = F.col("open") & (F.col("copies") > F.col("full"))
+    # Documents from blocks behind the last copy in line go where that copy goes.
+    end = F.max(F.when(partly, F.struct("place", F.element_at(shards, -1).alias("shard")))).over(Window.partitionBy("_key"))
     return (
-        blocks.select("_key", "_block", "source_size", "target", "part")
-        .join(taken, ["_key", "_block"], "left")
-        .join(_partial_blocks(keyed, blocks), "_key", "left")
-        .select("_key", "_block", "source_size", "target", "part", F.col("taken.shard").alias("taken"), "cut", "extra")
+        blocks.join(taken, ["_key", "_block"], "left")
+        .withColumn("last", F.when(partly, F.element_at(shards, -1)).otherwise(end["shard"]))
+        .withColumn("taken", F.when(partly, F.slice(shards, 1, F.size(shards) - 1)).otherwise(shards))
+        .join(_drawn_documents(keyed, blocks), ["_key", "_block"], "left")
+        .select("_key", "_block", "source_size", "target", "taken", "drawn", "last")
         .checkpoint()
     )
 
@@ -187,19 +234,19 @@ def assign_shards(
 
     ``sized`` needs ``doc_id``, ``source`` and ``_size``. A null source is a source of its
     own and the last in order. Rows equal in id and size are taken alike. Documents without
-    words follow their block and add nothing. An empty table gives an empty result.
+    words come with whole copies of their block only. An empty table gives an empty result.
     """
     keyed = _keyed(sized, max(4, math.ceil(sized.count() / BLOCK_ROWS)), seed)
     plan = mixing_plan(keyed.select("_key", "_block", "_order", "_size"), weights, share, max_repeats, shard_words, seed)
     none = F.array().cast("array<int>")
-    is_in = F.coalesce(F.col("_order") <= F.col("cut"), F.lit(False)) | F.coalesce(F.col("_order") == F.col("extra"), F.lit(False))
-    shards = F.when(F.col("part") & ~is_in, F.slice("taken", 1, F.size("taken") - 1)).otherwise(F.col("taken"))
-    clash = [c for c in ("source_size", "target", "shards", "part", "taken", "cut", "extra") if c in sized.columns]
+    taken = F.coalesce("taken", none)
+    shards = F.when(F.array_contains("drawn", F.col("_order")), F.concat(taken, F.array("last"))).otherwise(taken)
+    clash = [c for c in ("source_size", "target", "shards", "taken", "drawn", "last") if c in sized.columns]
     return (
         keyed.drop(*clash)
         .join(plan, ["_key", "_block"], "left")
-        .withColumn("shards", F.coalesce(shards, none))
-        .drop("_key", "_block", "part", "taken", "cut", "extra")
+        .withColumn("shards", shards)
+        .drop("_key", "_block", "taken", "drawn", "last")
     )
 
 
