@@ -27,6 +27,20 @@ def test_blocks_of_broken_markup():
     assert page_blocks('<div class="x y"><a href=">">k</a>')[0] == ("k", ("div x y", "a"), 1)
 
 
+def test_elements_left_open_do_not_hide_the_page():
+    def texts(page):
+        return [b.text for b in page_blocks(page)]
+
+    assert texts("<head><title>t</title><meta charset=x><body><p>a") == ["a"]
+    assert texts("<head><title>t</title><script>'<body>'</script><p>a<p>b") == ["a", "b"]
+    assert texts("<head><script>'<body>'</script><title>t</head><p>a") == ["a"]
+    assert texts('<p>a<svg class="x > y"/>b<p>c<svg><text>no</text></svg>d') == ["ab", "cd"]
+    assert texts("<title-bar>a</title-bar><p>b") == ["a", "b"]
+    for tag in ("noscript", "template", "svg", "iframe", "textarea", "select"):
+        assert texts(f'<p>a<{tag} title="x > y"><p>b') == ["a", "b"]
+    assert texts("<p>a<style>b<p>c") == texts("<p>a<!-- b<p>c") == texts("<p>a<title>b") == ["a"]
+
+
 def test_gradients_match_small_changes():
     rng = np.random.default_rng(0)
     size = block_labeller.PATH_SIZE + block_labeller.WORD_SIZE + block_labeller.MEASURES

@@ -7,11 +7,15 @@ import re
 from typing import NamedTuple
 
 _UNSEEN = "script|style|noscript|template|svg|iframe|textarea|select|title|head"
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+_TAG = rf"<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>{_ATTRIBUTES})>"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{_UNSEEN})\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
-    r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_ATTRIBUTES}/>|<(?P<unseen>{_UNSEEN})(?=[\s/>])[^>]*>|{_TAG}|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+_ONE_TAG = re.compile(_TAG, re.IGNORECASE)
+#: Where an unseen element ends. A head without an end tag ends where the body starts, or earlier.
+_ENDS = {tag: re.compile(rf"</{tag}\s*>" + r"|<body(?=[\s/>])" * (tag == "head"), re.IGNORECASE) for tag in _UNSEEN.split("|")}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -20,6 +24,27 @@ _SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
 _HOLDERS = set("ul ol dl table div article section main body nav aside header footer form blockquote".split())
 
 
+def _behind_unseen(page: str, start: re.Match[str], left_open: set[str]) -> int:
+    """Where the page goes on after the start tag of an unseen element.
+
+    Without an end tag, a script or style takes the rest of the page and a title the text up
+    to the next tag. Of others only the start tag goes: what follows may be the article.
+    ``left_open`` keeps the elements that no later end tag closes.
+    """
+    tag = start["unseen"].lower()
+    end = None if tag in left_open else _ENDS[tag].search(page, start.end())
+    if end and end[0].startswith("</"):
+        return end.end()
+    if not end:
+        left_open.add(tag)
+    if tag in ("script", "style"):
+        return len(page)
+    at = (_ONE_TAG.match(page, start.start()) or start).end()
+    if tag == "title":
+        at = page.find("<", at)
+    return at if at >= 0 else len(page)
+
+
 class Block(NamedTuple):
     """``path``: tag and names of the elements around; ``linked``: characters inside links."""
 
@@ -35,6 +60,7 @@ def page_blocks(page: str) -> list[Block]:
     stack: list[tuple[str, str]] = []
     parts: list[str] = []
     path, linked, at = (), 0, 0
+    left_open: set[str] = set()
 
     def end_block() -> None:
         nonlocal parts, linked
@@ -50,9 +76,9 @@ def page_blocks(page: str) -> list[Block]:
             parts.append(text)
             linked += len(text) * any(tag == "a" for tag, _ in stack)
 
-    for found in _MARKUP.finditer(page):
+    while found := _MARKUP.search(page, at):
         add(page[at : found.start()])
-        at = found.end()
+        at = _behind_unseen(page, found, left_open) if found["unseen"] else found.end()
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
