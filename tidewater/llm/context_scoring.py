@@ -14,11 +14,11 @@ needs memory for one block only.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from tidewater.llm.storage import stored
 ORDER = 5
 #: Bytes of text in one block, and in one of the compressed lots in which its texts travel.
 BLOCK_BYTES = 64 * 2**20
-LOT_BYTES = 2**20
+LOT_BYTES = 4 * 2**20
 
 #: Ends a text, and stands for what is before it. No word holds it.
 END = b"\n"
@@ -42,11 +42,11 @@ SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, count_scor
 def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of the texts and their ends with the ``ORDER`` bytes before it, as whole
     numbers, and where each text starts among them."""
-    joined = np.frombuffer(b"".join(END * ORDER + text + END for text in texts), np.uint8).astype(np.int64)
+    joined = b"".join(END * ORDER + text + END for text in texts)
     size = len(joined) - ORDER
-    grams = joined[:size]
-    for k in range(1, ORDER + 1):
-        grams = (grams << 8) | joined[k : size + k]
+    # Eight bytes from every place on, of which the first ORDER + 1 are kept.
+    eight = np.ndarray(size, ">u8", joined + bytes(7 - ORDER), strides=(1,)).astype(np.uint64)
+    grams = (eight >> np.uint64(8 * (7 - ORDER))).view(np.int64)
     lengths = np.array([len(text) + 1 for text in texts])
     gaps = np.cumsum(lengths[:-1] + ORDER)[:, None] - np.arange(1, ORDER + 1)
     inside = np.ones(size, bool)
@@ -54,13 +54,45 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grams[inside], np.cumsum(lengths) - lengths
 
 
+def _words(texts: list[bytes]) -> pa.ListArray:
+    """The words and the end of each text; texts have one space between words."""
+    return pc.split_pattern(pa.array([text + b" " + END if text else END for text in texts], pa.large_binary()), " ")
+
+
+class PriceTable:
+    """Prices by gram, found through a table of slots rather than by search."""
+
+    def __init__(self, grams: np.ndarray, prices: np.ndarray) -> None:
+        self.bits = max(4, (4 * len(grams)).bit_length())
+        self.grams, self.prices = np.full(1 << self.bits, -1, np.int64), np.zeros(1 << self.bits)
+        slot, rest = self._slot(grams), np.arange(len(grams))
+        while len(rest):  # a gram whose slot is taken moves on to the next one
+            free = rest[self.grams[slot[rest]] == -1]
+            self.grams[slot[free]] = grams[free]
+            placed = self.grams[slot[rest]] == grams[rest]
+            self.prices[slot[rest[placed]]] = prices[rest[placed]]
+            rest = rest[~placed]
+            slot[rest] = (slot[rest] + 1) % len(self.grams)
+
+    def _slot(self, grams: np.ndarray) -> np.ndarray:
+        return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        slot = self._slot(grams)
+        rest = np.flatnonzero(self.grams[slot] != grams)
+        while len(rest):
+            slot[rest] = (slot[rest] + 1) % len(self.grams)
+            rest = rest[self.grams[slot[rest]] != grams[rest]]
+        return self.prices[slot]
+
+
 class _Block:
     """Counts of contexts and words while a block's texts are read."""
 
     def __init__(self, number: int) -> None:
         self.number, self.size = number, 0
-        self.words: Counter[bytes] = Counter()
-        self.grams: list[tuple[np.ndarray, np.ndarray]] = []
+        self.grams: list[pa.Table] = []
+        self.words: list[pa.Table] = []
 
     def lot(self, rows: list[tuple[int | None, bool, bytes]]) -> pa.RecordBatch:
         """Count a lot of texts and pack them."""
@@ -68,9 +100,11 @@ class _Block:
             texts = [text for _, other, text in rows if other == held_out]
             if texts:
                 grams, times = np.unique(_windows(texts)[0], return_counts=True)
-                self.grams.append((grams, times * (not held_out)))
+                self.grams.append(pa.table({"key": grams, "times": times * (not held_out)}))
+                words = pc.value_counts(_words(texts).flatten())
+                self.words.append(pa.table({"key": words.field("values"), "times": words.field("counts").to_numpy() * (not held_out)}))
         if len(self.grams) > 16:
-            self.grams = [self._merged()]
+            self.grams, self.words = [self._merged(self.grams)], [self._merged(self.words)]
         self.size += sum(len(text) for *_, text in rows)
         lot = pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int64(), pa.bool_(), pa.binary()), strict=True)], ["id", "held_out", "text"])
         sink = pa.BufferOutputStream()
@@ -78,12 +112,9 @@ class _Block:
             writer.write_table(lot)
         return self._part(1, texts=[sink.getvalue().to_pybytes()])
 
-    def _merged(self) -> tuple[np.ndarray, np.ndarray]:
-        grams, times = (np.concatenate(side) for side in zip(*self.grams, strict=True))
-        order = np.argsort(grams, kind="stable")
-        grams, times = grams[order], times[order]
-        first = np.flatnonzero(np.append(True, np.diff(grams) != 0))
-        return grams[first], np.add.reduceat(times, first)
+    @staticmethod
+    def _merged(counts: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(counts).group_by("key").aggregate([("times", "sum")]).rename_columns(["key", "times"])
 
     def _part(self, rows: int, **columns) -> pa.RecordBatch:
         kinds = {"texts": pa.binary(), "gram": pa.int64(), "word": pa.binary(), "times": pa.int64()}
@@ -91,14 +122,10 @@ class _Block:
         return pa.RecordBatch.from_arrays([pa.array(np.full(rows, self.number)), *values], ["block", *kinds])
 
     def counts(self) -> Iterator[pa.RecordBatch]:
-        grams, times = self._merged()
-        for at in range(0, len(grams), 2**16):
-            some = grams[at : at + 2**16]
-            yield self._part(len(some), gram=some, times=times[at : at + 2**16])
-        words, times = list(self.words), list(self.words.values())
-        for at in range(0, len(words), 2**14):
-            some = words[at : at + 2**14]
-            yield self._part(len(some), word=some, times=times[at : at + 2**14])
+        for name, counts in (("gram", self.grams), ("word", self.words)):
+            for batch in self._merged(counts).sort_by("key").to_batches(2**15):
+                key = batch["key"] if name == "gram" else batch["key"].cast(pa.binary())
+                yield self._part(batch.num_rows, **{name: key, "times": batch["times"]})
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int, lot_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -107,10 +134,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int, lot_bytes: int)
     block = _Block(number)
     for batch in batches:
         for doc_id, held_out, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "held_out", "text")), strict=True):
-            words = (text or b"").lower().split()
-            tokens = Counter([*words, END])
-            block.words.update(dict.fromkeys(tokens, 0) if held_out else tokens)
-            rows.append((doc_id, held_out, b" ".join(words)))
+            rows.append((doc_id, held_out, b" ".join((text or b"").lower().split())))
             size += len(rows[-1][-1]) + 64
             if size >= lot_bytes:
                 yield block.lot(rows)
@@ -158,38 +182,36 @@ def context_prices(grams: DataFrame) -> DataFrame:
 
 def _score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up prices and counts for each text; a block's contexts and words come before its lots."""
-    number, grams, prices, words, ready = None, [], [], {}, None
+    number, contexts, tokens, ready = None, [], [], None
     for batch in batches:
         blocks = batch["block"].to_numpy()
         starts = np.flatnonzero(np.append(True, np.diff(blocks) != 0)) if len(blocks) else []
         for a, b in zip(starts, [*starts[1:], len(blocks)], strict=True):
             part = batch.slice(a, b - a)
             if blocks[a] != number:
-                number, grams, prices, words, ready = blocks[a], [], [], {}, None
+                number, contexts, tokens, ready = blocks[a], [], [], None
             kind = part["kind"].to_numpy()
-            contexts, tokens = part.filter(pa.array(kind == 0)), part.filter(pa.array(kind == 1))
-            grams.append(contexts["gram"].to_numpy())
-            prices.append(contexts["value"].to_numpy())
-            words.update(zip(tokens["bytes"].to_pylist(), tokens["value"].to_pylist(), strict=True))
+            contexts.append(part.filter(pa.array(kind == 0)).select(["gram", "value"]))
+            tokens.append(part.filter(pa.array(kind == 1)).select(["bytes", "value"]))
             for lot in part["bytes"].filter(pa.array(kind == 2)):
                 if ready is None:
-                    all_grams = np.concatenate(grams)
-                    order = np.argsort(all_grams)
-                    ready = all_grams[order], np.concatenate(prices)[order]
-                yield _score_lot(pa.ipc.open_stream(lot.as_py()).read_all(), *ready, words)
+                    grams, words = pa.Table.from_batches(contexts), pa.Table.from_batches(tokens)
+                    table = PriceTable(*(grams[c].to_numpy() for c in ("gram", "value")))
+                    ready = table, words["bytes"].cast(pa.large_binary()).combine_chunks(), words["value"].to_numpy()
+                yield _score_lot(pa.ipc.open_stream(lot.as_py()).read_all(), *ready)
 
 
-def _score_lot(lot: pa.Table, grams: np.ndarray, prices: np.ndarray, words: dict[bytes, float]) -> pa.RecordBatch:
+def _score_lot(lot: pa.Table, prices: PriceTable, words: pa.Array, times: np.ndarray) -> pa.RecordBatch:
     texts = lot["text"].to_pylist()
-    found, starts = _windows(texts)
-    score = np.add.reduceat(prices[np.searchsorted(grams, found)], starts)
-    tokens = [[*text.split(), END] for text in texts]
-    lengths = np.array([len(t) for t in tokens])
-    times = np.fromiter((words[w] for t in tokens for w in t), float, lengths.sum())
+    grams, starts = _windows(texts)
+    score = np.add.reduceat(prices.of(grams), starts)
+    tokens = _words(texts)
+    lengths = tokens.value_lengths().to_numpy()
+    found = times[pc.index_in(tokens.flatten(), value_set=words).to_numpy()]
     first = np.cumsum(lengths) - lengths
-    sums = np.add.reduceat(times > 0, first, dtype=np.int64), np.add.reduceat(np.log10(times + 1), first)
+    sums = np.add.reduceat(found > 0, first, dtype=np.int64), np.add.reduceat(np.log10(found + 1), first)
     ids, held_out = (lot[c].combine_chunks() for c in ("id", "held_out"))
-    return pa.RecordBatch.from_arrays([ids, held_out, *map(pa.array, (lengths, *sums, score))], [c.split()[0] for c in SCORES.split(", ")])
+    return pa.RecordBatch.from_arrays([ids, held_out, *map(pa.array, (lengths.astype(np.int64), *sums, score))], [c.split()[0] for c in SCORES.split(", ")])
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
