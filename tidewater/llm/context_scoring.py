@@ -29,7 +29,7 @@ from tidewater.llm.storage import stored
 ORDER = 5
 #: Bytes of text in one block, and in one of the compressed lots in which its texts travel.
 BLOCK_BYTES = 64 * 2**20
-LOT_BYTES = 4 * 2**20
+LOT_BYTES = 2**20
 
 #: Ends a text, and stands for what is before it. No word holds it.
 END = b"\n"
@@ -63,7 +63,7 @@ class PriceTable:
     """Prices by gram, found through a table of slots rather than by search."""
 
     def __init__(self, grams: np.ndarray, prices: np.ndarray) -> None:
-        self.bits = max(4, (4 * len(grams)).bit_length())
+        self.bits = max(4, (2 * len(grams)).bit_length())
         self.grams, self.prices = np.full(1 << self.bits, -1, np.int64), np.zeros(1 << self.bits)
         slot, rest = self._slot(grams), np.arange(len(grams))
         while len(rest):  # a gram whose slot is taken moves on to the next one
@@ -198,6 +198,7 @@ def _score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     grams, words = pa.Table.from_batches(contexts), pa.Table.from_batches(tokens)
                     table = PriceTable(*(grams[c].to_numpy() for c in ("gram", "value")))
                     ready = table, words["bytes"].cast(pa.large_binary()).combine_chunks(), words["value"].to_numpy()
+                    contexts, tokens = [], []
                 yield _score_lot(pa.ipc.open_stream(lot.as_py()).read_all(), *ready)
 
 
@@ -231,12 +232,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     parts = stored(texts.mapInArrow(lambda batches: _blocks(batches, *sizes), PARTS))
     by_gram, by_word = (parts.where(F.col(c).isNotNull()).select("block", c, "times") for c in ("gram", "word"))
     grams = stored(by_gram.groupBy("gram").agg(F.sum("times").alias("times")))
-    words = stored(by_word.groupBy("word").agg(F.sum("times").cast("double").alias("value")))
-    n_train, n_distinct = words.agg(F.coalesce(F.sum("value"), F.lit(0.0)).cast("long"), F.count_if(F.col("value") > 0)).first()
+    # Each block has a word once, so its counts are added up in place, without a join.
+    word = Window.partitionBy("word")
+    words = stored(by_word.withColumns({"total": F.sum("times").over(word), "first": F.row_number().over(word.orderBy("block")) == 1}))
+    n_train, n_distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("first") & (F.col("total") > 0))).first()
 
     no_bytes, no_number = F.lit(None).cast("binary"), F.lit(None).cast("long")
     priced = by_gram.join(context_prices(grams), "gram").select("block", F.lit(0).alias("kind"), "gram", no_bytes.alias("bytes"), F.col("price").alias("value"))
-    counted = by_word.join(words, "word").select("block", F.lit(1), no_number, "word", "value")
+    counted = words.select("block", F.lit(1), no_number, "word", F.col("total").cast("double"))
     lots = parts.where(F.col("texts").isNotNull()).select("block", F.lit(2), no_number, "texts", F.lit(None).cast("double"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = priced.union(counted).union(lots).repartition(tasks, "block").sortWithinPartitions("block", "kind")
