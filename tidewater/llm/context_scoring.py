@@ -30,6 +30,8 @@ ORDER = 5
 #: Bytes of text in one block, and in one of the compressed lots in which its texts travel.
 BLOCK_BYTES = 64 * 2**20
 LOT_BYTES = 2**20
+#: Lots whose words are looked up together.
+LOTS_AT_ONCE = 16
 
 #: Ends a text, and stands for what is before it. No word holds it.
 END = b"\n"
@@ -105,6 +107,7 @@ class _Block:
                 self.words.append(pa.table({"key": words.field("values"), "times": words.field("counts").to_numpy() * (not held_out)}))
         if len(self.grams) > 16:
             self.grams, self.words = [self._merged(self.grams)], [self._merged(self.words)]
+            pa.default_memory_pool().release_unused()
         self.size += sum(len(text) for *_, text in rows)
         lot = pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int64(), pa.bool_(), pa.binary()), strict=True)], ["id", "held_out", "text"])
         sink = pa.BufferOutputStream()
@@ -130,6 +133,7 @@ class _Block:
 
 def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int, lot_bytes: int) -> Iterator[pa.RecordBatch]:
     """Read texts into blocks, each with its lots, contexts and words."""
+    pa.set_cpu_count(1)  # a task has one core, and each thread would hold memory of its own
     number, rows, size = TaskContext.get().partitionId() << 32, [], 0
     block = _Block(number)
     for batch in batches:
@@ -182,14 +186,17 @@ def context_prices(grams: DataFrame) -> DataFrame:
 
 def _score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up prices and counts for each text; a block's contexts and words come before its lots."""
-    number, contexts, tokens, ready = None, [], [], None
+    pa.set_cpu_count(1)
+    number, contexts, tokens, lots, ready = None, [], [], [], None
     for batch in batches:
         blocks = batch["block"].to_numpy()
         starts = np.flatnonzero(np.append(True, np.diff(blocks) != 0)) if len(blocks) else []
         for a, b in zip(starts, [*starts[1:], len(blocks)], strict=True):
             part = batch.slice(a, b - a)
             if blocks[a] != number:
-                number, contexts, tokens, ready = blocks[a], [], [], None
+                if lots:
+                    yield from _score_lots(lots, *ready)
+                number, contexts, tokens, lots, ready = blocks[a], [], [], [], None
             kind = part["kind"].to_numpy()
             contexts.append(part.filter(pa.array(kind == 0)).select(["gram", "value"]))
             tokens.append(part.filter(pa.array(kind == 1)).select(["bytes", "value"]))
@@ -199,20 +206,27 @@ def _score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     table = PriceTable(*(grams[c].to_numpy() for c in ("gram", "value")))
                     ready = table, words["bytes"].cast(pa.large_binary()).combine_chunks(), words["value"].to_numpy()
                     contexts, tokens = [], []
-                yield _score_lot(pa.ipc.open_stream(lot.as_py()).read_all(), *ready)
-
-
-def _score_lot(lot: pa.Table, prices: PriceTable, words: pa.Array, times: np.ndarray) -> pa.RecordBatch:
-    texts = lot["text"].to_pylist()
-    grams, starts = _windows(texts)
-    score = np.add.reduceat(prices.of(grams), starts)
-    tokens = _words(texts)
-    lengths = tokens.value_lengths().to_numpy()
-    found = times[pc.index_in(tokens.flatten(), value_set=words).to_numpy()]
-    first = np.cumsum(lengths) - lengths
-    sums = np.add.reduceat(found > 0, first, dtype=np.int64), np.add.reduceat(np.log10(found + 1), first)
-    ids, held_out = (lot[c].combine_chunks() for c in ("id", "held_out"))
-    return pa.RecordBatch.from_arrays([ids, held_out, *map(pa.array, (lengths.astype(np.int64), *sums, score))], [c.split()[0] for c in SCORES.split(", ")])
+                    pa.default_memory_pool().release_unused()
+                lots.append(lot.as_py())
+                if len(lots) == LOTS_AT_ONCE:
+                    yield from _score_lots(lots, *ready)
+                    lots = []
+    if lots:
+        yield from _score_lots(lots, *ready)
+
+
+def _score_lots(lots: list[bytes], prices: PriceTable, words: pa.Array, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+    tables = [pa.ipc.open_stream(lot).read_all() for lot in lots]
+    tokens = [_words(table["text"].to_pylist()) for table in tables]
+    # Looking words up takes a hash table of all the block's words, so it is done for many lots at once.
+    found = times[pc.index_in(pa.chunked_array([t.flatten() for t in tokens]), value_set=words).to_numpy()]
+    for table, lengths in zip(tables, (t.value_lengths().to_numpy() for t in tokens), strict=True):
+        own, found = np.split(found, [lengths.sum()])
+        grams, starts = _windows(table["text"].to_pylist())
+        first = np.cumsum(lengths) - lengths
+        sums = np.add.reduceat(own > 0, first, dtype=np.int64), np.add.reduceat(np.log10(own + 1), first), np.add.reduceat(prices.of(grams), starts)
+        ids, held_out = (table[c].combine_chunks() for c in ("id", "held_out"))
+        yield pa.RecordBatch.from_arrays([ids, held_out, *map(pa.array, (lengths.astype(np.int64), *sums))], [c.split()[0] for c in SCORES.split(", ")])
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
