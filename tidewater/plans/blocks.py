@@ -432,15 +432,11 @@ def block_split_resume(
 TENDER_TYPES = {"store": "string", "business_date": "date", "tender": "string", "amount": "double", "checks": "int"}
 
 
-def _tender_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    headers = drops.csv_headers(selected_files(spark, data_dir, prefix=TENDER_PREFIX))
-    return headers.select("file_name", "header")
-
-
 def union_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct column set among the readable dated tender files, with how many files
     have it and the first of them; a strict union by name needs exactly one row."""
-    sets = _tender_headers(spark, data_dir).select("file_name", F.array_sort("header").alias("columns"))
+    headers = drops.written_headers(selected_files(spark, data_dir, prefix=TENDER_PREFIX))
+    sets = headers.select("file_name", F.array_sort("header").alias("columns"))
     return sets.groupBy("columns").agg(
         F.count(F.lit(1)).alias("n_files"), F.min("file_name").alias("first_file")
     )
@@ -449,16 +445,15 @@ def union_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tender_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """The tender records as text, columns matched by header name, and the column names in
     the order that most files write them (ties: the first file's order)."""
-    headers = _tender_headers(spark, data_dir)
-    orders = headers.groupBy("header").agg(F.count(F.lit(1)).alias("n"), F.min("file_name").alias("f")).checkpoint()
+    files = selected_files(spark, data_dir, prefix=TENDER_PREFIX)
+    orders = drops.csv_headers(files).groupBy("header").agg(F.count(F.lit(1)).alias("n"), F.min("file_name").alias("f")).checkpoint()
     if orders.select(F.array_sort("header").alias("columns")).distinct().limit(2).count() > 1:
         raise ValueError("tender files have different column sets; see union_strict_check")
     first = orders.orderBy(F.desc("n"), "f").select("header").first()
     names = list(first["header"]) if first else list(TENDER_TYPES)
     if len(set(names)) != len(names):
         raise ValueError("the tender header has repeated names")
-    files = selected_files(spark, data_dir, prefix=TENDER_PREFIX)
-    recs = drops.csv_fields(drops.csv_records(files), len(names))
+    recs = drops.csv_records(files)
     return recs.select("file_name", "line_no", *[F.col("fields").getItem(n).alias(n) for n in names]), names
 
 

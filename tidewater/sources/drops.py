@@ -5,18 +5,23 @@ A drop file is one row of the folder listing: ``folder``, ``file_name``, ``mtime
 prefix and ends in a business date of its range, turns each readable file into one row
 per non-blank line and tags each line with its first three characters.
 
-Everything here is a built-in column expression, so the whole scan is one narrow,
-code-generated stage: no Python worker touches a line.
+Lines are tagged by built-in column expressions, so that scan is one narrow, code-generated
+stage: no Python worker touches a line. Comma CSV files are read in Python workers, since a
+quoted value may hold a line break.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import file_name_date, record_tag
+from tidewater.sources.csv_text import file_records
 
 # White space as Python's str.strip() removes it (ASCII and Unicode spaces).
 _WS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
@@ -104,22 +109,60 @@ def tagged_lines(files: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def csv_headers(files: DataFrame) -> DataFrame:
-    """The readable files with ``header``, the first non-blank line split on commas (names
-    kept exactly as written), and its line number ``header_line``. Read from the start of
-    each file, so lines are neither split nor gathered for it."""
+def written_headers(files: DataFrame) -> DataFrame:
+    """The readable files with ``header``, the first non-blank line split on commas, names
+    kept exactly as written. Read from the start of each file, without Python."""
     readable = with_text(files).where(F.col("status") == "ok")
     first = F.substring_index(F.regexp_replace("text", rf"^{_WS}+|{_WS}+$", ""), "\n", 1)
-    lead = F.regexp_extract("text", rf"^({_WS}*)", 1)
-    return readable.select(
-        *files.columns, F.split(first, ",", -1).alias("header"), (_newlines(lead) + 1).alias("header_line")
-    )
+    return readable.select(*files.columns, F.split(first, ",", -1).alias("header"))
+
+
+def _csv_rows(batches: Iterator[pa.RecordBatch], last: int | None) -> Iterator[pa.RecordBatch]:
+    """Header and records of each file, its first ``last`` ones or all."""
+    for batch in batches:
+        for name, size, body in zip(*(batch[c].to_pylist() for c in ("file_name", "size", "body")), strict=True):
+            found = itertools.islice(file_records(body), last)
+            header = next(found, (0, []))[1]
+            for some in itertools.batched(itertools.chain([(None, None)], found), 4096):
+                lines, fields = zip(*some, strict=True)
+                n = len(some)
+                columns = [pa.array([name] * n, pa.string()), pa.array([size] * n, pa.int64()), pa.array([header] * n, pa.list_(pa.string()))]
+                columns += [pa.array(lines, pa.int32()), pa.array(fields, pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, ["file_name", "size", "header", "line_no", "record"])
+
+
+_CSV_SCHEMA = "file_name string, size long, header array<string>, line_no int, record array<string>"
+
+
+def _readable(files: DataFrame) -> DataFrame:
+    return with_text(files).where(F.col("status") == "ok").select("file_name", "size", "body")
+
+
+def csv_headers(files: DataFrame) -> DataFrame:
+    """``file_name``, ``size`` and ``header`` of the readable comma CSV files: the names of the
+    first record, read by the rules of :func:`csv_records`. Only that record is parsed."""
+    return _readable(files).mapInArrow(lambda b: _csv_rows(b, 1), _CSV_SCHEMA).select("file_name", "size", "header")
+
+
+def csv_records(files: DataFrame) -> DataFrame:
+    """The records of the readable comma CSV files: ``file_name``, ``header``, ``line_no`` (the
+    line on which the record starts) and ``fields``, a map from column name to text.
+
+    Names and values may be quoted and then hold commas and line breaks. A byte order mark,
+    line ends of any system, and blank lines are no part of them. Empty text is null, as is a
+    value that a short record lacks; values beyond the header are left out. Of columns with
+    the same name the first counts.
+    """
+    rows = _readable(files).mapInArrow(lambda b: _csv_rows(b, None), _CSV_SCHEMA).where(F.col("line_no").isNotNull())
+    names = F.array_distinct("header")
+    value = F.transform(names, lambda n: F.get("record", (F.array_position(F.col("header"), n) - 1).cast("int")))
+    return rows.select("file_name", "header", "line_no", F.map_from_arrays(names, F.transform(value, lambda v: F.when(v != "", v))).alias("fields"))
 
 
 def csv_file_rejects(files: DataFrame) -> DataFrame:
     """Comma CSV drop files to hold back, one row each: ``file_name``, ``reason`` and
     ``size``. Reasons: ``not_utf8`` or ``empty`` (the file cannot be read),
-    ``bad_header`` (a blank or repeated column name) or ``column_set`` (its columns
+    ``bad_header`` (none, or a blank or repeated column name) or ``column_set`` (its columns
     differ from the set most files with a good header share; a tie goes to the set
     whose first file name sorts first).
 
@@ -127,8 +170,8 @@ def csv_file_rejects(files: DataFrame) -> DataFrame:
     with one row per distinct set, and its single winner (a top-1, so of bounded size) is
     broadcast back onto the per-file headers. No file body reaches the driver.
     """
-    heads = csv_headers(files).select("file_name", "size", "header")
-    bad = F.exists("header", lambda name: F.trim(name) == "") | (
+    heads = csv_headers(files)
+    bad = (F.size("header") == 0) | F.exists("header", lambda name: F.trim(name) == "") | (
         F.size(F.array_distinct("header")) != F.size("header")
     )
     heads = heads.withColumn("_bad", bad).withColumn("columns", F.array_sort("header"))
@@ -147,22 +190,3 @@ def csv_file_rejects(files: DataFrame) -> DataFrame:
     )
     bad_header = heads.where(F.col("_bad")).select("file_name", F.lit("bad_header").alias("reason"), "size")
     return rejects(files).unionByName(bad_header).unionByName(off_set)
-
-
-def csv_records(files: DataFrame) -> DataFrame:
-    """Comma CSV drop files as records: ``file_name``, ``header``, ``line_no`` and the
-    raw ``line`` of every non-blank line after the header."""
-    lines = tagged_lines(csv_headers(files), extra=("header", "header_line"))
-    return lines.where(F.col("line_no") > F.col("header_line")).select("file_name", "header", "line_no", "line")
-
-
-def csv_fields(records: DataFrame, width: int) -> DataFrame:
-    """Adds ``fields``: header name -> text of each record (empty text is null), for
-    headers of at most ``width`` names, parsed with the CSV quoting rules of
-    ``from_csv`` so quoted fields may hold commas."""
-    schema = ", ".join(f"c{i} STRING" for i in range(width))
-    parsed = F.from_csv(F.col("line"), schema)
-    values = F.array(*[parsed.getField(f"c{i}") for i in range(width)])
-    values = F.slice(values, 1, F.size("header"))
-    values = F.transform(values, lambda v: F.when(v != "", v))
-    return records.withColumn("fields", F.map_from_arrays(F.col("header"), values))

@@ -18,7 +18,6 @@ import io
 import itertools
 import lzma
 import struct
-import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import export_key_day, na_to_null
 from tidewater.operators.relational import join_small
+from tidewater.sources.csv_text import records
 
 MEMBERS = "members-data"
 VOUCHERS = "member-vouchers"
@@ -101,18 +101,11 @@ def _open_zip(body: bytes | None) -> zipfile.ZipFile | None:
         return None
 
 
-def _records(text: io.TextIOBase) -> Iterator[list[str]]:
-    """CSV records with standard double-quote rules and fields of any length; blank lines
-    are not records."""
-    csv.field_size_limit(sys.maxsize)
-    return (rec for rec in csv.reader(text) if rec)
-
-
 def _first_record(z: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[str, list[str] | None]:
     """(status, header) of a CSV member from its beginning; the rest is not unpacked."""
     try:
         with z.open(info) as raw:
-            header = next(_records(io.TextIOWrapper(raw, "utf-8-sig", newline="")), None)
+            header = next(records(io.TextIOWrapper(raw, "utf-8-sig", newline="")), None)
     except UnicodeDecodeError:
         return "not_utf8", None
     except csv.Error:
@@ -126,7 +119,7 @@ def _whole_member(z: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[str, str,
     """(status, text, number of records with the header) of a CSV member read to its end."""
     try:
         text = z.read(info).decode("utf-8-sig")
-        n = sum(1 for _ in _records(io.StringIO(text, newline="")))
+        n = sum(1 for _ in records(io.StringIO(text, newline="")))
     except UnicodeDecodeError:
         return "not_utf8", "", 0
     except csv.Error:
@@ -226,7 +219,7 @@ def _record_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 status, text, _ = _whole_member(z, info)
                 if status != "ok":
                     continue
-                recs = _records(io.StringIO(text, newline=""))
+                recs = records(io.StringIO(text, newline=""))
                 names = _unique_names(next(recs))
                 for no, rec in enumerate(recs, start=1):
                     rec += [None] * (len(names) - len(rec))
@@ -263,7 +256,7 @@ def _table_rows(columns: list[str]):
                 if status != "ok":
                     yield batch(place, [None], status, country, nothing)
                     continue
-                recs = _records(io.StringIO(text, newline=""))
+                recs = records(io.StringIO(text, newline=""))
                 names = _unique_names(next(recs))
                 at = [names.index(c) if c in names else len(names) for c in columns]
                 for some in itertools.batched(enumerate(recs, start=1), _OUT_BATCH):
