@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from tidewater.plans import blocks, warehouse
+from tidewater.plans import blocks, takings, warehouse
 from tidewater.plans.resumable import RunStopped
 from tidewater.sources import drops
 
@@ -178,3 +178,49 @@ def test_csv_file_rejects_tie_goes_to_first_file(spark):
     picked = drops.select_files(spark.createDataFrame(rows, SCHEMA), "db", "tender", dt.date(2024, 1, 1), dt.date(2024, 2, 29))
     got = [(r["file_name"], r["reason"]) for r in drops.csv_file_rejects(picked).collect()]
     assert got == [("tender_ST1_T1_2024-01-03", "column_set")]
+
+
+def test_csv_files_read_like_csv(spark, tmp_path):
+    # Made-up tender files: Windows line ends, quoted names, a byte order mark, and a line
+    # break, a comma and a quote inside quoted values.
+    names = ["tender_ST1_T1_2024-01-02", "tender_ST1_T1_2024-01-03", "tender_ST1_T1_2024-01-04", "tender_ST1_T1_2024-01-05"]
+    bodies = [
+        b"store,business_date,tender,amount,checks\r\nST1,2024-01-02,cash,1.5,1\r\n\r\nST1,2024-01-02,card,2,2\r\n",
+        b'"store","business_date","tender","amount","checks"\n"ST1","2024-01-03","qr, ""new""","3","3"\n',
+        b"\xef\xbb\xbf\n  store,business_date,tender,amount,checks\nST1,2024-01-04,cash,4,4\n",
+        b'checks,amount,tender,business_date,store\n5,5,"gift\ncard",2024-01-05,"ST1"\n6,6,tab,2024-01-05\n',
+    ]
+    folder = _as_table(spark, tmp_path, list(zip(names, bodies, strict=True)))
+    rows = {(r["tender"], r["store"], str(r["business_date"]), r["amount"], r["checks"]) for r in blocks.inferred_csv_scan(spark, folder).collect()}
+    assert rows == {
+        ("cash", "ST1", "2024-01-02", 1.5, 1), ("card", "ST1", "2024-01-02", 2.0, 2), ('qr, "new"', "ST1", "2024-01-03", 3.0, 3),
+        ("cash", "ST1", "2024-01-04", 4.0, 4), ("gift\ncard", "ST1", "2024-01-05", 5.0, 5), ("tab", None, "2024-01-05", 6.0, 6),
+    }
+    assert blocks.tender_totals(spark, folder).count() == 5
+    assert blocks.tender_file_rejects(spark, folder).count() == 0
+    lines = drops.csv_records(blocks.selected_files(spark, folder, prefix="tender")).select("file_name", "line_no").collect()
+    assert sorted((r["file_name"][-1], r["line_no"]) for r in lines) == [("2", 2), ("2", 4), ("3", 2), ("4", 3), ("5", 2), ("5", 4)]
+
+
+def test_declared_takings_meet_payments(spark, tmp_path):
+    # Made-up check with payments of two kinds, in a file and its copy, and two tender files.
+    pos = (
+        b"SUM|index|guestcheckid|store|business_date\nSUM|1|G1|ST1|2024-01-02\nSUM|2|G2||someday\n"
+        b"CTD|index|guestcheckid|tender|amount\nCTD|1|G1|cash|4\nCTD|2|G1|cash|1\nCTD|3|G1|card|x\nCTD|4|G2||2\nCTD|5|G9|cash|7\n"
+    )
+    folder = _as_table(spark, tmp_path, [("pos_ST1_T1_2024-01-02", pos), ("pos_copy_T1_2024-01-02", pos)])
+    finance = [
+        ("tender_ST1_F0_2024-01-02", b'\xef\xbb\xbfremark,store,business_date,tender,amount,checks\r\n"a, b\nc",ST1,2024-01-02,cash,5.00,9\r\n'),
+        ("tender_ST1_F1_2024-01-02", b"store,business_date,tender,amount\n,never,,1\nST1,2024-1-2,qr,\n"),
+        ("tender_ST1_F2_2024-01-02", b"ST1,2024-01-02,cash,100\nST1,2024-01-02,card,100\n"),
+        ("tender_ST1_F3_2024-01-02", b"store,amount\xff\n"),
+    ]
+    rows = [("finance", n, T0, len(b), bytearray(b)) for n, b in finance]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/tender_drops.parquet")
+    got = {(r["store"], str(r["business_date"]), r["tender"]): tuple(r)[3:] for r in takings.tender_reconciliation(spark, folder).collect()}
+    assert got == {
+        ("ST1", "2024-01-02", "cash"): (5.0, 5.0, 1, True),
+        ("ST1", "2024-01-02", "card"): (None, None, 1, False),
+        ("ST1", "2024-01-02", "qr"): (None, None, 0, False),
+        (None, "None", None): (1.0, 2.0, 1, False),
+    }

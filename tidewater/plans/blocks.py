@@ -321,7 +321,7 @@ def block_header_drift(spark: SparkSession, data_dir: str, tags: Sequence[str] =
 # ---------------------------------------------------------------------------------------
 
 
-def _store_of(file_name: Column) -> Column:
+def store_of(file_name: Column) -> Column:
     """The text between the first 'pos_' of a file name and the next '_'."""
     after = F.expr("substr(file_name, instr(file_name, 'pos_') + 4)")
     return F.when(F.instr(file_name, "pos_") > 0, F.substring_index(after, "_", 1))
@@ -334,7 +334,7 @@ def kitchen_records_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     secs = plain_number(F.col("fields")["bump_secs"])
     return (
         kds.select(
-            _store_of(F.col("file_name")).alias("store"),
+            store_of(F.col("file_name")).alias("store"),
             F.col("fields")["station"].alias("station"),
             secs.alias("secs"),
         )
@@ -511,7 +511,7 @@ def menu_item_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     price = plain_number(F.col("fields")["price"])
     return (
         cmi.select(
-            _store_of(F.col("file_name")).alias("store"),
+            store_of(F.col("file_name")).alias("store"),
             F.col("fields")["menu_item"].alias("menu_item"),
             qty.alias("qty"),
             (qty * price).alias("amount"),

@@ -129,14 +129,14 @@ FROM lines l LEFT JOIN rows d ON d.file_name = l.file_name AND d.line_no = l.lin
 GROUP BY l.file_name
 """
 
-_NUMBER = r"CASE WHEN regexp_matches(trim(X), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(X) AS DOUBLE) END"
+NUMBER = r"CASE WHEN regexp_matches(trim(X), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(X) AS DOUBLE) END"
 
 CHECK_TOTALS_SQL = SPLIT_ROWS_CTE + f"""
 SELECT fields['store'] AS store, fields['business_date'] AS business_date, count(*) AS n_rows,
        count(DISTINCT fields['guestcheckid']) AS n_checks,
-       sum({_NUMBER.replace('X', "fields['net']")}) AS net_total,
-       sum({_NUMBER.replace('X', "fields['tax']")}) AS tax_total,
-       sum({_NUMBER.replace('X', "fields['covers']")}) AS covers_total
+       sum({NUMBER.replace('X', "fields['net']")}) AS net_total,
+       sum({NUMBER.replace('X', "fields['tax']")}) AS tax_total,
+       sum({NUMBER.replace('X', "fields['covers']")}) AS covers_total
 FROM rows WHERE tag = 'SUM' GROUP BY 1, 2
 """
 
@@ -144,7 +144,7 @@ KITCHEN_TIMES_SQL = SPLIT_ROWS_CTE + f""",
 kds AS (
   SELECT CASE WHEN strpos(file_name, 'pos_') > 0
               THEN split_part(substr(file_name, strpos(file_name, 'pos_') + 4), '_', 1) END AS store,
-         fields['station'] AS station, {_NUMBER.replace('X', "fields['bump_secs']")} AS secs
+         fields['station'] AS station, {NUMBER.replace('X', "fields['bump_secs']")} AS secs
   FROM rows WHERE tag = 'KDS'
 )
 SELECT store, station, count(*) AS n_records, count(secs) AS n_timed,
@@ -233,8 +233,8 @@ cmi AS (
   SELECT CASE WHEN strpos(file_name, 'pos_') > 0
               THEN split_part(substr(file_name, strpos(file_name, 'pos_') + 4), '_', 1) END AS store,
          fields['menu_item'] AS menu_item,
-         {_NUMBER.replace('X', "fields['qty']")} AS qty,
-         {_NUMBER.replace('X', "fields['price']")} AS price
+         {NUMBER.replace('X', "fields['qty']")} AS qty,
+         {NUMBER.replace('X', "fields['price']")} AS price
   FROM rows WHERE tag = 'CMI'
 )
 SELECT store, menu_item, count(*) AS n_lines, sum(qty) AS qty_total, sum(qty * price) AS amount_total
