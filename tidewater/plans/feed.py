@@ -21,6 +21,7 @@ from tidewater.operators.relational import distinct_rows, keep_first, union_drif
 from tidewater.plans.resumable import RunStopped, WaveRun
 from tidewater.session import new_run_dir
 from tidewater.sources import feed as fd
+from tidewater.sources.feed_reader import Fetch, Slice, read_feed
 from tidewater.sources.tables import read_table
 
 START = dt.date(2024, 1, 1)
@@ -210,6 +211,30 @@ def select_fields(
     return rows.select(*_projected(fields))
 
 
+def feed_pushdown_read(
+    spark: SparkSession,
+    fetch: Fetch,
+    slices: Sequence[Slice],
+    fields: Sequence[str] = ("InventTransId", "ItemId", "Qty", "TransDate"),
+    limit: int = 100_000,
+    start: dt.date = START,
+    end: dt.date = END,
+    output_path: str | None = None,
+) -> DataFrame:
+    """The wanted fields of at most ``limit`` records of each slice in the day range, fetched
+    from the feed by requests that ask for just that.
+
+    The feed is asked once: what it sends is written to ``fetched`` below ``output_path``, and
+    the slices that failed are listed in ``failed_slices`` beside it."""
+    path = output_path or new_run_dir(spark, "feed_pushdown_read")
+    wanted = F.col("FetchDate").between(F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"), F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"))
+    read_feed(spark, fetch, slices, fields, limit).where(wanted).write.mode("errorifexists").parquet(f"{path}/fetched")
+    fetched = spark.read.parquet(f"{path}/fetched")
+    failed = F.col("failed_stage").isNotNull()
+    fetched.where(failed).select("endpoint", "Country", "FetchDate", "failed_stage", "failed_status").write.parquet(f"{path}/failed_slices")
+    return fetched.where(~failed).drop("failed_stage", "failed_status")
+
+
 # Two sales entities by address, with the table that holds each one's records, and the
 # date field by text in the address.
 SALES_ENTITIES = (("/data/SalesOrders", "orders"), ("/data/SalesOrderLines", "lineitem"))
