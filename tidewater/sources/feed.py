@@ -81,18 +81,19 @@ def feed_log(responses: DataFrame, accounts: DataFrame) -> DataFrame:
     return join_small(responses, acc, "country")
 
 
+def page_body() -> dict[str, Column]:
+    """``next_url`` and ``n_records`` of a page response: null and 0 for any other, and for a
+    body that is not a JSON object with a text link and a list of records."""
+    body = F.when((F.col("kind") == "page") & (F.col("status") == 200), F.from_json("body", _PAGE_SCHEMA))
+    return {"next_url": body["@odata.nextLink"], "n_records": F.when(body["value"].isNotNull(), F.size(body["value"])).otherwise(0)}
+
+
 def page_links(log: DataFrame) -> DataFrame:
     """One row per page response with the next link of its body (null when the status
     is not 200 or the body is not a JSON object with a text link) and its record count."""
-    pages = log.where(F.col("kind") == "page")
-    body = F.when(F.col("status") == 200, F.from_json("body", _PAGE_SCHEMA))
-    return pages.select(*SLICE, "response_id", "request_url", "status", body.alias("_body")).select(
-        *SLICE,
-        "response_id",
-        "request_url",
-        "status",
-        F.col("_body")["@odata.nextLink"].alias("next_url"),
-        F.when(F.col("_body")["value"].isNotNull(), F.size(F.col("_body")["value"])).otherwise(0).alias("n_records"),
+    body = page_body()
+    return log.where(F.col("kind") == "page").select(
+        *SLICE, "response_id", "request_url", "status", *[value.alias(name) for name, value in body.items()]
     )
 
 
