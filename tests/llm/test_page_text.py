@@ -1,3 +1,6 @@
+import time
+import tracemalloc
+
 import numpy as np
 
 from tidewater.llm import block_labeller, page_text
@@ -41,6 +44,29 @@ def test_elements_left_open_do_not_hide_the_page():
     assert texts("<p>a<style>b<p>c") == texts("<p>a<!-- b<p>c") == texts("<p>a<title>b") == ["a"]
 
 
+def test_quotes_count_only_as_values():
+    texts = lambda page: [b.text for b in page_blocks(page)]
+    assert texts("<p data=it's>One.</p><p>Two, don't stop.</p><p>Three.</p>") == ["One.", "Two, don't stop.", "Three."]
+    assert texts("""<p title="a > b" x='>'>One.<p title="open>Two.""") == ["One.", "Two."]
+
+
+def test_long_and_broken_pages_take_seconds():
+    # Made-up pages of about a megabyte: tags cut off, elements left open, and many short blocks.
+    start = time.monotonic()
+    assert [b.text for b in page_blocks("<p>a" + "<a " * 350_000)][0].startswith("a")
+    assert len(page_blocks("<b>x" * 250_000)) == 1
+    assert len(page_blocks("<div>x" * 150_000)) == 150_000
+    assert page_blocks("<b>" * 150_000 + "</i>" * 150_000 + "x")[0].path == ("b",)
+    assert len(page_blocks("<b>" * 100_000 + "<li>x" * 100_000)) == 100_000
+    long, short = (page_blocks(f"<ul>{'<li>An item.</li>' * n}</ul>") for n in (50_000, 20))
+    tracemalloc.start()
+    chances = block_labeller.BlockLabeller().label([block_labeller.features(b) for b in (long, *[short] * 63)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(c) for c in chances] == [50_000] + [20] * 63
+    assert peak < 500e6 and time.monotonic() - start < 60
+
+
 def test_gradients_match_small_changes():
     rng = np.random.default_rng(0)
     size = block_labeller.PATH_SIZE + block_labeller.WORD_SIZE + block_labeller.MEASURES

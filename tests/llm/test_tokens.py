@@ -27,6 +27,15 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     assert cut(130, 64) == [(0, 2), (2, 66), (66, 130)]
 
 
+def test_very_long_white_space(spark):
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 1_000_000, "word " * 400_000]
+    pieces = document_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2048)
+    found = defaultdict(list)
+    for r in pieces.orderBy("doc_id", "piece").collect():
+        found[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert found == {k: _ids(t) for k, t in enumerate(texts)}
+
+
 def test_sequences_are_gapless_and_few(spark):
     rng = random.Random(4)
     pieces = spark.createDataFrame([(k, rng.randint(1, 100)) for k in range(4000)], "doc_id long, length long")

@@ -22,6 +22,8 @@ from tidewater.llm.page_blocks import Block, page_blocks
 PATH_SIZE, WORD_SIZE, MEASURES = 256, 32, 6
 HIDDEN = 16
 TRAINING_PAGES, EPOCHS, BATCH = 700, 12, 12
+#: Blocks, with padding, that are labelled at once.
+CELLS = 2**14
 
 _NAME_PARTS = re.compile(r"[a-z]+")
 
@@ -65,7 +67,7 @@ class Direction:
         self.w = weights
         self.inputs = len(weights) - HIDDEN
 
-    def forward(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    def forward(self, x: np.ndarray, mask: np.ndarray, learning: bool = True) -> np.ndarray:
         steps, rows, _ = x.shape
         from_input = x @ self.w[: self.inputs]
         h = c = np.zeros((rows, HIDDEN), np.float32)
@@ -76,7 +78,8 @@ class Direction:
             g, m = np.tanh(z[:, 3 * HIDDEN :]), mask[t][:, None]
             new = f * c + i * g
             tanh = np.tanh(new)
-            self.kept.append((i, f, o, g, c, tanh, h))
+            if learning:
+                self.kept.append((i, f, o, g, c, tanh, h))
             h, c = m * o * tanh + (1 - m) * h, m * new + (1 - m) * c
             out[t] = h
         return out
@@ -104,23 +107,25 @@ class BlockLabeller:
         both = [rng.normal(0, scale, (size + HIDDEN, 4 * HIDDEN)).astype(np.float32) for _ in range(2)]
         self.weights = [*both, rng.normal(0, 0.1, 2 * HIDDEN + size + 1).astype(np.float32)]
 
-    def _run(self, pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[Direction]]:
+    def _run(self, pages: list[np.ndarray], learning: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[Direction]]:
         x = np.zeros((max(map(len, pages)), len(pages), pages[0].shape[1]), np.float32)
         mask = np.zeros(x.shape[:2], np.float32)
         for k, page in enumerate(pages):
             x[: len(page), k], mask[: len(page), k] = page, 1
         runs = [Direction(self.weights[0]), Direction(self.weights[1])]
         # The last layer sees what both directions say of a block, and the block itself.
-        states = np.concatenate([runs[0].forward(x, mask), runs[1].forward(x[::-1], mask[::-1])[::-1], x], axis=2)
+        states = np.concatenate([runs[0].forward(x, mask, learning), runs[1].forward(x[::-1], mask[::-1], learning)[::-1], x], axis=2)
         return _sigmoid(states @ self.weights[2][:-1] + self.weights[2][-1]), mask, states, runs
 
     def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """For each page, the chance of each block to belong to the article."""
         found: list[np.ndarray] = [np.zeros(0, np.float32)] * len(pages)
         by_length = sorted((k for k in range(len(pages)) if len(pages[k])), key=lambda k: len(pages[k]))
-        for at in range(0, len(by_length), 64):
-            some = by_length[at : at + 64]
-            chance = self._run([pages[k] for k in some])[0]
+        while by_length:
+            # Pages are padded to the longest among them, so few long ones go together.
+            some = by_length[-max(1, min(64, CELLS // len(pages[by_length[-1]]))) :]
+            del by_length[-len(some) :]
+            chance = self._run([pages[k] for k in some], learning=False)[0]
             for column, k in enumerate(some):
                 found[k] = chance[: len(pages[k]), column]
         return found

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 _UNSEEN = "script|style|noscript|template|svg|iframe|textarea|select|title|head"
-_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+#: A quote opens a value only right after an equals sign; what was read is not tried again.
+_ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _TAG = rf"<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>{_ATTRIBUTES})>"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_ATTRIBUTES}/>|<(?P<unseen>{_UNSEEN})(?=[\s/>])[^>]*>|{_TAG}|<[!?][^>]*>",
+    rf"(?P<comment><!--)|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>|<(?P<unseen>{_UNSEEN})(?=[\s/>])[^>]*>|{_TAG}|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 _ONE_TAG = re.compile(_TAG, re.IGNORECASE)
@@ -46,7 +48,7 @@ def _behind_unseen(page: str, start: re.Match[str], left_open: set[str]) -> int:
 
 
 class Block(NamedTuple):
-    """``path``: tag and names of the elements around; ``linked``: characters inside links."""
+    """``path``: tag and names of the different elements around; ``linked``: characters inside links."""
 
     text: str
     path: tuple[str, ...]
@@ -57,27 +59,41 @@ def page_blocks(page: str) -> list[Block]:
     """The blocks in page order, without empty ones. Character references are decoded and
     white space is one space. Markup may be broken off or left open anywhere."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str]] = []
+    # Per open element: its tag, the different elements it lies in, and the open links.
+    stack: list[tuple[str, tuple[str, ...], int]] = []
     parts: list[str] = []
-    path, linked, at = (), 0, 0
+    path: tuple[str, ...] | None = None  # of the block's first text
+    linked = at = 0
     left_open: set[str] = set()
+    still_open: Counter[str] = Counter()
 
     def end_block() -> None:
-        nonlocal parts, linked
+        nonlocal parts, linked, path
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
             blocks.append(Block(text, path, linked))
-        parts, linked = [], 0
+        parts, linked, path = [], 0, None
 
     def add(text: str) -> None:
         nonlocal path, linked
         if text:
-            if not parts or not "".join(parts).strip():
-                path = tuple(element for _, element in stack)
+            _, around, links = stack[-1] if stack else ("", (), 0)
+            if path is None and not text.isspace():
+                path = around
             parts.append(text)
-            linked += len(text) * any(tag == "a" for tag, _ in stack)
+            linked += len(text) * (links > 0)
 
-    while found := _MARKUP.search(page, at):
+    def close(depth: int) -> None:
+        still_open.subtract(tag for tag, _, _ in stack[depth:])
+        del stack[depth:]
+
+    # No tag or comment ends behind the last ">".
+    last = page.rfind(">") + 1
+    while found := _MARKUP.search(page, at, last):
         add(page[at : found.start()])
+        if found["comment"]:
+            end = page.find("-->", found.end())
+            at = end + 3 if end >= 0 else len(page)
+            continue
         at = _behind_unseen(page, found, left_open) if found["unseen"] else found.end()
         tag = (found["tag"] or "").lower()
         if not tag:
@@ -87,21 +103,20 @@ def page_blocks(page: str) -> list[Block]:
         elif tag not in _INLINE:
             end_block()
         if found["close"]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
+            if still_open[tag]:
+                close(next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag))
             continue
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth][0] in _SIBLINGS.get(tag, ()):
-                del stack[depth:]
-                break
-            if stack[depth][0] in _HOLDERS:
-                break
+        if any(still_open[t] for t in _SIBLINGS.get(tag, ())):
+            depth = next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] in _SIBLINGS[tag] or stack[k][0] in _HOLDERS)
+            if stack[depth][0] in _SIBLINGS[tag]:
+                close(depth)
         if tag not in _EMPTY:
             names = " ".join("".join(m) for m in _NAMES.findall(found["rest"])) if "=" in found["rest"] else ""
-            stack.append((tag, f"{tag} {names}" if names else tag))
-    # A tag that is broken off at the end of the page is no text.
-    add(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", page[at:]))
+            element = f"{tag} {names}" if names else tag
+            _, around, links = stack[-1] if stack else ("", (), 0)
+            stack.append((tag, around if element in around else (*around, element), links + (tag == "a")))
+            still_open[tag] += 1
+    # A tag or comment that is broken off at the end of the page is no text.
+    add(re.sub(r"<!--.*|<[a-zA-Z/!][^<>]*\Z", "", page[at:], flags=re.DOTALL))
     end_block()
     return blocks

@@ -1,19 +1,21 @@
 """Texts to token ids, and documents to pieces of limited length.
 
 The vocabulary is a rank file of a public byte-level BPE tokenizer (one line per token:
-base64 of its bytes, and its id). The driver reads it once and Spark hands it to the
-executors, so its size is that of one file whatever the input.
+base64 of its bytes, and its id), with the tokenizer's own JSON file beside it. The driver reads
+both once and Spark hands them to the executors, so their size is fixed whatever the input.
 """
 
 from __future__ import annotations
 
 import base64
+import functools
 import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 
 #: How the vocabulary's own tokenizer splits a text into words before it merges bytes.
@@ -43,9 +45,16 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
     return _ENCODERS[key]
 
 
-def token_ids(encoding: tiktoken.Encoding, text: str, end: int) -> np.ndarray:
+#: The tokenizer of a JSON file, which takes texts of any kind but needs more time.
+patient_encoder = functools.lru_cache(1)(tokenizers.Tokenizer.from_str)
+
+
+def token_ids(encoding: tiktoken.Encoding, patient: str, text: str, end: int) -> np.ndarray:
     """Ids of a whole text and the end mark; names of special tokens stand for those tokens."""
-    ids = encoding.encode_to_numpy(text, allowed_special="all")
+    try:
+        ids = encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its pattern runs out of stack on very long white space
+        ids = np.array(patient_encoder(patient).encode(text, add_special_tokens=False).ids, np.uint32)
     return np.append(ids, np.uint32(end)).astype("<u4")
 
 
@@ -62,17 +71,19 @@ def document_pieces(docs: DataFrame, most: int, vocabulary: str | None = None, e
     ``end``; a null or empty text is that token alone. Repeated rows give repeated pieces,
     and other columns of ``docs`` are not read.
     """
-    with open(vocabulary or vocabulary_path(), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    path = vocabulary or vocabulary_path()
+    with open(path, "rb") as file, open(os.path.splitext(path)[0] + ".json") as patient:
+        shared = docs.sparkSession.sparkContext.broadcast((file.read(), patient.read()))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoder(ranks.value)
+        ranks, patient = shared.value
+        encoding = encoder(ranks)
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH_ROWS):
                 batch = whole.slice(at, BATCH_ROWS)
                 rows = []
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                    ids = token_ids(encoding, (text or b"").decode("utf-8", "replace"), end)
+                    ids = token_ids(encoding, patient, (text or b"").decode("utf-8", "replace"), end)
                     rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(cut(len(ids), most))]
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
