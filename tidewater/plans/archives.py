@@ -57,6 +57,17 @@ def _history(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame
     return read_history(spark, path if not path or "/" in path else f"{data_dir.rstrip('/')}/{path}")
 
 
+def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored member history; without one, an empty table with its columns."""
+    found = _history(spark, data_dir, MEMBER_HISTORY)
+    return spark.createDataFrame([], HISTORY_SCHEMA) if found is None else found
+
+
+def listed_members(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    """The members-data exports of a day range, with their contents."""
+    return _listing(spark, data_dir, [MEMBERS], start, end, with_body=True)
+
+
 def export_listing(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """Every export object of the configured buckets for both datasets and every day of
     the range, with the day from its key and the bucket's country. No cap per day."""
@@ -427,7 +438,7 @@ def archive_resume(
         columns = header_order(list_exports(exports, buckets, [MEMBERS], start, end, True))
         run.save_columns(columns)
     finished = run.done_units()
-    todo = [d for d in _days(start, end) if (d,) not in finished]
+    todo = [d for d in days_between(start, end) if (d,) not in finished]
     for n, wave in enumerate(itertools.batched(todo, days_per_wave)):
         if n == stop_after_waves:
             raise RunStopped(f"stopped after {n} waves")
@@ -438,7 +449,7 @@ def archive_resume(
     return spark.read.parquet(run.publish(merged))
 
 
-def _days(start: dt.date, end: dt.date) -> list[dt.date]:
+def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 

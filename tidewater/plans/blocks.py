@@ -181,7 +181,8 @@ def write_block_tables(rows: DataFrame, headers: DataFrame, root: str) -> dict[s
     """Write one table per tag that has lines, with the header's column names as columns,
     below ``root``; returns the path of each tag's table.
 
-    ``rows`` are those of :func:`split_rows`. A name that differs from an earlier one only
+    ``rows`` are those of :func:`split_rows`, best stored by tag, so that each table is made
+    from its own part. A name that differs from an earlier one only
     in case is written as ``_c{i}``, since table columns ignore case.
     """
     paths = {}
@@ -269,9 +270,10 @@ def block_split(spark: SparkSession, data_dir: str, root: str | None = None) ->
     root = root or new_run_dir(spark, "block_split")
     lines = pos_lines(spark, data_dir)
     headers = header_table(lines).checkpoint()
-    split_rows(lines, headers=headers).write.parquet(f"{root}/rows")
+    split_rows(lines, headers=headers).write.partitionBy("tag").parquet(f"{root}/rows")
     pos_file_rejects(spark, data_dir).write.parquet(f"{root}/rejects")
-    rows = spark.read.parquet(f"{root}/rows")
+    rows = spark.read.schema("tag string, file_name string, line_no int, fields map<string,string>").parquet(f"{root}/rows")
+    rows = rows.select("tag", "file_name", "line_no", "fields")
     write_block_tables(rows, headers, f"{root}/tables")
     return rows
 

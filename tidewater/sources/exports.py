@@ -23,7 +23,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import export_key_day, na_to_null
@@ -306,11 +306,12 @@ def archive_table(listed: DataFrame, columns: list[str]) -> DataFrame:
     return listed.select(*_SCAN_COLUMNS).mapInArrow(_table_rows(columns), schema)
 
 
-def table_records(table: DataFrame, columns: list[str]) -> DataFrame:
+def table_records(table: DataFrame, columns: list[str], *more: Column) -> DataFrame:
     """The data records of :func:`archive_table` under their column names, missing-value
-    tokens null; a column named ``Country`` holds the country of the object's bucket."""
+    tokens null; a column named ``Country`` holds the country of the object's bucket.
+    ``more`` are further columns, made of those that say where a record is from."""
     cols = [F.col("country") if c == "Country" else na_to_null(F.col(f"c{i}")) for i, c in enumerate(columns)]
-    return table.where(F.col("reason").isNull()).select(*[v.alias(c) for v, c in zip(cols, columns)])
+    return table.where(F.col("reason").isNull()).select(*[v.alias(c) for v, c in zip(cols, columns)], *more)
 
 
 def table_rejects(table: DataFrame) -> DataFrame:
