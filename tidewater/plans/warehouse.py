@@ -3,18 +3,20 @@ audit, and catalog and SQL access to the warehouse tables."""
 
 from __future__ import annotations
 
+import functools
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import iso_instant
 from tidewater.operators.insert_ignore import kept_rows, new_rows_single_key
 from tidewater.plans import blocks, feed
 from tidewater.session import new_run_dir
+from tidewater.sources import snapshots
 from tidewater.sources.feed import fetch_rows, page_places, records
 from tidewater.sources.tables import read_table
-from tidewater.sources.warehouse import TransactionTable, WarehouseTable, run_query
+from tidewater.sources.warehouse import LoadRejected, TransactionTable, WarehouseTable, run_query
 
 BATCH_ROW = feed.ROW + ["seq"]
 
@@ -183,3 +185,40 @@ def stale_warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.size("changed") > 0)
         .select("Voucher", "InventTransId", "LoadedAt", "changed", *[f"feed_{c}" for c in compared])
     )
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Bring the transaction table up to date with the range fetch and return it, with what was
+    done to each row in ``action``: ``updated``, ``inserted`` or ``unchanged``.
+
+    A row whose transaction id the feed sends with other values takes them over, but keeps its
+    voucher. New rows are added as :func:`feed_to_warehouse` would. The whole table is written
+    as a new snapshot below ``table_root`` and counts once it is published, so a stop leaves the
+    one before; the next run starts from it. Failed slices are listed in ``failed_slices``. A
+    batch row without a voucher rejects the refresh.
+    """
+    root = table_root or new_run_dir(spark, "warehouse_refresh")
+    run = f"{root}/failed_slices/{uuid.uuid4().hex}"
+    batch = feed._first_per_id(feed.fetch(spark, data_dir, rejects_path=run)).checkpoint()
+    if not batch.where(F.col("Voucher").isNull()).isEmpty():
+        raise LoadRejected("batch has a null Voucher; nothing refreshed")
+    current = snapshots.read_current(spark, root)
+    target = _target(spark, data_dir) if current is None else current.drop("action")
+    times = ("TransDate", "FetchDate", "LoadedAt")
+    target = target.withColumns({c: F.col(c).cast("timestamp_ntz") for c in times})
+    now = F.localtimestamp()
+    batch = batch.withColumns({"TransDate": iso_instant(F.col("TransDate")), "LoadedAt": now})
+
+    compared = ["ItemId", "Qty", "TransDate", "Country"]
+    taken = [*compared, "FetchDate", "LoadedAt"]
+    sent = batch.where(F.col("InventTransId").isNotNull()).select("InventTransId", F.struct(*taken).alias("sent"))
+    differs = [~F.col(c).eqNullSafe(F.col("sent")[c]) for c in compared]
+    stale = F.col("sent").isNotNull() & functools.reduce(Column.__or__, differs)
+    kept = target.join(sent, "InventTransId", "left").withColumn("stale", stale).select(
+        *[F.when(F.col("stale"), F.col("sent")[c]).otherwise(F.col(c)).alias(c) if c in taken else F.col(c) for c in target.columns],
+        F.when(F.col("stale"), "updated").otherwise("unchanged").alias("action"),
+    )
+    new = kept_rows(batch, target, ["Voucher", "InventTransId"], feed.ORDER).select(*target.columns, F.lit("inserted").alias("action"))
+    path = snapshots.write_snapshot(kept.unionByName(new), root)
+    snapshots.publish(spark, root, path)
+    return spark.read.parquet(path)
