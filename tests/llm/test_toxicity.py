@@ -35,3 +35,13 @@ def test_scores_without_evidence(spark, odd_docs, no_docs):
     assert toxicity.score_toxicity(no_docs, model).count() == 0
     nothing = toxicity.fit_model(rows, rows.where("false").select("doc_id", "toxic"))
     assert toxicity.score_toxicity(rows, nothing).where("score < 0.5").count() == 60
+
+
+def test_repeated_and_very_long_texts_do_not_fill_the_sample(spark, monkeypatch):
+    rows, seen = _labelled(spark, 200), []
+    monkeypatch.setattr(toxicity.ToxicityModel, "fit", lambda texts, toxic, odds: seen.append(texts))
+    again = spark.range(100_000).selectExpr("7L doc_id", "concat('text ', id) text")
+    long = spark.range(1).selectExpr("500L doc_id", "repeat('x', 1000000) text")
+    labels = rows.select("doc_id", "toxic").unionByName(long.selectExpr("doc_id", "1 toxic"))
+    toxicity.fit_model(rows.drop("toxic").unionByName(again).unionByName(long), labels)
+    assert len(seen[0]) == 200 and max(map(len, seen[0])) <= toxicity.SAMPLE_BYTES

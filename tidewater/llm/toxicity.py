@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 #: Labelled texts of each class that the models are fitted on, about. The counts stay on
 #: the driver and every executor, so this bounds their size whatever the corpus.
 SAMPLE_DOCS = 3000
+#: Longest text of the sample, so that the driver holds a bounded number of bytes.
+SAMPLE_BYTES = 2**16
 #: Letters (bytes) that a model looks at: the one it predicts and those before it.
 ORDER = 4
 DISCOUNT = 0.75
@@ -165,7 +167,8 @@ class ToxicityModel:
 def fit_model(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
     """A model from the texts of ``docs`` that ``labels`` (``doc_id, toxic``) calls 1 or 0.
 
-    Of each class, about ``sample_docs`` texts chosen by a hash of their id are used.
+    Of each class, about ``sample_docs`` texts chosen by a hash of their id are used, of up to
+    ``SAMPLE_BYTES`` each. Of several texts with one id the smallest counts.
     Labels that are null, or that contradict each other for an id, are left out.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("other"))
@@ -175,7 +178,9 @@ def fit_model(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     chosen = known.where(place < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
     # At most about twice sample_docs ids, so they fit into every task.
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id").toArrow()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES)
+    texts = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").cast("binary").alias("text"))
+    rows = texts.toArrow()
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
     texts, toxic = rows["text"].to_pylist(), rows["toxic"].to_numpy()
     return ToxicityModel.fit([texts[k] or b"" for k in order], toxic[order].astype(np.int64), share[0] / share[1])
