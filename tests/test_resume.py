@@ -30,6 +30,20 @@ def test_archive_resume(spark, sf0001, tmp_path):
     assert _same(done, archives.archive_ingest(spark, sf0001))
 
 
+def test_late_object_of_a_finished_day_is_merged(spark, sf0001, tmp_path):
+    folder, run = str(tmp_path / "data"), str(tmp_path / "run")
+    for table in ("bucket_map", "member_history"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    exports = spark.read.parquet(f"{sf0001}/member_exports.parquet")
+    keys = archives.export_listing(spark, sf0001).where("dataset = 'members-data'").orderBy("export_day", "bucket", "object_key")
+    late = keys.select("bucket", "object_key").limit(1)
+    exports.join(late, ["bucket", "object_key"], "left_anti").select(exports.columns).write.parquet(f"{folder}/member_exports.parquet")
+    with pytest.raises(RunStopped):
+        archives.archive_resume(spark, folder, run_dir=run, days_per_wave=40, stop_after_waves=1)
+    exports.join(late, ["bucket", "object_key"], "left_semi").select(exports.columns).write.mode("append").parquet(f"{folder}/member_exports.parquet")
+    assert _same(archives.archive_resume(spark, folder, run_dir=run), archives.archive_ingest(spark, sf0001))
+
+
 def test_block_split_resume(spark, sf0001, tmp_path):
     run = str(tmp_path / "blocks")
     with pytest.raises(RunStopped):

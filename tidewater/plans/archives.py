@@ -417,10 +417,11 @@ def archive_resume(
 ) -> DataFrame:
     """The members-data merge as a restartable run, some days of exports at a time.
 
-    Each wave's parsed rows are written to their own folder and its days are recorded as
-    done only after that write commits. A restart with the same ``run_dir`` skips the
-    recorded days, so a stop at any point loses no row and repeats none. A wave reads only
-    objects whose keys name its days. The snapshot is published once every day is merged;
+    Each wave's parsed rows are written to their own folder, beside the list of its objects,
+    and its buckets and days are recorded as done only after that write commits. A restart
+    with the same ``run_dir`` skips the listed objects, so a stop at any point loses no row and
+    repeats none, and an object that lands late for a finished day is still merged. A wave
+    reads only objects whose keys name its days. The snapshot is published once every day is merged;
     running again after completion returns the published snapshot unchanged.
 
     ``stop_after_waves`` stops the run (raising ``RunStopped``) after that many waves,
@@ -437,14 +438,23 @@ def archive_resume(
     if columns is None:
         columns = header_order(list_exports(exports, buckets, [MEMBERS], start, end, True))
         run.save_columns(columns)
-    finished = run.done_units()
-    todo = [d for d in days_between(start, end) if (d,) not in finished]
+    finished = run.staged_paths("objects")
+
+    def unfinished(listed: DataFrame) -> DataFrame:
+        return listed.join(spark.read.parquet(*finished), ["bucket", "object_key"], "left_anti") if finished else listed
+
+    done_days = run.done_units()
+    units = unfinished(list_exports(exports, buckets, [MEMBERS], start, end)).select("bucket", "export_day").distinct().collect()
+    with_new = {u["export_day"] for u in units}
+    todo = [d for d in days_between(start, end) if (d,) not in done_days or d in with_new]
     for n, wave in enumerate(itertools.batched(todo, days_per_wave)):
         if n == stop_after_waves:
             raise RunStopped(f"stopped after {n} waves")
         named = functools.reduce(Column.__or__, [F.col("object_key").startswith(f"{MEMBERS}-export-{d:%d-%m-%Y}") for d in wave])
-        listed = list_exports(exports.where(named), buckets, [MEMBERS], start, end, True)
-        run.commit_wave(distinct_rows(table_records(archive_table(listed, columns), columns)), [(d,) for d in wave])
+        listed = unfinished(list_exports(exports.where(named), buckets, [MEMBERS], start, end, True))
+        rows = distinct_rows(table_records(archive_table(listed, columns), columns))
+        done = [(d,) for d in wave] + [tuple(u) for u in units if u["export_day"] in wave]
+        run.commit_wave(rows, done, objects=listed.select("bucket", "object_key"))
     merged = distinct_rows(union_drifting([_history(spark, data_dir, history), run.staged(columns)]))
     return spark.read.parquet(run.publish(merged))
 
