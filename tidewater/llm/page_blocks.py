@@ -83,7 +83,8 @@ def page_blocks(page: str) -> list[Block]:
             linked += len(text) * (links > 0)
 
     def close(depth: int) -> None:
-        still_open.subtract(tag for tag, _, _ in stack[depth:])
+        for tag, _, _ in stack[depth:]:
+            still_open[tag] -= 1
         del stack[depth:]
 
     # No tag or comment ends behind the last ">".
