@@ -67,3 +67,14 @@ def test_texts_without_the_passages(spark):
 def test_odd_and_empty_tables(odd_docs, no_docs):
     assert suffix_dedup.drop_repeated_passages(odd_docs).count() == odd_docs.count()
     assert suffix_dedup.drop_repeated_passages(no_docs).where(F.length("text") > 0).count() == 0
+
+
+def test_clashing_hashes_remove_nothing_that_does_not_repeat():
+    rng = np.random.default_rng(3)
+    text = rng.integers(97, 100, 400).astype(np.uint8)
+    suffixes, places = Suffixes(text, 6), np.arange(395)
+    strings = [text[i : i + 6].tobytes() for i in places]
+    count = Counter(strings)
+    suffixes.whole = suffixes.whole & np.uint64(7)  # many different strings now share a hash
+    found = repeated(suffixes, places, np.zeros(395, np.int64))
+    assert len(found) and all(count[strings[i]] > 1 for i in found)

@@ -5,25 +5,23 @@ A byte goes if a string of ``length`` bytes that covers it also starts anywhere
 Equal strings must meet in one task. So each string is dealt by its anchor: the least hash
 of a short run of bytes inside it, which depends on nothing but its content. Strings that
 start side by side mostly share an anchor, so a text becomes a few segments per ``length``
-bytes. Most anchors occur once in the whole corpus and are dropped after one count. Where
-all segments of an anchor are equal, all of their strings repeat. The others are sorted as
-suffixes, by comparisons of prefix hashes, and equal neighbours are verified byte by byte.
+bytes. Most anchors occur once in the whole corpus and are dropped after one count. The
+segments of the others are reduced to one of each content, which are sorted as suffixes, by
+comparisons of prefix hashes; equal neighbours are verified byte by byte.
 
-An anchor that very many segments share, as at the edges of a popular passage, would crowd
-one task. Its strings are counted by their digests instead, which Spark pre-aggregates and
-spreads over all tasks.
+An anchor that very many segments share, as in a popular passage, would crowd one task. Its
+segments, and then the strings of those that are like no other, are dealt by their bytes
+instead, and the copies of one content by a further number.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -33,7 +31,7 @@ from tidewater.llm.suffix_sort import Suffixes, repeated
 LENGTH = 200
 #: Bytes that an anchor hashes; less than ``length``.
 ANCHOR_BYTES = 32
-#: Anchors with more segments than this have their strings counted by digest.
+#: Anchors with more segments than this are spread over tasks by the bytes of the segments.
 CROWD = 1000
 #: Bytes of segments that a task sorts at once, about.
 SORT_BYTES = 8_000_000
@@ -41,7 +39,7 @@ SORT_BYTES = 8_000_000
 #: Slots of the filter on texts, a power of two.
 SLOTS = 1 << 20
 
-SEGMENT = "id long, version long, anchor long, digest long, low int, n int, again boolean"
+SEGMENT = "id long, version long, anchor long, low int, n int, again boolean"
 
 
 def gram_hashes(text: np.ndarray, size: int = ANCHOR_BYTES) -> np.ndarray:
@@ -80,22 +78,19 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def text_segments(docs: DataFrame, length: int) -> DataFrame:
-    """Segments of every text with at least ``length`` bytes; ``digest`` is that of all bytes
-    that the segment's strings cover."""
+    """Segments of every text with at least ``length`` bytes."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                found, digests = [], []
+                found = []
                 for row, text in enumerate(batch["text"].to_pylist()):
                     anchor, low, n, again = segments(text, length)
                     found.append((np.full(len(low), row), anchor.view(np.int64), low.astype(np.int32), n.astype(np.int32), again))
-                    ends = (low + n + length - 1).tolist()
-                    digests += [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(low.tolist(), ends, strict=True)]
                 rows, anchor, low, n, again = (np.concatenate(c) for c in zip(*found, strict=True))
                 keys = [batch[c].take(pa.array(rows)) for c in ("id", "version")]
-                rest = [anchor, np.array(digests, np.uint64).view(np.int64), low, n, again]
+                rest = [anchor, low, n, again]
                 yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, rest)], SEGMENT.replace(",", "").split()[::2])
 
     return docs.where(F.octet_length("text") >= length).select("id", "version", "text").mapInArrow(split, SEGMENT)
@@ -113,6 +108,25 @@ def _sorted_runs(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, list[byte
     pieces, anchor = [piece for _, piece in first], np.array([a for a, _ in first], np.int64)
     member = np.zeros(len(pieces), np.int64)
     member[np.array(every)[lone]] = lone
+    whole = np.array([len(piece) for piece in pieces])[np.array(every)[equal]] - length + 1
+    # A content that repeats as a whole is sorted only for others to be compared with.
+    _, of, contents = np.unique(anchor, return_inverse=True, return_counts=True)
+    needed = np.flatnonzero((copies == 1) | (contents[of] > 1))
+    pieces, anchor, member, copies = [pieces[k] for k in needed.tolist()], anchor[needed], member[needed], copies[needed]
+    at, count, row = _repeated_starts(pieces, anchor, length)
+    new = copies[row] == 1
+    at, count, row = at[new], count[new], row[new]
+    segment = np.concatenate([member[row], equal])
+    start = np.concatenate([at, np.zeros(len(equal), np.int64)]) + low[segment]
+    columns = [*keys[segment].T, start.astype(np.int32), np.concatenate([count, whole]).astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "version", "low", "n"])
+
+
+def _repeated_starts(pieces: list[bytes], anchor: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings that start elsewhere in pieces of the same anchor too: first start in
+    the piece, number of starts, and the piece's number."""
+    if not pieces:
+        return (np.zeros(0, np.int64),) * 3
     size = np.array([len(piece) for piece in pieces])
     text = np.frombuffer(b"".join(pieces), np.uint8)
     begin = np.cumsum(size) - size
@@ -128,14 +142,8 @@ def _sorted_runs(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, list[byte
     # Neighbouring starts become one run.
     row = np.searchsorted(begin, twins, side="right") - 1
     starts = np.flatnonzero(np.append(True, (np.diff(twins) != 1) | (np.diff(row) != 0))[: len(twins)])
-    at, count, row = twins[starts], np.diff(np.append(starts, len(twins))), row[starts]
-    new = copies[row] == 1
-    at, count, row = at[new], count[new], row[new]
-    whole = np.array(every, np.int64)[equal]
-    segment = np.concatenate([member[row], equal])
-    start = np.concatenate([at - begin[row], np.zeros(len(equal), np.int64)]) + low[segment]
-    columns = [*keys[segment].T, start.astype(np.int32), np.concatenate([count, n[whole]]).astype(np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "version", "low", "n"])
+    row = row[starts]
+    return twins[starts] - begin[row], np.diff(np.append(starts, len(twins))), row
 
 
 def _sort_segments(pieces: DataFrame, length: int) -> DataFrame:
@@ -161,29 +169,37 @@ def _sort_segments(pieces: DataFrame, length: int) -> DataFrame:
     return dealt.mapInArrow(sort, "id long, version long, low int, n int")
 
 
-def _count_strings(pieces: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with very many segments, by digests of single strings."""
+def _compared(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``alike``, whether another row of the anchor has the same ``piece``, and
+    ``first``, true for one row of each piece.
 
-    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for k in range(0, whole.num_rows, 2000):
-                batch = whole.slice(k, 2000)
-                texts = batch["piece"].to_pylist()
-                n = np.array([len(t) - length + 1 for t in texts])
-                row = np.repeat(np.arange(len(n)), n)
-                at = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-                hashes = [xxhash.xxh3_64_intdigest(t[i : i + length]) for t in texts for i in range(len(t) - length + 1)]
-                keys = [batch[c].take(pa.array(row)) for c in ("id", "version", "anchor")]
-                low = batch["low"].to_numpy()[row] + at.astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [*keys, pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(low)], ["id", "version", "anchor", "string", "low"]
-                )
-
-    strings = pieces.select("id", "version", "anchor", "low", "piece").mapInArrow(
-        digest, "id long, version long, anchor long, string long, low int"
+    The copies of a piece are compared in ``shares`` parts, and then one row of each part.
+    """
+    part = F.pmod(F.xxhash64("id", "version", "low"), F.col("shares"))
+    place = ["id", "version", "low"]
+    here = Window.partitionBy("anchor", "piece", "part")
+    rows = rows.withColumn("part", part).withColumns(
+        {"lead": F.row_number().over(here.orderBy(*place)) == 1, "more": F.count("*").over(here) > 1}
+    )
+    # Rows that do not lead their part are settled; each stands alone in the second step.
+    other = F.when(~F.col("lead"), F.struct(*place))
+    rows = rows.withColumns({"piece": F.when(F.col("lead"), F.col("piece")), "other": other})
+    all_ = Window.partitionBy("anchor", "piece", "other")
+    return rows.withColumns(
+        {"alike": F.col("more") | (F.count("*").over(all_) > 1), "first": F.col("lead") & (F.row_number().over(all_.orderBy(*place)) == 1)}
+    ).drop("part", "lead", "more", "other")
+
+
+def _compare_crowds(pieces: DataFrame, length: int) -> DataFrame:
+    """The same as :func:`_sort_segments` for anchors with very many segments."""
+    whole = stored(_compared(pieces).withColumn("piece", F.when(F.col("first"), F.col("piece"))))
+    strings = whole.where("first").withColumn("at", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    strings = strings.select(
+        "id", "version", "anchor", "shares", (F.col("low") + F.col("at")).alias("low"), F.col("alike").alias("known"),
+        F.expr(f"substring(piece, at + 1, {length})").alias("piece"),
     )
-    often = strings.groupBy("anchor", "string").count().where("count > 1").drop("count")
-    return strings.join(often, ["anchor", "string"]).select("id", "version", "low", F.lit(1).alias("n"))
+    single = _compared(strings).where("alike and not known").select("id", "version", "low", F.lit(1).alias("n"))
+    return whole.where("alike").select("id", "version", "low", "n").unionAll(single)
 
 
 def _cut(text: bytes, runs: list[dict[str, int]], length: int) -> tuple[bytes, list[dict[str, int]]]:
@@ -212,13 +228,10 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     all three are documents of their own that repeat each other, and give one row.
     """
     found = text_segments(docs, length)
-    anchors = found.groupBy("anchor").agg(
-        F.count("*").alias("count"), F.max("again").alias("again"), F.min("digest").alias("first"), F.max("digest").alias("last")
-    )
-    alike = (F.col("first") == F.col("last")) & ~F.col("again")
-    anchors = anchors.where("count > 1 or again").select("anchor", alike.alias("alike"), (F.col("count") > CROWD).alias("crowd"))
-    shared = found.select("id", "version", "anchor", "low", "n").join(anchors, "anchor")
-    listed = stored(shared.groupBy("id", "version").agg(F.collect_list(F.struct("anchor", "low", "n", "alike", "crowd")).alias("segments")))
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("count"), F.max("again").alias("again")).where("count > 1 or again")
+    shares = F.ceil(F.col("count") / CROWD).cast("int").alias("shares")
+    shared = found.select("id", "version", "anchor", "low", "n").join(anchors.select("anchor", shares), "anchor")
+    listed = stored(shared.groupBy("id", "version").agg(F.collect_list(F.struct("anchor", "low", "n", "shares")).alias("segments")))
     # Texts whose key falls into no slot of a listed one need not be shuffled. There are
     # at most SLOTS slots, so they can be sent to every task.
     slot = F.pmod("version", F.lit(SLOTS)).alias("slot")
@@ -226,12 +239,10 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     touched = docs.select("id", "version", "text", slot).join(slots, "slot", "left_semi").drop("slot")
     held = stored(touched.join(listed, ["id", "version"]))
 
-    one = held.select("id", "version", "text", F.explode("segments").alias("s"))
-    equal = one.where("s.alike").select("id", "version", "s.low", "s.n")
-    pieces = one.where("not s.alike").select(
-        "id", "version", "s.anchor", "s.low", "s.crowd", F.expr(f"substring(text, s.low + 1, s.n + {length - 1})").alias("piece")
+    pieces = held.select("id", "version", "text", F.explode("segments").alias("s")).select(
+        "id", "version", "s.*", F.expr(f"substring(text, s.low + 1, s.n + {length - 1})").alias("piece")
     )
-    runs = equal.unionAll(_sort_segments(pieces.where("not crowd"), length)).unionAll(_count_strings(pieces.where("crowd"), length))
+    runs = _sort_segments(pieces.where("shares = 1"), length).unionAll(_compare_crowds(pieces.where("shares > 1"), length))
     runs = runs.groupBy("id", "version").agg(F.collect_list(F.struct("low", "n")).alias("runs"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

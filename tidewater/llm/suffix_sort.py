@@ -100,6 +100,7 @@ def repeated(suffixes: Suffixes, at: np.ndarray, group: np.ndarray) -> np.ndarra
     order = np.argsort(group, kind="stable")
     group = group[order]
     at = merge_sort(suffixes, at[order], group)
-    twin = np.flatnonzero(group[1:] == group[:-1])
+    # Hashes that clash can spoil the order and name a place twice; it is no twin of its own.
+    twin = np.flatnonzero((group[1:] == group[:-1]) & (at[1:] != at[:-1]))
     twin = twin[suffixes.equal(at[twin], at[twin + 1])]
     return np.unique(np.concatenate([at[twin], at[twin + 1]]))
