@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from tidewater.llm import pivot_search
@@ -27,3 +28,23 @@ def test_results_match_all_products(spark, monkeypatch, cell):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert pivot_search.search(none, none).count() == 0
+
+
+def test_pivots_rule_out_most_candidates_of_clustered_vectors():
+    rng = np.random.default_rng(1)
+    middles = rng.normal(0, 100, (20, 16))
+    vectors = np.floor(middles[np.arange(3000) % 20] + rng.normal(0, 10, (3000, 16))).astype(np.int64)
+    known = pivot_search.known_vectors([(k, v.tolist()) for k, v in enumerate(vectors[:500])], 60)
+    cell = pivot_search.Cell(np.arange(0, 3000, 50), vectors[::50], known, 60, 5)
+    for k in range(0, 3000, 1000):
+        cell.meet(np.arange(k, k + 1000), vectors[k : k + 1000])
+    products = vectors[::50] @ vectors.T
+    for q, found in enumerate(cell.best):
+        order = [k for k in np.lexsort((np.arange(3000), -products[q])) if k != 50 * q][:5]
+        assert found.tolist() == [[products[q, k], k] for k in order]
+    assert cell.evaluated < 0.6 * cell.met
+
+
+def test_large_products_are_exact():
+    vectors = np.array([[2**30 + 1, 3], [2**30, 1], [2**29 + 1, 7]], np.int64)
+    assert pivot_search._products(vectors, vectors).tolist() == [[int(a[0]) * int(b[0]) + int(a[1]) * int(b[1]) for b in vectors] for a in vectors]

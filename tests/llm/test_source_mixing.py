@@ -47,6 +47,16 @@ def test_one_very_long_document(spark):
     assert len(taken) == 12 and {(round(r.target), r.taken) for r in taken} == {(1800, 1800)}
 
 
+def test_documents_without_ids_are_taken_one_by_one(spark):
+    # Made-up sources: one has only null ids, and half of its texts are the same.
+    rows = [(None, "nameless", "w " * 9 + (str(k) if k % 2 else "same")) for k in range(400)]
+    rows += [(k, "named", "w " * 10) for k in range(400)]
+    docs = source_mixing.with_sizes(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    got = source_mixing.assign_shards(docs, weights=[1.0], share=0.75).groupBy("source")
+    taken = got.agg(F.count("*").alias("n"), F.sum(F.col("_size") * F.size("shards")).alias("taken")).collect()
+    assert {(r.source, r.n, r.taken) for r in taken} == {("nameless", 400, 3000), ("named", 400, 3000)}
+
+
 def test_fill_leaves_nothing_that_fits(spark):
     rng = random.Random(5)
     rows = []

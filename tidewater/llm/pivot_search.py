@@ -1,10 +1,11 @@
 """Exact search for the vectors with the highest inner products, with a table of pivots.
 
-Distances to a few pivot vectors, computed once per vector, bound the distance between any
+Distances to several hundred pivot vectors, computed once per vector, bound the distance between any
 two vectors from below: no two can be closer than their distances to a pivot differ. With
 the lengths of both, that bounds their inner product from above. A query evaluates its
 candidates in the order of that bound and stops when the next bound is below the worst of
-its best results, so the answer is exact.
+its best results, so the answer is exact. A sample of the vectors gives each query a first
+score that its results have to reach, so that even the first candidates can be ruled out.
 
 Queries and candidates are dealt into a grid: each cell holds one block of queries and
 streams one share of the candidates past them, so its memory depends on neither table.
@@ -22,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TOP = 5
-N_PIVOTS = 24
+N_PIVOTS = 480
+#: Vectors that pivots are chosen from and that give queries their first least scores.
+SAMPLE = 4096
 #: Queries in a cell of the grid, and candidates, about.
 CELL_QUERIES = 2048
 CELL_CANDIDATES = 8192
@@ -40,41 +43,69 @@ def whole_numbers(vectors: DataFrame, column: str, scale: int) -> DataFrame:
     return vectors.where(F.coalesce(fit, F.lit(False))).withColumn(column, F.transform(real, lambda x: F.floor(x * scale)))
 
 
-def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """Vectors far from each other: each is the one farthest from those chosen before."""
-    chosen = [0] if len(sample) else []
-    near = np.full(len(sample), np.inf)
-    while chosen and len(chosen) < min(count, len(sample)):
-        near = np.minimum(near, ((sample - sample[chosen[-1]]) ** 2).sum(axis=1))
+def known_vectors(rows: list[tuple[int, list[int]]], n_pivots: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of the rows as long as the first. The pivots come first: each is the one
+    farthest from those before it."""
+    rows = [r for r in rows if len(r[1]) == len(rows[0][1])]
+    ids, vectors = np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64).reshape(len(rows), -1 if rows else 0)
+    real, near, chosen = vectors.astype(float), np.full(len(rows), np.inf), [0] if rows else []
+    while chosen and len(chosen) < min(n_pivots, len(rows)):
+        near = np.minimum(near, ((real - real[chosen[-1]]) ** 2).sum(axis=1))
+        near[chosen[-1]] = -1
         chosen.append(int(near.argmax()))
-    return sample[chosen]
+    order = np.concatenate([np.array(chosen, int), np.setdiff1d(np.arange(len(rows)), chosen)])
+    return ids[order], vectors[order]
 
 
 def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(((vectors[:, None] - pivots[None]) ** 2).sum(axis=2), 0))
+    squares = (vectors**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * vectors @ pivots.T
+    return np.sqrt(np.maximum(squares, 0)).astype(np.float32)
+
+
+def _products(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers; doubles, which are faster, hold them up to 2^53."""
+    longest = [float((x.astype(float) ** 2).sum(axis=1).max(initial=0)) for x in (vectors, others)]
+    if longest[0] * longest[1] < 2.0**104:
+        return (vectors.astype(float) @ others.T.astype(float)).astype(np.int64)
+    return vectors @ others.T
 
 
 class Cell:
-    """A block of queries, their pivot distances and the best results so far."""
+    """A block of queries, their pivot distances and the best results so far.
+
+    ``known`` are ids and vectors of some candidates, the first of them the pivots.
+    """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, top: int) -> None:
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, known: tuple[np.ndarray, np.ndarray], n_pivots: int, top: int) -> None:
         self.ids, self.vectors, self.top = ids, vectors, top
-        self.pivots = pivots if pivots.shape[1:] == vectors.shape[1:] else np.zeros((0, vectors.shape[1]))
-        self.to_pivots, self.length = _distances(vectors, self.pivots), (vectors**2).sum(axis=1)
+        others, known = known if known[1].shape[1:] == vectors.shape[1:] else (ids[:0], vectors[:0])
+        self.pivots = known[:n_pivots].astype(float)
+        self.slack = (self.pivots**2).sum(axis=1).max(initial=0)
+        self.to_pivots, self.length = _distances(vectors.astype(float), self.pivots), (vectors.astype(float) ** 2).sum(axis=1)
         self.best = [np.zeros((0, 2), np.int64)] * len(ids)
+        self.met = self.evaluated = 0
+        # The results are at least as good as the best among the known candidates.
+        self.least = np.full(len(ids), np.iinfo(np.int64).min)
+        if len(known) > top:
+            scores = np.where(others == ids[:, None], self.least[:, None], _products(vectors, known))
+            self.least = np.partition(scores, -top, axis=1)[:, -top]
 
     def meet(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Evaluate candidates for every query, in the order of their bounds."""
-        to_pivots, length = _distances(vectors, self.pivots), (vectors**2).sum(axis=1)
+        real = vectors.astype(float)
+        to_pivots, length = _distances(real, self.pivots), (real**2).sum(axis=1)
+        self.met += len(ids) * len(self.ids)
         for q, query in enumerate(self.vectors):
-            apart = np.abs(to_pivots - self.to_pivots[q]).max(axis=1, initial=0)
-            # Rounding can move a bound a little, but never by half a unit.
-            bound = (length + self.length[q] - apart**2) / 2 + 0.5
-            order, at, best = np.argsort(-bound, kind="stable"), 0, self.best[q]
+            apart = np.abs(to_pivots - self.to_pivots[q]).max(axis=1, initial=0).astype(float)
+            # Distances are rounded, so a bound leaves room for that.
+            bound = (length + self.length[q] - apart**2) / 2 + 0.5 + 1e-6 * (length + self.length[q] + self.slack)
+            fit, best = np.flatnonzero(bound >= self.least[q]), self.best[q]
+            order, at = fit[np.argsort(-bound[fit], kind="stable")], 0
             while at < len(order) and (len(best) < self.top or bound[order[at]] >= best[-1, 0]):
                 some = order[at : at + STEP]
+                self.evaluated += len(some)
                 some = some[ids[some] != self.ids[q]]
-                scores = (vectors[some] @ query).astype(np.int64)
+                scores = _products(vectors[some], query[None])[:, 0]
                 best = np.concatenate([best, np.stack([scores, ids[some]], axis=1)])
                 best = best[np.lexsort((best[:, 1], -best[:, 0]))[: self.top]]
                 at += STEP
@@ -96,10 +127,8 @@ def search(vectors: DataFrame, queries: DataFrame, top: int = TOP, n_pivots: int
     ``top``. Repeated queries count once; repeated vectors take a rank each.
     """
     vectors, queries = (x.where("vec_id is not null").select("vec_id", "vector") for x in (vectors, queries))
-    # Any vectors do as pivots. These few hundred rows are a choice of candidates for that.
-    sample = [row[0] for row in vectors.select("vector").limit(20 * n_pivots).collect()]
-    pivots = choose_pivots(np.array([v for v in sample if len(v) == len(sample[0])], float), n_pivots)
-    pivots = vectors.sparkSession.sparkContext.broadcast(pivots.reshape(len(pivots), -1) if len(pivots) else np.zeros((0, 0)))
+    # Any vectors do as pivots and for first scores, so the sample need not be a fair one.
+    known = vectors.sparkSession.sparkContext.broadcast(known_vectors(vectors.limit(SAMPLE).collect(), n_pivots))
     across, down = (max(1, math.ceil(x.count() / most)) for x, most in ((queries, CELL_QUERIES), (vectors, CELL_CANDIDATES)))
 
     queries = queries.dropDuplicates(["vec_id"]).withColumn("row", F.pmod(F.xxhash64("vec_id"), F.lit(across)))
@@ -119,11 +148,11 @@ def search(vectors: DataFrame, queries: DataFrame, top: int = TOP, n_pivots: int
                     if cell:
                         yield cell.results()
                     key, cell, waiting = new, None, []
-                own = part["vec_id"].to_numpy(), part["vector"].flatten().to_numpy().astype(float).reshape(b - a, new[1])
+                own = part["vec_id"].to_numpy(), part["vector"].flatten().to_numpy().reshape(b - a, new[1])
                 if kind == 0:
                     waiting.append(own)
                 elif waiting:
-                    cell = cell or Cell(*map(np.concatenate, zip(*waiting, strict=True)), pivots.value, top)
+                    cell = cell or Cell(*map(np.concatenate, zip(*waiting, strict=True)), known.value, n_pivots, top)
                     cell.meet(*own)
         if cell:
             yield cell.results()

@@ -46,14 +46,19 @@ def with_sizes(docs: DataFrame) -> DataFrame:
 
 def _keyed(sized: DataFrame, n_blocks: int, seed: int) -> DataFrame:
     """Adds the source as a key that is never null, the block, and a random order within it."""
-    row = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.col("_size")]
+    # Rows without an id are told apart by content, and equal ones by a count.
+    nameless = sized.where("doc_id is null").withColumn("_content", F.xxhash64(F.to_json(F.struct(*[F.col(f"`{c}`") for c in sized.columns]))))
+    count = F.row_number().over(Window.partitionBy("_content").orderBy("_content"))
+    nameless = nameless.withColumn("_own", F.xxhash64("_content", count)).drop("_content")
+    sized = sized.where("doc_id is not null").withColumn("_own", F.lit(0).cast("long")).unionAll(nameless)
+    row = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.col("_size"), F.col("_own")]
     return sized.withColumns(
         {
             "_key": F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("null")),
             "_block": F.pmod(F.xxhash64(*row, F.lit(seed)), F.lit(n_blocks)),
             "_order": F.xxhash64(*row, F.lit(seed + 1)),
         }
-    )
+    ).drop("_own")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_repeats: float) -> DataFrame:
@@ -233,7 +238,8 @@ def assign_shards(
     for each time the mix takes the row.
 
     ``sized`` needs ``doc_id``, ``source`` and ``_size``. A null source is a source of its
-    own and the last in order. Rows equal in id and size are taken alike. Documents without
+    own and the last in order. Rows that share an id and a size are taken alike;
+    each row without an id is a document of its own. Documents without
     words come with whole copies of their block only. An empty table gives an empty result.
     """
     keyed = _keyed(sized, max(4, math.ceil(sized.count() / BLOCK_ROWS)), seed)
