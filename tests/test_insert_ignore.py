@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidewater.operators import insert_ignore
 from tidewater.operators.insert_ignore import kept_rows, new_rows_single_key
 from tidewater.plans import feed, warehouse
 from tidewater.sources import snapshots
@@ -168,6 +171,32 @@ def test_long_chain_and_shared_voucher(spark):
     assert got == walk(rows, [], ["v", "i"])
 
 
+def test_chain_of_a_million_rows_is_not_walked(spark, monkeypatch):
+    # Made-up keys: each row shares one with the row before it, so every second row is kept.
+    monkeypatch.setattr(insert_ignore, "_components", lambda *a: pytest.fail("rows were put into one group"))
+    n = F.col("id")
+    batch = spark.range(1_000_000).select(n.alias("seq"), F.floor((n + 1) / 2).alias("v"), F.floor(n / 2).alias("i"))
+    target = spark.createDataFrame([], "v LONG, i LONG")
+    got = kept_rows(batch, target, ["v", "i"], ["seq"]).agg(F.count("*"), F.sum(F.col("seq") % 2)).first()
+    assert tuple(got) == (500_000, 0)
+
+
+def test_made_up_batches_match_walk(spark):
+    # Many small groups of keys at once, each in its own order: chains, forks and shared keys.
+    rng, rows = random.Random(4), []
+    for g in range(300):
+        n = rng.randint(2, 14)
+        rows += [(rng.random(), rng.choice([None, *[f"V{g}.{k}" for k in range(n)]]), rng.choice([None, *[f"I{g}.{k}" for k in range(n)]])) for _ in range(2 * n)]
+    rows = [(seq, v, i, "") for seq, (_, v, i) in enumerate(sorted(rows, key=lambda r: r[0]))]
+    marked = spark.createDataFrame(rows, SCHEMA).withColumn(insert_ignore._ROW_ID, F.col("seq").cast("long"))
+    marked = marked.select(insert_ignore._ROW_ID, "v", "i", F.struct("seq", insert_ignore._ROW_ID).alias("_at"))
+    kept = []
+    while not marked.isEmpty():
+        won, marked = insert_ignore._settle_chains(marked, ["v", "i"])
+        kept += [r[0] for r in won.collect()]
+    assert sorted(kept) == walk([dict(zip(("seq", "v", "i"), r)) for r in rows], [], ["v", "i"])
+
+
 def test_timestamps_are_loaded_as_they_are(spark, tmp_path):
     at = dt.datetime(2024, 1, 2, 3, 4, 5, 600)
     rows = spark.createDataFrame([("V1", at)], "Voucher STRING, TransDate TIMESTAMP_NTZ")

@@ -9,10 +9,12 @@ the outcome depends on the walk, which is computed in steps:
 2. a row that is the earliest one left for each of its key values is kept, and the rows
    it clashes with are dropped. This is exact however often it is repeated. One round
    settles a key that a large share of the batch has, and most other rows too;
-3. when a round no longer settles most of what is left, the rest are chains of rows that
-   wait for each other. They are grouped into connected components of shared key values,
-   in rounds that grow with the logarithm of the longest chain, and each component is
-   walked in order.
+3. when a round no longer settles most of what is left, there are long chains of rows that
+   wait for each other. A row that clashes with a single earlier row is kept if that one is
+   not, so its fate follows from the start of its chain and its place in it. Pointers that
+   double their reach find both, in rounds that grow with the logarithm of the chain;
+4. rows that wait for several others are left. If they are still most of the rows, they are
+   grouped into connected components of shared key values, and each is walked in order.
 """
 
 from __future__ import annotations
@@ -91,6 +93,39 @@ def _settle(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]
     return won.select(_ROW_ID), without_target_clashes(marked.where("not _wins").drop("_wins"), won, keys).checkpoint()
 
 
+def _settle_chains(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The same for rows that wait for one other row, which may itself wait for one, and so on."""
+    marked, waits = rows, []
+    for n, k in enumerate(keys):
+        first, second = f"_first{n}", f"_second{n}"
+        earliest = rows.where(F.col(k).isNotNull()).groupBy(k).agg(F.min("_at").alias(first))
+        marked = marked.join(earliest, k, "left")
+        later = marked.where(F.col(first) < F.col("_at")).groupBy(k).agg(F.min("_at").alias(second))
+        marked = marked.join(later, k, "left")
+        # Null: waits for none; -1: for several.
+        one = F.when(F.col("_at") == F.col(second), F.col(first)[_ROW_ID]).otherwise(F.lit(-1))
+        waits.append(F.when(F.col(first) < F.col("_at"), one))
+    waits = F.array_distinct(F.array_compact(F.array(*waits)))
+    marked = marked.select(_ROW_ID, *keys, "_at", waits.alias("waits"))
+    several = (F.size("waits") > 1) | F.array_contains("waits", F.lit(-1).cast("long"))
+    start = several | (F.size("waits") == 0)
+    # ``done`` rows point to the start of their chain; ``odd`` is whether their distance is.
+    chains = marked.select(
+        F.col(_ROW_ID).alias("row"), F.when(start, F.col(_ROW_ID)).otherwise(F.get("waits", F.lit(0))).alias("to"),
+        (~start).alias("odd"), start.alias("done"), several.alias("open"),
+    ).checkpoint()
+    while not (going := chains.where("not done")).isEmpty():
+        ahead = chains.select(F.col("row").alias("to"), *[F.col(c).alias(f"{c}_ahead") for c in ("to", "odd", "done", "open")])
+        moved = going.select("row", "to", "odd").join(ahead, "to").select(
+            "row", F.col("to_ahead").alias("to"), (F.col("odd") != F.col("odd_ahead")).alias("odd"),
+            F.col("done_ahead").alias("done"), F.col("open_ahead").alias("open"),
+        )
+        chains = chains.where("done").unionAll(moved).checkpoint()
+    fates = marked.drop("waits").join(chains.select(F.col("row").alias(_ROW_ID), "odd", "open"), _ROW_ID).checkpoint()
+    won, left = fates.where("not open and not odd"), fates.where("open").select(_ROW_ID, *keys, "_at")
+    return won.select(_ROW_ID), without_target_clashes(left, won, keys).checkpoint()
+
+
 def kept_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Batch rows an insert-ignore keeps against ``target`` under several unique keys,
     walking the batch in ``order`` (columns forming a total order)."""
@@ -104,6 +139,9 @@ def kept_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str], order: S
         won, left = _settle(left, keys)
         kept = won if kept is None else kept.unionByName(won)
         now = left.count()
+        if 2 * now > before:
+            won, left = _settle_chains(left, keys)
+            kept, now = kept.unionByName(won), left.count()
         if 2 * now > before:
             walk_in = left.join(_components(left, keys), _ROW_ID)
             walk = _walk_component(keys, ["_place"])
