@@ -31,6 +31,8 @@ CELL_QUERIES = 2048
 CELL_CANDIDATES = 8192
 #: Candidates evaluated between two looks at the bounds.
 STEP = 256
+#: Doubles hold inner products exactly where the squared lengths multiply to less than this.
+EXACT = 2.0**104
 
 RESULT = "query_id long, vec_id long, score long"
 
@@ -65,7 +67,7 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def _products(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Exact inner products of whole numbers; doubles, which are faster, hold them up to 2^53."""
     longest = [float((x.astype(float) ** 2).sum(axis=1).max(initial=0)) for x in (vectors, others)]
-    if longest[0] * longest[1] < 2.0**104:
+    if longest[0] * longest[1] < EXACT:
         return (vectors.astype(float) @ others.T.astype(float)).astype(np.int64)
     return vectors @ others.T
 
@@ -93,10 +95,14 @@ class Cell:
     def meet(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Evaluate candidates for every query, in the order of their bounds."""
         real = vectors.astype(float)
-        to_pivots, length = _distances(real, self.pivots), (real**2).sum(axis=1)
+        # A row for each pivot, so that numpy takes the greatest of whole rows at once.
+        to_pivots, length = np.ascontiguousarray(_distances(real, self.pivots).T), (real**2).sum(axis=1)
+        differ = np.empty_like(to_pivots)
         self.met += len(ids) * len(self.ids)
+        small, real_query = length.max(initial=0) * self.length.max(initial=0) < EXACT, self.vectors.astype(float)
         for q, query in enumerate(self.vectors):
-            apart = np.abs(to_pivots - self.to_pivots[q]).max(axis=1, initial=0).astype(float)
+            np.abs(np.subtract(to_pivots, self.to_pivots[q][:, None], out=differ), out=differ)
+            apart = differ.max(axis=0, initial=0).astype(float)
             # Distances are rounded, so a bound leaves room for that.
             bound = (length + self.length[q] - apart**2) / 2 + 0.5 + 1e-6 * (length + self.length[q] + self.slack)
             fit, best = np.flatnonzero(bound >= self.least[q]), self.best[q]
@@ -104,10 +110,12 @@ class Cell:
             while at < len(order) and (len(best) < self.top or bound[order[at]] >= best[-1, 0]):
                 some = order[at : at + STEP]
                 self.evaluated += len(some)
-                some = some[ids[some] != self.ids[q]]
-                scores = _products(vectors[some], query[None])[:, 0]
-                best = np.concatenate([best, np.stack([scores, ids[some]], axis=1)])
-                best = best[np.lexsort((best[:, 1], -best[:, 0]))[: self.top]]
+                scores = (real[some] @ real_query[q]).astype(np.int64) if small else vectors[some] @ query
+                good = np.flatnonzero(scores >= (self.least[q] if len(best) < self.top else best[-1, 0]))
+                good = good[ids[some[good]] != self.ids[q]]
+                if len(good):
+                    best = np.concatenate([best, np.stack([scores[good], ids[some[good]]], axis=1)])
+                    best = best[np.lexsort((best[:, 1], -best[:, 0]))[: self.top]]
                 at += STEP
             self.best[q] = best
 
