@@ -35,9 +35,10 @@ def test_suffix_sort_matches_direct_sort():
         assert repeated(suffixes, places, group).tolist() == [i for i, s in enumerate(strings) if count[s] > 1]
 
 
-@pytest.mark.parametrize("crowd", [1000, 2])
-def test_spans_match_all_strings(spark, monkeypatch, crowd):
+@pytest.mark.parametrize(("crowd", "most"), [(1000, 25_000), (2, 25_000), (2, 2)])
+def test_spans_match_all_strings(spark, monkeypatch, crowd, most):
     monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
+    monkeypatch.setattr(suffix_dedup, "SORTED", most)
     rng = random.Random(crowd)
     shared = [prose(rng, 60) for _ in range(3)]
     texts = [t or "" for t in ODD_TEXTS] + ["ab" * 150, "ab" * 400, shared[0], shared[0]]

@@ -5,13 +5,14 @@ A byte goes if a string of ``length`` bytes that covers it also starts anywhere
 Equal strings must meet in one task. So each string is dealt by its anchor: the least hash
 of a short run of bytes inside it, which depends on nothing but its content. Strings that
 start side by side mostly share an anchor, so a text becomes a few segments per ``length``
-bytes. Most anchors occur once in the whole corpus and are dropped after one count. The
-segments of the others are reduced to one of each content, which are sorted as suffixes, by
+bytes. A first pass counts the anchors. Most occur once in the whole corpus, and a filter of
+fixed size tells the second pass which do not, so only segments that may repeat are shuffled.
+Those of an anchor are reduced to one of each content, which are sorted as suffixes, by
 comparisons of prefix hashes; equal neighbours are verified byte by byte.
 
 An anchor that very many segments share, as in a popular passage, would crowd one task. Its
-segments, and then the strings of those that are like no other, are dealt by their bytes
-instead, and the copies of one content by a further number.
+segments are first reduced in several parts, and only one of each content goes on. If even
+those are too many to sort, they are dealt by their bytes, and then so are their strings.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -30,16 +32,20 @@ from tidewater.llm.suffix_sort import Suffixes, repeated
 
 LENGTH = 200
 #: Bytes that an anchor hashes; less than ``length``.
-ANCHOR_BYTES = 32
-#: Anchors with more segments than this are spread over tasks by the bytes of the segments.
+ANCHOR_BYTES = 64
+#: Anchors with more segments than this are reduced in parts of about this size.
 CROWD = 1000
+#: Anchors with more segments than this after that are spread over tasks by their bytes.
+SORTED = 25_000
 #: Bytes of segments that a task sorts at once, about.
 SORT_BYTES = 8_000_000
 
+#: Bits of the filter on anchors, a power of two. One set by chance costs a needless comparison.
+ANCHOR_SLOTS = 1 << 27
 #: Slots of the filter on texts, a power of two.
 SLOTS = 1 << 20
 
-SEGMENT = "id long, version long, anchor long, low int, n int, again boolean"
+SEGMENT = "id long, version long, anchor long, low int, n int, piece binary"
 
 
 def gram_hashes(text: np.ndarray, size: int = ANCHOR_BYTES) -> np.ndarray:
@@ -77,21 +83,59 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return anchor, low, np.diff(np.append(low, len(least))), np.isin(anchor, twice)
 
 
-def text_segments(docs: DataFrame, length: int) -> DataFrame:
-    """Segments of every text with at least ``length`` bytes."""
+def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
+    """``anchor, count`` of the anchors that occur more than once in all texts."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                found = []
-                for row, text in enumerate(batch["text"].to_pylist()):
-                    anchor, low, n, again = segments(text, length)
-                    found.append((np.full(len(low), row), anchor.view(np.int64), low.astype(np.int32), n.astype(np.int32), again))
-                rows, anchor, low, n, again = (np.concatenate(c) for c in zip(*found, strict=True))
-                keys = [batch[c].take(pa.array(rows)) for c in ("id", "version")]
-                rest = [anchor, low, n, again]
-                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, rest)], SEGMENT.replace(",", "").split()[::2])
+                found = [segments(text, length) for text in whole["text"].slice(at, 1000).to_pylist()]
+                anchor, again = (np.concatenate([f[k] for f in found]) for k in (0, 3))
+                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(again)], ["anchor", "again"])
+
+    found = docs.where(F.octet_length("text") >= length).select("text").mapInArrow(split, "anchor long, again boolean")
+    counts = found.groupBy("anchor").agg(F.count("*").alias("count"), F.max("again").alias("again"))
+    return counts.where("count > 1 or again").select("anchor", "count")
+
+
+def anchor_filter(anchors: DataFrame) -> np.ndarray:
+    """A bit for each slot that one of the anchors falls into, 64 to a number."""
+    slot = F.pmod("anchor", F.lit(ANCHOR_SLOTS))
+    bit = F.expr("shiftleft(1L, cast(pmod(anchor, 64) as int))")
+    held = anchors.groupBy(F.shiftright(slot, 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = np.zeros(ANCHOR_SLOTS // 64, np.uint64)
+    words[held["word"].to_numpy()] = held["bits"].to_numpy().view(np.uint64)
+    return words
+
+
+def shared_segments(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
+    """The segments of all texts whose anchor is among ``anchors``, and a few others, with
+    their bytes as ``piece``."""
+    words = docs.sparkSession.sparkContext.broadcast(anchor_filter(anchors))
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def made() -> pa.RecordBatch:
+            rows, anchor, low, n = (np.concatenate(c) for c in zip(*found, strict=True))
+            keys = [batch[c].take(pa.array(rows)) for c in ("id", "version")]
+            rest = [anchor.view(np.int64), low.astype(np.int32), n.astype(np.int32)]
+            return pa.RecordBatch.from_arrays([*keys, *map(pa.array, rest), pa.array(pieces, pa.binary())], SEGMENT.replace(",", "").split()[::2])
+
+        for batch in batches:
+            found, pieces, size = [], [], 0
+            for row, value in enumerate(batch["text"]):
+                text = value.as_py()
+                anchor, low, n, _ = segments(text, length)
+                slot = anchor & np.uint64(ANCHOR_SLOTS - 1)
+                held = (words.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+                anchor, low, n = anchor[held], low[held], n[held]
+                found.append((np.full(len(low), row), anchor, low, n))
+                pieces += [text[a:b] for a, b in zip(low.tolist(), (low + n + length - 1).tolist(), strict=True)]
+                size += int(n.sum()) + len(n) * (length - 1)
+                if size > SORT_BYTES:
+                    yield made()
+                    found, pieces, size = [], [], 0
+            if pieces:
+                yield made()
 
     return docs.where(F.octet_length("text") >= length).select("id", "version", "text").mapInArrow(split, SEGMENT)
 
@@ -146,27 +190,62 @@ def _repeated_starts(pieces: list[bytes], anchor: np.ndarray, length: int) -> tu
     return twins[starts] - begin[row], np.diff(np.append(starts, len(twins))), row
 
 
+def _one_of_each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """One segment of each content with its bytes, and those that have an equal one without."""
+    first: dict[tuple[int, bytes], int] = {}
+    keys = zip(batch["anchor"].to_pylist(), batch["piece"].to_pylist(), strict=True)
+    of = np.array([first.setdefault(key, row) for row, key in enumerate(keys)], np.int64)
+    batch = batch.select(SEGMENT.replace(",", "").split()[::2])
+    yield batch.take(pa.array(np.unique(of)))
+    equal = batch.take(pa.array(np.flatnonzero(np.bincount(of, minlength=len(of))[of] > 1)))
+    yield equal.set_column(5, "piece", pa.nulls(equal.num_rows, pa.binary()))
+
+
 def _sort_segments(pieces: DataFrame, length: int) -> DataFrame:
-    """``id, version, low, n``: runs of starts whose strings occur again among the pieces."""
+    """Runs of starts whose strings occur again among the pieces of the anchor, without ``piece``.
+
+    Where ``shares``, the parts of an anchor, are more than one, the result also has one
+    segment of each content of a part, with its ``piece``, still to be compared.
+    """
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def made() -> pa.RecordBatch:
+            runs = _sorted_runs(held, length)
+            none = [pa.nulls(runs.num_rows, pa.int64()), pa.nulls(runs.num_rows, pa.binary())]
+            columns = [runs["id"], runs["version"], none[0], runs["low"], runs["n"], none[1]]
+            return pa.RecordBatch.from_arrays(columns, SEGMENT.replace(",", "").split()[::2])
+
         held, size = [], 0
-        for batch in batches:
+        for whole in batches:
+            crowded = pc.greater(whole["shares"], 1)
+            if pc.any(crowded).as_py():
+                yield from _one_of_each(whole.filter(crowded))
+            batch = whole.filter(pc.invert(crowded))
+            if not batch.num_rows:
+                continue
             anchor = batch["anchor"].to_numpy()
             columns = np.stack([batch["id"].to_numpy(), batch["version"].to_numpy()], axis=1), anchor, batch["low"].to_numpy(), batch["piece"].to_pylist()
             starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)]).tolist()
             for a, b in zip(starts, [*starts[1:], len(anchor)], strict=True):
                 if size > SORT_BYTES and held[-1][1][-1] != anchor[a]:
-                    yield _sorted_runs(held, length)
+                    yield made()
                     held, size = [], 0
                 held.append(tuple(c[a:b] for c in columns))
                 size += sum(map(len, held[-1][3]))
         if held:
-            yield _sorted_runs(held, length)
+            yield made()
 
     tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.repartition(tasks, "anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(sort, "id long, version long, low int, n int")
+    part = F.pmod(F.xxhash64("id", "version", "low"), F.col("shares")).alias("part")
+    dealt = pieces.select("*", part).repartition(tasks, "anchor", "part").sortWithinPartitions("anchor", "part")
+    return dealt.mapInArrow(sort, SEGMENT)
+
+
+def _with_shares(pieces: DataFrame, counts: DataFrame, most: int) -> DataFrame:
+    """``pieces`` with the number of parts for its anchor: one up to a ``count`` of ``most``."""
+    # At most one anchor in ``most`` segments is crowded, so these can be sent to every task.
+    crowded = counts.where(F.col("count") > most).select("anchor", F.ceil(F.col("count") / CROWD).cast("int").alias("_shares"))
+    return pieces.join(F.broadcast(crowded), "anchor", "left").withColumn("shares", F.coalesce("_shares", F.lit(1))).drop("_shares")
 
 
 def _compared(rows: DataFrame) -> DataFrame:
@@ -227,23 +306,14 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``spans`` are the removed ranges of bytes, from ``start`` up to ``end``. Rows equal in
     all three are documents of their own that repeat each other, and give one row.
     """
-    found = text_segments(docs, length)
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("count"), F.max("again").alias("again")).where("count > 1 or again")
-    shares = F.ceil(F.col("count") / CROWD).cast("int").alias("shares")
-    shared = found.select("id", "version", "anchor", "low", "n").join(anchors.select("anchor", shares), "anchor")
-    listed = stored(shared.groupBy("id", "version").agg(F.collect_list(F.struct("anchor", "low", "n", "shares")).alias("segments")))
-    # Texts whose key falls into no slot of a listed one need not be shuffled. There are
-    # at most SLOTS slots, so they can be sent to every task.
-    slot = F.pmod("version", F.lit(SLOTS)).alias("slot")
-    slots = F.broadcast(listed.select(slot).distinct())
-    touched = docs.select("id", "version", "text", slot).join(slots, "slot", "left_semi").drop("slot")
-    held = stored(touched.join(listed, ["id", "version"]))
-
-    pieces = held.select("id", "version", "text", F.explode("segments").alias("s")).select(
-        "id", "version", "s.*", F.expr(f"substring(text, s.low + 1, s.n + {length - 1})").alias("piece")
-    )
-    runs = _sort_segments(pieces.where("shares = 1"), length).unionAll(_compare_crowds(pieces.where("shares > 1"), length))
-    runs = runs.groupBy("id", "version").agg(F.collect_list(F.struct("low", "n")).alias("runs"))
+    anchors = stored(shared_anchors(docs, length))
+    dealt = stored(_sort_segments(_with_shares(shared_segments(docs, anchors, length), anchors, CROWD), length))
+    left = dealt.where("piece is not null")
+    left = _with_shares(left, left.groupBy("anchor").count(), SORTED)
+    place = ["id", "version", "low", "n"]
+    runs = dealt.where("piece is null").select(place).unionAll(_sort_segments(left.where("shares = 1"), length).select(place))
+    runs = runs.unionAll(_compare_crowds(left.where("shares > 1"), length))
+    runs = stored(runs.groupBy("id", "version").agg(F.collect_list(F.struct("low", "n")).alias("runs")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,7 +322,11 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             spans = pa.array([s for _, s in results], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["version"], kept, spans], ["id", "version", "kept", "spans"])
 
-    texts = held.dropDuplicates(["id", "version"]).select("id", "version", "text")
+    # Texts whose key falls into no slot of a listed one need not be shuffled. There are
+    # at most SLOTS slots, so they can be sent to every task.
+    slot = F.pmod("version", F.lit(SLOTS)).alias("slot")
+    slots = F.broadcast(runs.select(slot).distinct())
+    texts = docs.select("id", "version", "text", slot).join(slots, "slot", "left_semi").drop("slot").dropDuplicates(["id", "version"])
     return texts.join(runs, ["id", "version"]).mapInArrow(cut, "id long, version long, kept binary, spans array<struct<start:int,end:int>>")
 
 
