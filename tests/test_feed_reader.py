@@ -50,3 +50,11 @@ def test_failed_slices_are_listed(spark, tmp_path):
     assert sorted((r["Country"], r["record_no"]) for r in rows.collect()) == [("A", 1), ("A", 2)]
     failed = spark.read.parquet(f"{tmp_path}/out/failed_slices").collect()
     assert sorted((r["Country"], r["failed_stage"], r["failed_status"]) for r in failed) == [("B", "page", 503), ("C", "token", 401)]
+
+
+def test_reads_in_a_session_with_default_settings(spark, tmp_path):
+    spark.conf.unset("spark.sql.python.filterPushdown.enabled")
+    slices = [Slice("feed", c, dt.date(2024, 1, 1)) for c in "AB"]
+    rows = read_feed(spark, answers(str(tmp_path / "log")), slices, FIELDS).where("Country = 'A'")
+    assert [r["record_no"] for r in rows.collect()] == [1, 2]
+    assert all(line.startswith("A ") for line in (tmp_path / "log").read_text().splitlines())

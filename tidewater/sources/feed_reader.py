@@ -125,5 +125,7 @@ def read_feed(spark: SparkSession, fetch: Fetch, slices: Sequence[Slice], fields
         def reader(self, schema: StructType) -> DataSourceReader:
             return _FeedReader(fetch, slices, fields, limit)
 
+    # Without this setting Spark refuses a source that takes conditions.
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(PagedFeed)
     return spark.read.format("paged_feed").load()
