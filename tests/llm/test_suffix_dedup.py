@@ -54,6 +54,22 @@ def test_spans_match_all_strings(spark, monkeypatch, crowd, most):
         assert kept == b"".join(texts[k][a:b] for a, b in zip([0, *(e for _, e in spans)], [*(s for s, _ in spans), len(texts[k])], strict=True))
 
 
+def test_popular_passage_is_sorted_not_written_out_string_by_string(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWD", 5)
+    compare, written_out = suffix_dedup._compare_crowds, []
+
+    def watched(pieces, length):
+        written_out.append(pieces.count())
+        return compare(pieces, length)
+
+    monkeypatch.setattr(suffix_dedup, "_compare_crowds", watched)
+    rng = random.Random(11)
+    passage = prose(rng, 80)
+    docs = spark.createDataFrame([(k, f"{prose(rng, 30)}|{passage}|{prose(rng, 30)}") for k in range(40)], "doc_id long, text string")
+    left = suffix_dedup.drop_repeated_passages(docs).collect()
+    assert written_out == [0] and len(left) == 40 and not any(passage[10:-10] in r.text for r in left)
+
+
 def test_texts_without_the_passages(spark):
     rng = random.Random(7)
     passage, first, second = prose(rng, 80), prose(rng, 30), prose(rng, 30)
