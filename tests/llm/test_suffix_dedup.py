@@ -81,6 +81,26 @@ def test_texts_without_the_passages(spark):
     assert got[3].text == first[:50] and got[3].n_chars == 7 and got[4].text is None
 
 
+def test_texts_are_read_and_shuffled_once_to_be_cut(spark, tmp_path):
+    rng = random.Random(5)
+    passage = prose(rng, 80)
+    rows = [(k, f"{prose(rng, 30)}|{passage}") for k in range(4)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    left = suffix_dedup.drop_repeated_passages(spark.read.parquet(f"{tmp_path}/docs"))
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("text:string") == 1
+    assert {r.doc_id: r.text for r in left.collect()} == {k: t.partition("|")[0] for k, t in rows}
+
+
+def test_filter_passes_its_anchors_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "ANCHOR_SLOTS", 1 << 13)
+    hashes = np.random.default_rng(2).integers(0, 2**57, 21_000).astype(np.uint64)
+    held, others = hashes[:1000], hashes[1000:]
+    words = suffix_dedup.anchor_filter(spark.createDataFrame([(int(a),) for a in held], "anchor long"))
+    assert suffix_dedup.passes(words, held).all()
+    assert suffix_dedup.passes(words, others).mean() < 0.07  # one slot for each would let 0.11 pass
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     assert suffix_dedup.drop_repeated_passages(odd_docs).count() == odd_docs.count()
     assert suffix_dedup.drop_repeated_passages(no_docs).where(F.length("text") > 0).count() == 0

@@ -40,8 +40,8 @@ SORTED = 25_000
 #: Bytes of segments that a task sorts at once, about.
 SORT_BYTES = 8_000_000
 
-#: Bits of the filter on anchors, a power of two. One set by chance costs a needless comparison.
-ANCHOR_SLOTS = 1 << 27
+#: Bits of the filter on anchors, a power of two. An anchor that passes by chance costs a needless comparison.
+ANCHOR_SLOTS = 1 << 28
 #: Slots of the filter on texts, a power of two.
 SLOTS = 1 << 20
 
@@ -99,15 +99,30 @@ def shared_anchors(docs: DataFrame, length: int) -> DataFrame:
 
 
 def anchor_filter(anchors: DataFrame) -> np.ndarray:
-    """A bit for each slot that one of the anchors falls into, 64 to a number."""
-    slot = F.pmod("anchor", F.lit(ANCHOR_SLOTS))
-    bit = F.expr("shiftleft(1L, cast(pmod(anchor, 64) as int))")
-    held = anchors.groupBy(F.shiftright(slot, 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    """A bit for each slot that one of the anchors falls into, 64 to a number.
+
+    An anchor has two slots, from bits of its own each, so few others find both set. The
+    highest bits are not used: anchors are least hashes, so these are mostly zero.
+    """
+    bits = ANCHOR_SLOTS.bit_length() - 1
+    slots = F.array(*[F.pmod(F.shiftrightunsigned("anchor", k), F.lit(ANCHOR_SLOTS)) for k in (0, bits)])
+    bit = F.expr("shiftleft(1L, cast(pmod(slot, 64) as int))")
+    held = anchors.select(F.explode(slots).alias("slot")).groupBy(F.shiftright("slot", 6).cast("int").alias("word"))
+    found = held.agg(F.bit_or(bit).alias("bits")).toArrow()
     words = np.zeros(ANCHOR_SLOTS // 64, np.uint64)
-    words[held["word"].to_numpy()] = held["bits"].to_numpy().view(np.uint64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return words
 
 
+def passes(words: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Whether each anchor may be among those that the filter was made of."""
+    slots, found = len(words) * 64, np.ones(len(anchor), bool)
+    for k in (0, slots.bit_length() - 1):
+        slot = (anchor >> np.uint64(k)) & np.uint64(slots - 1)
+        found &= (words[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return found
+
+
 def shared_segments(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
     """The segments of all texts whose anchor is among ``anchors``, and a few others, with
     their bytes as ``piece``."""
@@ -125,8 +140,7 @@ def shared_segments(docs: DataFrame, anchors: DataFrame, length: int) -> DataFra
             for row, value in enumerate(batch["text"]):
                 text = value.as_py()
                 anchor, low, n, _ = segments(text, length)
-                slot = anchor & np.uint64(ANCHOR_SLOTS - 1)
-                held = (words.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+                held = passes(words.value, anchor)
                 anchor, low, n = anchor[held], low[held], n[held]
                 found.append((np.full(len(low), row), anchor, low, n))
                 pieces += [text[a:b] for a, b in zip(low.tolist(), (low + n + length - 1).tolist(), strict=True)]
@@ -298,13 +312,13 @@ def row_key(doc_id: Column, text: Column) -> list[Column]:
     return [F.coalesce(doc_id.cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64(text, doc_id).alias("version")]
 
 
-def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``id, version, kept, spans`` of each document that holds a repeated string.
+def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``id, version, runs`` of each document that holds a repeated string.
 
     ``docs`` has ``id`` and ``version``, which together are never shared by different
-    texts, and ``text`` as binary, not null. ``kept`` is what is left of the text and
-    ``spans`` are the removed ranges of bytes, from ``start`` up to ``end``. Rows equal in
-    all three are documents of their own that repeat each other, and give one row.
+    texts, and ``text`` as binary, not null. Each of ``runs`` has the place ``low`` where
+    the first of ``n`` repeated strings starts; the others start at the next places. Rows
+    equal in all three are documents of their own that repeat each other, and give one row.
     """
     anchors = stored(shared_anchors(docs, length))
     dealt = stored(_sort_segments(_with_shares(shared_segments(docs, anchors, length), anchors, CROWD), length))
@@ -313,7 +327,16 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     place = ["id", "version", "low", "n"]
     runs = dealt.where("piece is null").select(place).unionAll(_sort_segments(left.where("shares = 1"), length).select(place))
     runs = runs.unionAll(_compare_crowds(left.where("shares > 1"), length))
-    runs = stored(runs.groupBy("id", "version").agg(F.collect_list(F.struct("low", "n")).alias("runs")))
+    return stored(runs.groupBy("id", "version").agg(F.collect_list(F.struct("low", "n")).alias("runs")))
+
+
+def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``id, version, kept, spans`` of each document that holds a repeated string.
+
+    ``docs`` and the rows are as in :func:`repeated_runs`. ``kept`` is what is left of the
+    text and ``spans`` are the removed ranges of bytes, from ``start`` up to ``end``.
+    """
+    runs = repeated_runs(docs, length)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -330,22 +353,27 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return texts.join(runs, ["id", "version"]).mapInArrow(cut, "id long, version long, kept binary, spans array<struct<start:int,end:int>>")
 
 
-@F.pandas_udf(StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """Text without the bytes that a cut has left of a character."""
-    return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
-
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``n_chars``, if there, set anew.
 
     A character that is cut in part goes as a whole. Null and short texts stay as they are.
+    Texts are shuffled once, to meet their repeated strings, and are cut where they are then.
     """
+
+    @F.pandas_udf(StringType())
+    def cut(text: pd.Series, low: pd.Series, n: pd.Series) -> pd.Series:
+        def left(t: bytes | None, low: np.ndarray, n: np.ndarray) -> str | None:
+            if t is None:
+                return None
+            return _cut(t, [{"low": a, "n": b} for a, b in zip(low, n, strict=True)], length)[0].decode("utf-8", "ignore")
+
+        return pd.Series(map(left, text, low, n), dtype=object)
+
     text = F.coalesce("text", F.lit("")).cast("binary")
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), *row_key(F.col("doc_id"), F.col("text")))
-    cuts = repeated_passages(docs.select(*row_key(F.col("doc_id"), F.col("text")), text.alias("text")), length)
-    changed = cuts.select("id", "version", whole_characters("kept").alias("_kept"))
-    joined = keyed.join(changed, ["id", "version"], "left").select("_row.*", "_kept")
+    runs = repeated_runs(docs.select(*row_key(F.col("doc_id"), F.col("text")), text.alias("text")), length)
+    repeats = F.when(F.col("runs").isNotNull(), F.col("_row.text").cast("binary"))
+    joined = keyed.join(runs, ["id", "version"], "left").select("_row.*", cut(repeats, "runs.low", "runs.n").alias("_kept"))
     new = {"text": F.coalesce("_kept", "text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("_kept")).cast(docs.schema["n_chars"].dataType)
